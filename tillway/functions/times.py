@@ -16,21 +16,22 @@ _ISO_TIME = (
 )
 
 
-def _has_layout(text: Column, length: int, separators: Mapping[int, str]) -> Column:
+def _has_layout(text: Column, length: int, separators: Mapping[int, bytes]) -> Column:
     """Whether text is laid out so that a cast can only read it as padded ISO fields.
 
     Spark's casts also take unpadded fields, bare years and trailing text. Looking at a few
-    positions rules those out at a fraction of the cost of a regular expression.
+    bytes rules those out at a fraction of the cost of a regular expression.
     """
+    raw = text.cast("binary")
     fits = (F.octet_length(text) == length) & (text >= "0001")
     for position, separator in separators.items():
-        fits &= F.substring(text, position, 1) == separator
-    return fits & F.substring(text, length, 1).between("0", "9")
+        fits &= raw.substr(position, 1) == separator
+    return fits & raw.substr(length, 1).between(b"0", b"9")
 
 
 def strict_date(text: Column) -> Column:
     """The date of text written exactly ``yyyy-MM-dd``; null for anything else."""
-    return F.when(_has_layout(text, 10, {5: "-", 8: "-"}), text.try_cast("date"))
+    return F.when(_has_layout(text, 10, {5: b"-", 8: b"-"}), text.try_cast("date"))
 
 
 def iso_timestamp(text: Column) -> Column:
@@ -48,7 +49,7 @@ def iso_timestamp(text: Column) -> Column:
         date, F.overlay(F.lit(" 00:00:00"), clock, 2), F.overlay(F.lit("Z"), zone, 1)
     )
     return (
-        F.when(_has_layout(text, 19, {5: "-", 11: " ", 17: ":"}), usual)
+        F.when(_has_layout(text, 19, {5: b"-", 11: b" ", 14: b":", 17: b":"}), usual)
         .when(text.rlike(_ISO_TIME), completed)
         .try_cast("timestamp")
     )

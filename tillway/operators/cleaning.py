@@ -70,11 +70,14 @@ def parse_timestamp(
     """
     if on_error not in ("fail", "null", "drop"):
         raise ValueError(f"on_error must be 'fail', 'null' or 'drop', not {on_error!r}")
-    if not isinstance(rows.schema[column].dataType, TimestampType):
-        text = F.col(column).cast("string")
-        time = iso_timestamp(text)
-        if on_error == "fail":
-            complaint = F.raise_error(F.concat(F.lit("unreadable time: "), text))
-            time = F.coalesce(time, F.when(text.isNotNull(), complaint))
-        rows = compute_once(rows, column, time) if on_error == "drop" else rows.withColumn(column, time)
-    return rows.where(F.isnotnull(column)) if on_error == "drop" else rows
+    if isinstance(rows.schema[column].dataType, TimestampType):
+        return rows.where(F.isnotnull(column)) if on_error == "drop" else rows
+
+    text = F.col(column).cast("string")
+    time = iso_timestamp(text)
+    if on_error == "drop":
+        return compute_once(rows, column, time).where(F.isnotnull(column))
+    if on_error == "fail":
+        complaint = F.raise_error(F.concat(F.lit("unreadable time: "), text))
+        time = F.coalesce(time, F.when(text.isNotNull(), complaint))
+    return rows.withColumn(column, time)

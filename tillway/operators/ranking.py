@@ -96,7 +96,8 @@ def recent(rows: DataFrame, n: int, time: str = "timestamp") -> DataFrame:
     """The rows of ``latest`` in reverse, so that the newest comes last, as on a time axis."""
     ties = [F.desc_nulls_first(column) for column in rows.columns if column != time]
     number = F.row_number().over(Window.orderBy(F.asc_nulls_first(time), *ties))
-    return _first_rows(rows, newest_first(rows.columns, time), n).select(number.alias("row_no"), "*")
+    newest = _first_rows(rows, newest_first(rows.columns, time), n)
+    return newest.select(number.alias("row_no"), "*")
 
 
 def preview(rows: DataFrame, n: int = 20) -> list[dict]:

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillway.functions.keys import same_values
+from tillway.functions.keys import row_hash, same_values
+from tillway.plans.sizing import fits_broadcast, measured_bytes
 
 _RANGE_BLOCK = 65_536
 
@@ -24,14 +25,17 @@ def stack(parts: Mapping[str, DataFrame], column: str) -> DataFrame:
 def unseen_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates that equal no stored row in all of their columns; null equals null.
 
-    The stored rows are first narrowed to those that match a candidate. If Spark finds the
-    candidates small enough to broadcast, the large side is then never shuffled. If not, both
-    joins share one shuffle.
+    If the candidates' hashes fit a broadcast, the stored rows are narrowed to those that share
+    one, so the large side is scanned but not shuffled. The rows themselves decide either way.
+    ``candidates`` is read more than once, so it should be cached.
     """
-    same = same_values("candidate", "stored", candidates.columns)
-    offered = candidates.alias("candidate")
-    seen = stored.select(candidates.columns).alias("stored").join(offered, same, "left_semi")
-    return offered.join(seen, same, "left_anti")
+    columns = candidates.columns
+    hashes = candidates.select(row_hash(columns).alias("_hash"))
+    if fits_broadcast(measured_bytes(hashes)):
+        hashed = stored.withColumn("_hash", row_hash(columns))
+        stored = hashed.join(F.broadcast(hashes), "_hash", "left_semi")
+    same = same_values("candidate", "stored", columns)
+    return candidates.alias("candidate").join(stored.alias("stored"), same, "left_anti")
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillway.operators.aggregates import breakdown
-from tillway.plans.workspace import materialize
+from tillway.operators.sets import union_all
+from tillway.plans.sizing import broadcast_if_small, row_bytes
+from tillway.plans.workspace import materialize_with
 
-# Sketches are merged in this many groups first, so no task receives one from every input file.
+# Sketches are merged in this many groups, so that no task receives one from every input file.
 _MERGE_GROUPS = 256
 # A frequent-items sketch with m counters miscounts by less than 4/m of all rows.
 _COUNTERS_PER_ERROR = 4
@@ -55,58 +57,67 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     ``approx_count`` is off by at most ``error`` of the exact ``total_count``, and no value below
     ``share - error`` is reported. Only fixed-size sketches are shuffled, never the values.
     """
-    counters = F.lit(math.ceil(_COUNTERS_PER_ERROR / (error / 2)))
-    most_reported = F.lit(math.ceil(1 / (share - error)))
-    merge_group = (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group")
-    values = rows.where(F.isnotnull(column)).select(column, merge_group)
-    sketches = values.groupBy("_merge_group").agg(
-        F.call_function("approx_top_k_accumulate", column, counters).alias("sketch"),
-        F.count("*").alias("total_count"),
+    # A count is off by the sketch's own error, plus at most 1/k of the rows of each group whose
+    # top k leave the value out. A quarter of the error for each keeps clear of the cutoff.
+    k = math.ceil(4 / error)
+    leaders = F.call_function("approx_top_k", column, F.lit(k), F.lit(_COUNTERS_PER_ERROR * k))
+    groups, [total] = materialize_with(
+        rows.where(F.isnotnull(column))
+        .select(column, (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group"))
+        .groupBy("_merge_group")
+        .agg(leaders.alias("leaders"), F.count("*").alias("size")),
+        F.sum("size"),
     )
-    merged = sketches.agg(
-        F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
-        F.sum("total_count").alias("total_count"),
+    return (
+        groups.select(F.inline("leaders").alias(column, "count"))
+        .groupBy(column)
+        .agg(F.sum("count").alias("approx_count"))
+        .withColumn("total_count", F.lit(total).cast("long"))
+        .where(F.col("approx_count") >= F.col("total_count") * (share - error / 2))
     )
-    leaders = F.call_function("approx_top_k_estimate", "sketch", most_reported)
-    counted = merged.select(F.inline(leaders).alias(column, "approx_count"), "total_count")
-    return counted.where(F.col("approx_count") >= F.col("total_count") * (share - error / 2))
 
 
 def sigma_clip(histogram: DataFrame, key: str, value: str, weight: str, sigmas: float) -> DataFrame:
     """Per non-null key, remove values beyond ``sigmas`` deviations of the mean until none is left.
 
-    Takes a materialized table of counts per key and value. Returns ``passes`` (those that removed
-    something) and the ``kept_count``, ``mean`` and population ``deviation`` of what remains.
-    What remains is always an interval, so a pass carries just its two ends per key.
+    Takes a materialized table of counts per key and 32-bit integer value. Returns ``passes``
+    (those that removed something) and the ``kept_count``, ``mean`` and population ``deviation``
+    of what remains. That is always an interval, so a pass carries just its two ends per key.
     """
-    x, n = F.col(value), F.col(weight)
-
-    def moments(rows: DataFrame, passes: int) -> DataFrame:
-        # Offsets from a nearby value keep the squares small, so the variance does not cancel out.
-        offset = x.cast("double") - F.col("centre")
-        shift = F.sum(n * offset) / F.sum(n)
-        variance = F.sum(n * offset * offset) / F.sum(n) - shift * shift
-        return materialize(
-            rows.groupBy(key, "centre").agg(
-                F.lit(passes).alias("passes"),
-                F.sum(n).alias("kept_count"),
-                (F.col("centre") + shift).alias("mean"),
-                F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
-                F.min(x).alias("lowest"),
-                F.max(x).alias("highest"),
-            )
-        )
+    x, lowest, highest = F.col(value), F.col("lowest"), F.col("highest")
+    summary = [*_moments(x, F.col(weight)), F.min(x).alias("lowest"), F.max(x).alias("highest")]
 
     def within_fence(candidate: Column) -> Column:
         return F.abs(candidate - F.col("mean")) <= sigmas * F.col("deviation")
 
-    lowest, highest = F.col("lowest"), F.col("highest")
-    is_settled = (lowest == highest) | (within_fence(lowest) & within_fence(highest))
-    state = moments(histogram.where(F.isnotnull(key)).withColumn("centre", F.lit(0.0)), 0)
-    history, passes = state, 0
-    while not (unsettled := state.where(~is_settled)).isEmpty():
-        passes += 1
-        fenced = histogram.join(unsettled.withColumn("centre", F.rint("mean")), key)
-        state = moments(fenced.where(x.between(lowest, highest) & within_fence(x)), passes)
-        history = history.unionByName(state)
-    return history.where(is_settled).select(key, "passes", "kept_count", "mean", "deviation")
+    is_settled = within_fence(lowest) & within_fence(highest)
+    survives = x.between(lowest, highest) & within_fence(x)
+    remaining = histogram.where(F.isnotnull(key)).withColumn("passes", F.lit(0))
+    states = []
+    while True:
+        state = remaining.groupBy(key, "passes").agg(*summary)
+        state, [open_bytes] = materialize_with(state, F.sum(F.when(~is_settled, row_bytes(state))))
+        states.append(state)
+        if open_bytes is None:
+            return union_all(*states).where(is_settled).drop("lowest", "highest")
+        fences = state.where(~is_settled).withColumn("passes", F.col("passes") + 1)
+        remaining = histogram.join(broadcast_if_small(fences, open_bytes), key).where(survives)
+
+
+def _moments(x: Column, weight: Column) -> list[Column]:
+    """Weighted ``kept_count``, ``mean`` and ``deviation`` of integers.
+
+    The sums are exact, and are moved next to the mean before they become doubles. The variance of
+    large, close values would otherwise vanish in rounding.
+    """
+    count, exact_weight = F.sum(weight), weight.cast("decimal(18, 0)")
+    total, squares = F.sum(exact_weight * x), F.sum(exact_weight * (x.cast("long") * x))
+    centre = (total.cast("double") / count).cast("long")
+    surplus = total - centre.cast("decimal(18, 0)") * count
+    shift = surplus.cast("double") / count
+    variance = (squares - centre * (total + surplus)).cast("double") / count - shift * shift
+    return [
+        count.alias("kept_count"),
+        (centre + shift).alias("mean"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+    ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillway.functions.keys import same_values
 from tillway.functions.times import bucket_number, bucket_start
 from tillway.operators.sets import explode_range
-from tillway.plans.workspace import materialize
+from tillway.plans.workspace import materialize_with
 
 
 def per_bucket(
@@ -50,12 +50,11 @@ def fill_missing_dates(days: DataFrame, date: str, keys: Sequence[str] = ()) ->
 
 
 def _fill_steps(
-    sparse: DataFrame, step: str, keys: Sequence[str], bounds: tuple[int, int] | None
+    sparse: DataFrame, step: str, keys: Sequence[str], bounds: Sequence[int] | None
 ) -> DataFrame:
     if bounds is None:
         # Bounds and values both come from this copy, so the source is scanned only once.
-        sparse = materialize(sparse)
-        bounds = sparse.agg(F.min(step), F.max(step)).first()
+        sparse, bounds = materialize_with(sparse, F.min(step), F.max(step))
     first, last = bounds
     if first is None:
         return sparse

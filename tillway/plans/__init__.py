@@ -1 +1 @@
-"""Control over how plans run: lineage cuts, working folders, settings and concurrent actions."""
+"""Control over how plans run: lineage cuts, working folders, broadcasts, concurrent actions."""

@@ -9,8 +9,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MAX_BROADCAST_ROWS = 4_000_000
-
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks do not idle the cluster.
@@ -24,11 +22,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a ``with`` block. Lost blocks are computed again."""
+    """A cached copy of a frame for the length of a ``with`` block. Lost blocks are recomputed."""
+    # Spark 4.1 cannot read back a cached micro-batch that left the state store sorted, as its
+    # sort order names stale columns. Any real projection drops that order.
+    held = rows.withColumn("_held", F.lit(True)).persist()
     try:
-        yield rows.persist()
+        yield held.drop("_held")
     finally:
-        rows.unpersist()
+        held.unpersist()
 
 
 @contextmanager
@@ -43,8 +44,3 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
-
-
-def broadcast_if_small(lookup: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of a few numeric columns for broadcast if its counted rows are few enough."""
-    return F.broadcast(lookup) if rows <= _MAX_BROADCAST_ROWS else lookup

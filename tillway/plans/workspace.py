@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillway.sources import filesystem
 
@@ -35,3 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def materialize_with(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+    """``materialize`` a frame, and aggregate some figures over it in the same pass."""
+    observation = Observation()
+    named = [figure.alias(f"figure_{number}") for number, figure in enumerate(figures)]
+    return materialize(rows.observe(observation, *named)), list(observation.get.values())

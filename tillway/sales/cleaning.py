@@ -76,8 +76,9 @@ def tally_sales(raw: DataFrame) -> DataFrame:
 
 def audit_counts() -> list[Column]:
     """Aggregates over ``tally_sales``: ``raw_count``, ``clean_count`` and ``removed_count``."""
-    raw, clean = sum_or_zero("copies"), F.count("transaction_id")
-    return [raw.alias("raw_count"), clean.alias("clean_count"), (raw - clean).alias("removed_count")]
+    raw = sum_or_zero("copies").alias("raw_count")
+    clean = F.count("transaction_id").alias("clean_count")
+    return [raw, clean, (raw - clean).alias("removed_count")]
 
 
 def tallied_clean_sales(tally: DataFrame) -> DataFrame:

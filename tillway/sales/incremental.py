@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tillway.operators.merging import change_kind
 from tillway.operators.sets import unseen_rows
-from tillway.plans.execution import run_together
-from tillway.plans.workspace import materialize
+from tillway.plans.execution import cached, run_together
 from tillway.sales.batch import read_exports, store_rankings
 from tillway.sales.cleaning import clean_sales
 from tillway.sales.lake import (
@@ -55,11 +54,11 @@ def merge_export(raw: DataFrame, lake: SalesLake, export_id: str) -> None:
         log.info("export %s is already in %s", export_id, lake.root)
         return
 
-    offered = materialize(with_sale_month(clean_sales(raw)))
-    months = [month for (month,) in offered.select("sale_month").distinct().collect()]
     others = lake.read_clean().where(F.col("export_id") != export_id)
-    new = unseen_rows(offered, others.where(F.col("sale_month").isin(months)))
-    write_table(new, lake.clean_path(export_id), ["sale_month"])
+    with cached(with_sale_month(clean_sales(raw))) as offered:
+        months = [month for (month,) in offered.select("sale_month").distinct().collect()]
+        new = unseen_rows(offered, others.where(F.col("sale_month").isin(months)))
+        write_table(new, lake.clean_path(export_id), ["sale_month"])
     filesystem.touch(lake.spark, merged_marker)
 
 

@@ -119,9 +119,8 @@ class SalesLake:
 
     def read_category(self, category: str | None) -> DataFrame:
         """The clean sales of exactly one category, read without touching the others' files."""
-        return read_by_text(
-            self.spark, self.by_category_path(), CLEAN_SALE, "category", category, below=["export_id"]
-        )
+        path = self.by_category_path()
+        return read_by_text(self.spark, path, CLEAN_SALE, "category", category, below=["export_id"])
 
     def read_customers(self) -> DataFrame:
         """The rows of ``customers``."""

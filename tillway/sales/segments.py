@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillway.operators.clustering import fit_centres, nearest_centre
-from tillway.plans.workspace import materialize
+from tillway.plans.workspace import materialize_with
 from tillway.sales.metrics import customer_totals, with_average
 
 SEGMENTS = 5
@@ -15,8 +15,10 @@ _DECIMALS = 9
 
 
 def _standardized(customers: DataFrame, features: dict[str, Column]) -> DataFrame:
-    """Add each feature scaled to mean 0 and variance 1, or as 0 if it is constant."""
-    moments = customers.agg(*(F.array(F.avg(f), F.stddev_pop(f)) for f in features.values())).first()
+    """Materialize the customers with each feature scaled to mean 0 and variance 1, or to 0."""
+    customers, moments = materialize_with(
+        customers, *(F.struct(F.avg(f), F.stddev_pop(f)) for f in features.values())
+    )
     scaled = {}
     for (name, feature), (mean, deviation) in zip(features.items(), moments):
         varies = deviation is not None and round(deviation, _DECIMALS) > 0
@@ -32,7 +34,7 @@ def customer_segments(sales: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     from 1 by their mean transaction value, so the last holds the biggest spenders.
     """
     figures = ["customer_id", "sale_rows", "avg_transaction_value"]
-    customers = materialize(with_average(customer_totals(sales)).select(figures))
+    customers = with_average(customer_totals(sales)).select(figures)
     finite_value = F.least("avg_transaction_value", F.lit(sys.float_info.max))
     points = _standardized(customers, {"x": F.ln("sale_rows"), "y": F.ln(finite_value)})
 

@@ -10,7 +10,7 @@ from tillway.functions.measures import sum_or_zero
 from tillway.operators.ranking import by_measure, number_rows, top_k
 from tillway.operators.sets import stack
 from tillway.plans.execution import run_together
-from tillway.plans.workspace import materialize
+from tillway.plans.workspace import materialize_with
 from tillway.sales import cleaning, metrics
 from tillway.sales.batch import run_sales_batch
 from tillway.sales.lake import SERVING_TABLES, SalesLake
@@ -22,8 +22,7 @@ log = logging.getLogger(__name__)
 
 def _counted_totals(sales: DataFrame) -> tuple[DataFrame, int]:
     """The product totals of the sales and their number of rows, from one scan."""
-    totals = materialize(metrics.product_totals(sales))
-    [row_count] = totals.agg(sum_or_zero("sale_rows")).first()
+    totals, [row_count] = materialize_with(metrics.product_totals(sales), sum_or_zero("sale_rows"))
     log.info("read %d clean sales", row_count)
     return totals, row_count
 

@@ -17,6 +17,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    located = (_locate(spark, path) for path in (first, second))
+    full = (f"{system.makeQualified(location)}".rstrip("/") + "/" for system, location in located)
+    shorter, longer = sorted(full, key=len)
+    return longer.startswith(shorter)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     system, location = _locate(spark, pattern)

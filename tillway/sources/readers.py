@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillway.sources import filesystem
 
@@ -18,8 +18,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with the given columns and no rows."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -89,7 +88,9 @@ def read_matching_partitions(path: str, rows: DataFrame, column: str) -> DataFra
     return read_partitions(rows.sparkSession, path, rows.schema, column, touched)
 
 
-def _file_stream(spark: SparkSession, schema: StructType, max_files: int | None) -> DataStreamReader:
+def _file_stream(
+    spark: SparkSession, schema: StructType, max_files: int | None
+) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
@@ -105,6 +106,11 @@ def read_json_stream(
     return _file_stream(spark, schema, max_files).options(**STRICT_JSON).json(path)
 
 
+def read_line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Stream the lines of the text files that land in a folder, unparsed, as ``body``."""
+    return _file_stream(spark, StructType().add("body", "string"), max_files).text(path)
+
+
 def read_parquet_stream(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:

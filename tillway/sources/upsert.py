@@ -72,9 +72,9 @@ class UpsertTable:
     def _merge(self, changes: DataFrame, step: str) -> None:
         staged = f"{self.path}/_loads/staged"
         staged_marker = f"{staged}/_holds-{quote(step, safe='')}"
-        with cached(changes):
-            stored = read_matching_partitions(self.path, changes, self.partition)
-            merged = self.derive(merge_rows(stored, changes, self.keys, self.rules))
+        with cached(changes) as new:
+            stored = read_matching_partitions(self.path, new, self.partition)
+            merged = self.derive(merge_rows(stored, new, self.keys, self.rules))
             if not filesystem.exists(self.spark, staged_marker):
                 write_table(merged, staged)
                 filesystem.touch(self.spark, staged_marker)

@@ -4,20 +4,29 @@ Producers must give every file a new name and move it into the landing folder on
 complete. A stream reads each name once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillway.operators.cleaning import OnError, parse_timestamp
-from tillway.sources.readers import read_json_stream
+from tillway.sources.readers import read_json_stream, read_line_stream
 from tillway.streaming.sinks import Pace, write_stream
 
 
+def _arrived_at() -> Column:
+    return F.col("_metadata.file_modification_time").alias("arrived_at")
+
+
 def read_landing(spark: SparkSession, landing: str, schema: StructType, pace: Pace) -> DataFrame:
     """Stream a landing folder's messages, with the time their file landed as ``arrived_at``."""
-    messages = read_json_stream(spark, landing, schema, pace.files_per_batch)
-    return messages.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+    return read_json_stream(spark, landing, schema, pace.files_per_batch).select("*", _arrived_at())
+
+
+def read_raw_landing(spark: SparkSession, landing: str, pace: Pace) -> DataFrame:
+    """Stream a landing folder's lines unparsed, as ``(source_file, arrived_at, body)``."""
+    lines = read_line_stream(spark, landing, pace.files_per_batch)
+    return lines.select(F.col("_metadata.file_name").alias("source_file"), _arrived_at(), "body")
 
 
 def ingest_json(

@@ -94,8 +94,8 @@ class SummaryView(LiveView):
     finish: Transform
 
     def start(self, stream: DataFrame, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-        def publish(totals: DataFrame, batch_id: int) -> None:
-            with cached(totals):
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) as totals:
                 table = PublishedTable(totals.sparkSession, _table(folder))
                 table.publish(self.finish(totals), batch_id)
 
@@ -171,9 +171,8 @@ class RollupView(UpsertView):
 
     def start(self, stream: DataFrame, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         def add(rows: DataFrame, batch_id: int) -> None:
-            table = UpsertTable(
-                rows.sparkSession, _table(folder), self.keys, self.partition, self.rules, self.derive
-            )
+            spark, path = rows.sparkSession, _table(folder)
+            table = UpsertTable(spark, path, self.keys, self.partition, self.rules, self.derive)
             table.merge_batch(self.transform(rows), batch_id)
 
         return write_batches(stream.select(*self.columns), add, _checkpoint(folder), pace)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillway.operators.ranking import by_measure, recent, top_k_per_group
 from tillway.operators.sampling import uniform_sample
-from tillway.plans.workspace import materialize
+from tillway.plans.workspace import materialize_with
 from tillway.trips.alerts import fare_anomalies
 from tillway.trips.metrics import breakdown_amounts, max_fare, total_fare, trip_count
 
@@ -53,12 +53,14 @@ def downsampled_fares(trips: DataFrame, points: int = CHART_POINTS) -> DataFrame
     Each slice keeps its lowest and highest fare beside the mean, so no spike is hidden. The
     slices are cut from totals per second, which spares a second scan for the time span.
     """
-    seconds = materialize(
+    seconds, span = materialize_with(
         trips.where(F.isnotnull("fare"))
         .groupBy(F.unix_seconds("timestamp").alias("second"))
-        .agg(trip_count(), total_fare(), F.min("fare").alias("min_fare"), max_fare())
+        .agg(trip_count(), total_fare(), F.min("fare").alias("min_fare"), max_fare()),
+        F.min("second"),
+        F.max("second"),
     )
-    first, last = (end or 0 for end in seconds.agg(F.min("second"), F.max("second")).first())
+    first, last = (end or 0 for end in span)
     slice_no = F.call_function("div", (F.col("second") - first) * points, F.lit(last - first + 1))
     return seconds.groupBy(slice_no.cast("int").alias("slice_no")).agg(
         F.timestamp_seconds(F.min("second")).alias("first_time"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillway.functions.measures import sum_or_zero
 from tillway.operators.aggregates import breakdown
 from tillway.operators.statistics import approx_quantiles, sigma_clip
+from tillway.plans.sizing import broadcast_if_small
 from tillway.plans.workspace import materialize
 from tillway.sources.writers import write_table
 from tillway.trips.metrics import trip_count
@@ -41,7 +42,7 @@ def fare_thresholds(trips: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     )
     above = F.when(F.col("fare") > F.col("threshold"), F.col("trip_count"))
     return (
-        histogram.join(fits, "vehicle_type")
+        histogram.join(broadcast_if_small(fits), "vehicle_type")
         .groupBy(fits.columns)
         .agg(F.sum("trip_count").alias("fare_count"), sum_or_zero(above).alias("anomalies"))
         .where(F.col("fare_count") >= MIN_TRIPS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillway.functions.times import HOUR, bucket_number
-from tillway.plans.workspace import materialize
+from tillway.plans.workspace import materialize, materialize_with
 
 MIN_TRAINING_TRIPS = 20
 
@@ -30,8 +30,9 @@ def demand_forecast(trips: DataFrame) -> DataFrame:
     """
     hour = F.col("hour")
     per_hour = trips.groupBy("location", bucket_number(F.col("timestamp"), HOUR).alias("hour"))
-    hourly = materialize(per_hour.agg(F.count("*").alias("trips")))
-    first, last = (end or 0 for end in hourly.agg(F.min(hour), F.max(hour)).first())
+    counts = per_hour.agg(F.count("*").alias("trips"))
+    hourly, span = materialize_with(counts, F.min(hour), F.max(hour))
+    first, last = (end or 0 for end in span)
     training_days = range(first // _DAY_HOURS, last // _DAY_HOURS + 1 - _WEEK_DAYS)
     is_training = hour < training_days.stop * _DAY_HOURS
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from tillway.functions.times import utc_date
 from tillway.operators.cleaning import OnError, parse_timestamp
 from tillway.plans.execution import session_setting
+from tillway.sources import filesystem
 from tillway.sources.readers import read_lake
 from tillway.sources.writers import write_table
 from tillway.streaming.ingest import ingest_json
@@ -55,6 +56,8 @@ def compact_trips(spark: SparkSession, lake: str, target: str) -> DataFrame:
     The target is replaced whole, so a rerun doubles nothing; the lake itself stays as it is.
     Returns each stored date's ``row_count``, ``total_fare`` and ``file_count``.
     """
+    if filesystem.overlap(spark, lake, target):
+        raise ValueError(f"the target {target} must not overlap the lake {lake}")
     # A plain read fails on a missing lake, which must not replace the target with nothing.
     trips = spark.read.schema(LAKE_TRIP).parquet(lake).select(LAKE_TRIP.names)
     dated = trips.withColumn("trip_date", utc_date(F.col("timestamp")))

@@ -8,12 +8,14 @@ fare on a short scooter ride thus stands out although neither value is rare on i
 All functions expect ``metrics.timed_trips``.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillway.functions.keys import row_hash
+from tillway.functions.keys import all_of, row_hash
 from tillway.functions.times import utc_hour
-from tillway.plans.execution import broadcast_if_small
+from tillway.plans.sizing import broadcast_if_small
 
 # A trip is flagged above this many bits, that is, if it is 1,000 times rarer than an ordinary one.
 UNUSUAL_SCORE = 10.0
@@ -36,8 +38,14 @@ _PATTERNS = list(
         for feature, contexts in _CHOICES.values()
         for context in contexts
         for pattern in (context, (*context, feature))
+        if pattern
     )
 )
+# Every pattern lies within one of these, so only they are counted over the trips themselves.
+_CUBES = [
+    ("location", "vehicle_type", "hour"),
+    ("vehicle_type", "hour", "distance_band", "fare_band"),
+]
 # A context is trusted over the wider one once it has about this many trips.
 _PRIOR_TRIPS = 20
 _BANDS_PER_DOUBLING = 3
@@ -51,18 +59,24 @@ def _band(value: Column) -> Column:
     return F.when(value <= 0, _NOT_POSITIVE_BAND).when(is_finite, size_class)
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    return trips.withColumns(
+def _code(feature: str) -> str:
+    return f"_{feature}_code"
+
+
+def _with_codes(trips: DataFrame) -> DataFrame:
+    """Add a non-null 64-bit code for each feature's value."""
+    features = trips.withColumns(
         {
             "hour": utc_hour(F.col("timestamp")),
             "distance_band": _band(F.col("distance")),
             "fare_band": _band(F.col("fare")),
         }
     )
+    return features.withColumns({_code(name): row_hash([name]) for name, _ in _CHOICES.values()})
 
 
-def _pattern_key(pattern: tuple[str, ...]) -> Column:
-    return row_hash(pattern, seed=_PATTERNS.index(pattern))
+def _key(pattern: tuple[str, ...]) -> Column:
+    return F.xxhash64(F.lit(_PATTERNS.index(pattern)), *map(_code, pattern))
 
 
 def fit_patterns(trips: DataFrame) -> DataFrame:
@@ -70,9 +84,25 @@ def fit_patterns(trips: DataFrame) -> DataFrame:
 
     Its size follows the number of places and vehicle types, not that of the trips.
     """
-    keys = F.posexplode(F.array(*map(_pattern_key, _PATTERNS))).alias("pattern_no", "key")
-    combinations = _with_features(trips).select(keys)
-    return combinations.groupBy("pattern_no", "key").agg(F.count("*").alias("trip_count"))
+    cubes = [[_code(feature) for feature in cube] for cube in _CUBES]
+    cells = _with_codes(trips).groupingSets(cubes, *dict.fromkeys(chain(*cubes))).count()
+
+    def key_within_its_cube(pattern: tuple[str, ...]) -> Column:
+        cube = next(cube for cube in _CUBES if set(pattern) <= set(cube))
+        return F.when(all_of(F.isnotnull(_code(feature)) for feature in cube), _key(pattern))
+
+    keys = F.posexplode(F.array(*map(key_within_its_cube, _PATTERNS))).alias("pattern_no", "key")
+    counts = cells.select(keys, "count").where(F.isnotnull("key"))
+    return counts.groupBy("pattern_no", "key").agg(F.sum("count").alias("trip_count"))
+
+
+def _describe(model: DataFrame) -> tuple[int, dict[tuple[str, ...], float]]:
+    """The number of trips that a model has learned from, and each pattern's entropy in bits."""
+    n = F.col("trip_count")
+    entropy = F.round(F.log2(F.sum(n)) - F.sum(n * F.log2(n)) / F.sum(n), 9)
+    patterns = model.groupBy("pattern_no").agg(F.sum(n), entropy).collect()
+    trips = max((trips for _, trips, _ in patterns), default=0)
+    return trips, {_PATTERNS[number]: bits for number, _, bits in patterns}
 
 
 def score_patterns(
@@ -83,24 +113,14 @@ def score_patterns(
     The score is in bits and 0 for a trip of ordinary likelihood; each bit more halves that. The
     main reason is the choice that adds most. Combinations never seen score high but finite.
     """
-    n = F.col("trip_count")
-    per_pattern = model.groupBy("pattern_no").agg(
-        F.count("*").alias("keys"),
-        (F.log2(F.sum(n)) - F.sum(n * F.log2(n)) / F.sum(n)).alias("entropy"),
-    )
-    sizes = {_PATTERNS[row.pattern_no]: row for row in per_pattern.collect()}
-    lookup = broadcast_if_small(model.select("key", n), sum(row["keys"] for row in sizes.values()))
-
-    counted, counts = _with_features(trips), {}
+    learned_from, entropy = _describe(model)
+    lookup = broadcast_if_small(model.select("key", "trip_count"))
+    counted, counts = _with_codes(trips), {(): F.lit(learned_from)}
     for number, pattern in enumerate(_PATTERNS):
         name = f"pattern_{number}"
-        found = _pattern_key(pattern) == F.col(f"{name}.key")
-        counted = counted.join(lookup.alias(name), found, "left")
+        counted = counted.join(lookup.alias(name), _key(pattern) == F.col(f"{name}.key"), "left")
         counts[pattern] = F.coalesce(f"{name}.trip_count", F.lit(0))
 
-    def entropy(pattern: tuple[str, ...]) -> float:
-        return round(sizes[pattern].entropy, 9) if sizes else 0.0
-
     surprises = {}
     for choice, (feature, contexts) in _CHOICES.items():
         # A value never seen at all counts as half a trip.
@@ -108,15 +128,14 @@ def score_patterns(
         for context in contexts:
             seen = counts[(*context, feature)]
             chance = (seen + _PRIOR_TRIPS * chance) / (counts[context] + _PRIOR_TRIPS)
-        ordinary = entropy((*contexts[-1], feature)) - entropy(contexts[-1])
-        surprises[f"{choice}_surprise"] = -F.log2(chance) - ordinary
+        ordinary = entropy.get((*contexts[-1], feature), 0) - entropy.get(contexts[-1], 0)
+        surprises[f"_{choice}_surprise"] = -F.log2(chance) - ordinary
 
     parts = [F.col(name) for name in surprises]
-    score = sum(parts[1:], parts[0])
     main = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
     return counted.withColumns(surprises).select(
         *trips.columns,
-        score.alias("score"),
+        sum(parts).alias("score"),
         F.element_at(F.lit(list(_CHOICES)), main).alias("main_reason"),
-        (score > threshold).alias("is_unusual"),
+        (sum(parts) > threshold).alias("is_unusual"),
     )

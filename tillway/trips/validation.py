@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tillway.functions.keys import all_of
 from tillway.functions.times import iso_timestamp
 from tillway.operators.cleaning import compute_once
 from tillway.plans.execution import cached
@@ -15,43 +16,52 @@ from tillway.trips.schema import LAKE_TRIP, RAW_MESSAGE, TRIP_MESSAGE
 
 ACCEPTED = "accepted"
 
-_UNFIT = "_unfit_field"
-_CHECKED_MESSAGE = StructType([*TRIP_MESSAGE, StructField(_UNFIT, StringType())])
 _OUTCOME = StructType([RAW_MESSAGE["message_id"], StructField("status", StringType())])
 
 
-def _is_one_object(body: Column) -> Column:
-    """Whether text is exactly one complete JSON object.
+def _parse_whole(body: Column, fields: StructType) -> Column:
+    """Parse text as the middle one of three ``items``, between two seals made of its own hash.
 
-    Spark's parser stops after the first value and overlooks what follows. So the text is put in
-    an array before a seal made of its own hash, and the seal has to come out second and last.
+    On its own, Spark's parser stops after the first value and overlooks what follows. Both seals
+    come out in place only if the text is exactly one value. ``damage`` is set on any error.
     """
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, "array<struct<seal: string>>", STRICT_JSON)
-    is_sealed = F.slice(parsed, 2, 2) == F.array(F.struct(seal.alias("seal")))
-    return body.rlike(r"\A\s*\{") & F.coalesce(is_sealed, F.lit(False))
+    seal = F.concat(F.lit('{"trip_id":"'), F.xxhash64(body), F.lit('"}'))
+    document = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, body, seal), F.lit("]}"))
+    schema = StructType().add("items", ArrayType(fields)).add("damage", StringType())
+    return F.from_json(document, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "damage"})
+
+
+def _is_intact(parsed: Column, body: Column) -> Column:
+    """Whether ``_parse_whole`` found exactly one object, and all of its fields fit their types."""
+    items, seal = parsed["items"], F.xxhash64(body).cast("string")
+    is_sealed = all_of(F.get(items, end)["trip_id"].eqNullSafe(seal) for end in (0, 2))
+    return parsed["damage"].isNull() & is_sealed & F.get(items, 1).isNotNull()
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's typed trip fields and its ``status``.
+    """Add the typed trip fields and the ``status`` of each message's ``body``.
 
     That is the first that applies of 'blank', 'broken_json', 'unfit_number', 'bad_time' and
-    'accepted'. Text fields take any JSON value, so only numbers can be unfit.
+    'accepted'. Text fields take any JSON value, so a body that is intact once its number fields
+    are ignored has an unfit number. Only refused bodies need that second parse.
     """
     body = F.col("body")
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": _UNFIT}
-    parsed = compute_once(messages, "trip", F.from_json(body, _CHECKED_MESSAGE, options))
-    fields = parsed.select(*messages.columns, "trip.*")
-    timed = compute_once(fields, "timestamp", iso_timestamp(F.col("timestamp")))
+    fits = _is_intact(F.col("_typed"), body)
+    text_only = F.when(~fits, _parse_whole(body, StructType([TRIP_MESSAGE["trip_id"]])))
+    judged = (
+        messages.transform(compute_once, "_typed", _parse_whole(body, TRIP_MESSAGE))
+        .transform(compute_once, "_untyped", text_only)
+        .withColumn("_trip", F.get("_typed.items", 1))
+        .select("*", "_trip.*")
+        .transform(compute_once, "timestamp", iso_timestamp(F.col("timestamp")))
+    )
     status = (
-        F.when(body.isNull() | ~body.rlike(r"\S"), "blank")
-        .when(~_is_one_object(body), "broken_json")
-        .when(F.isnotnull(_UNFIT), "unfit_number")
-        .when(F.isnull("timestamp"), "bad_time")
-        .otherwise(ACCEPTED)
+        F.when(fits, F.when(F.isnull("timestamp"), "bad_time").otherwise(ACCEPTED))
+        .when(body.isNull() | ~body.rlike(r"(?U)\S"), "blank")
+        .when(_is_intact(F.col("_untyped"), body), "unfit_number")
+        .otherwise("broken_json")
     )
-    return timed.withColumn("status", status).drop(_UNFIT)
+    return judged.select(*messages.columns, *LAKE_TRIP.names, status.alias("status"))
 
 
 def validate_trips(
@@ -59,15 +69,16 @@ def validate_trips(
 ) -> StreamingQuery:
     """Start sorting a stream of raw messages into a trip lake and a quarantine.
 
+    Columns other than ``body`` go along to both, so that a row can be traced to its message.
     Each batch is judged once and gets a folder of its own on both sides. A repeated batch
     replaces those, so every message ends up exactly once on exactly one side.
     """
     is_accepted = F.col("status") == ACCEPTED
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            accepted = batch.where(is_accepted).select("message_id", *LAKE_TRIP.names)
-            refused = batch.where(~is_accepted).select(*messages.columns, "status")
+        with cached(batch) as rows:
+            accepted = rows.where(is_accepted).drop("body", "status")
+            refused = rows.where(~is_accepted).select(*messages.columns, "status")
             write_table(accepted, f"{lake}/batch_id={batch_id}")
             write_table(refused, f"{quarantine}/batch_id={batch_id}")
 

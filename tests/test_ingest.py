@@ -185,6 +185,18 @@ class TestCompaction:
         assert len(data_files(target)) == 3
         assert_rows(read_trip_files(spark, target), read_trip_files(spark, lake))
 
+    def test_dates_before_the_given_one_are_left_alone(self, spark, tmp_path):
+        rows = [(None, None, None, None, 10, time) for time in (TIME, datetime(2025, 12, 2), None)]
+        lake, target = str(tmp_path / "lake"), str(tmp_path / "compacted")
+        write_rows(tmp_path / "lake/1.parquet", LAKE_TRIP, rows)
+        compact_trips(spark, lake, target)
+        write_rows(tmp_path / "lake/2.parquet", LAKE_TRIP, rows)
+
+        dates = compact_trips(spark, lake, target, since=date(2025, 12, 2))
+
+        expected = [(TIME.date(), 1, 10, 1), (date(2025, 12, 2), 2, 20, 1), (None, 2, 20, 1)]
+        assert_rows(dates, expected)
+
     def test_a_missing_lake_does_not_empty_the_target(self, spark, tmp_path):
         write_rows(tmp_path / "compacted/kept.parquet", LAKE_TRIP, [])
         with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -130,8 +130,11 @@ class TestSets:
 
 class TestTimeSeries:
     @pytest.fixture
-    def minutes(self, spark):
-        events = frame(spark, [(at(0),), (at(0, 59),), (at(3),), (None,)], "timestamp timestamp")
+    def events(self, spark):
+        return frame(spark, [(at(0),), (at(0, 59),), (at(3),), (None,)], "timestamp timestamp")
+
+    @pytest.fixture
+    def minutes(self, events):
         return timeseries.per_bucket(events, 60, F.count("*").alias("n"))
 
     def test_gaps_become_zeros(self, minutes):
@@ -157,6 +160,10 @@ class TestTimeSeries:
             + [("a", first, 0.0), ("a", middle, 0.0), ("a", last, 2.5)],
         )
 
+    @pytest.mark.parametrize(("n", "kept"), [(1, 1), (2, 3), (3, 3), (4, 4)])
+    def test_the_newest_stretch_holds_whole_buckets_or_everything(self, events, minutes, n, kept):
+        assert timeseries.newest_stretch(events, minutes, "n", n).count() == kept
+
     def test_runs_end_at_a_missing_bucket_and_never_mix_keys(self, spark):
         rows = [("a", at(0)), ("a", at(1)), ("b", at(2)), ("a", at(3))]
         buckets = frame(spark, rows, "key string, bucket_start timestamp")

@@ -11,7 +11,7 @@ from tests.comparing import assert_rows
 from tests.crashing import Crash, crash_at
 from tests.frames import data_files, frame, write_rows
 from tests.odd_tables import NAMES
-from tillway.sources import filesystem, published, upsert
+from tillway.sources import published, upsert
 from tillway.sources.catalog import Table
 from tillway.sources.published import PublishedTable
 from tillway.sources.readers import read_lake, read_parquet_stream, read_table
@@ -166,8 +166,3 @@ def test_readers_of_a_published_table_get_the_last_complete_version(spark, tmp_p
         table.publish(spark.range(5, 6), 5)
     assert_rows(table.read(), [(4,)])
     assert len(list(tmp_path.iterdir())) == 3
-
-
-def test_an_existing_folder_is_never_made_transient(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        filesystem.make_transient_folder(spark, str(tmp_path))

@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,7 @@ _OPTIONS = {
     "city": {"help": "report on this city alone"},
     "export_id": {"help": "a name that no other export has, such as export-2026-01"},
     "load_id": {"help": "a name that no other load has"},
+    "since": {"help": "leave dates before this yyyy-MM-dd as they are", "type": date.fromisoformat},
     "strict": {"help": "refuse the load if a time is unreadable", "action": "store_true"},
     "view": {"help": "one of: %(choices)s", "choices": VIEWS, "metavar": "VIEW"},
     "name": {"help": "one of: %(choices)s", "choices": QUERIES, "metavar": "NAME"},

@@ -6,6 +6,7 @@ text.
 
 import inspect
 from dataclasses import asdict
+from datetime import date
 from pprint import pprint
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,9 +140,11 @@ def trips_refresh(spark: SparkSession, landing: str, lake: str, checkpoint: str)
     return refresh_trip_kpis(spark, landing, lake, checkpoint)
 
 
-def trips_compact(spark: SparkSession, lake: str, output: str) -> DataFrame:
+def trips_compact(
+    spark: SparkSession, lake: str, output: str, since: date | None = None
+) -> DataFrame:
     """Rewrite the trip lake's small files as a few large ones per day."""
-    return trip_lake.compact_trips(spark, lake, output)
+    return trip_lake.compact_trips(spark, lake, output, since)
 
 
 def trips_summarize(spark: SparkSession, source: str, output: str, load_id: str) -> DataFrame:

@@ -11,8 +11,8 @@ from tillway.functions.times import HOUR, bucket_start, seconds_between, utc_dat
 from tillway.operators.cleaning import parse_timestamp
 from tillway.operators.sets import stack
 from tillway.operators.statistics import mark_lower_median
-from tillway.shop.metrics import revenue
-from tillway.trips.live import GRACE_SECONDS
+from tillway.shop.metrics import revenue, transaction_count
+from tillway.streaming.ingest import GRACE_SECONDS
 from tillway.trips.metrics import timed_trips, total_fare, trip_count
 
 
@@ -43,7 +43,7 @@ def city_days(transactions: DataFrame, trips: DataFrame) -> DataFrame:
     shopping = (
         parse_timestamp(transactions, on_error="drop")
         .groupBy("city", day)
-        .agg(F.count("*").alias("transaction_count"), revenue())
+        .agg(transaction_count(), revenue())
     )
     travel = (
         timed_trips(trips)

@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillway.plans.workspace import materialize
+from tillway.plans.sizing import cluster_width
+from tillway.plans.workspace import materialize_with
 
 # ``monotonically_increasing_id`` keeps a row's position in its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -20,17 +21,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "row_no")
     The rows are range-sorted over the cluster and each partition numbers its own, starting after
     the partitions before it. Only the partitions' sizes are gathered in one place.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {
-                "_part": F.spark_partition_id(),
-                "_position": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK),
-            }
-        )
-    )
-    parts = placed.rdd.getNumPartitions()
-    sizes = dict(placed.groupBy("_part").count().collect()) if parts > 1 else {}
-    starts = list(accumulate((sizes.get(part, 0) for part in range(parts)), initial=1))
+    place = {
+        "_part": F.spark_partition_id(),
+        "_position": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK),
+    }
+    placed, [last_part] = materialize_with(rows.orderBy(*order).withColumns(place), F.max("_part"))
+    sizes = dict(placed.groupBy("_part").count().collect()) if last_part else {}
+    starts = list(accumulate((sizes.get(part, 0) for part in range(last_part or 0)), initial=1))
     number = F.lit(starts)[F.col("_part")] + F.col("_position")
     return placed.select(number.cast("int").alias(name), *rows.columns)
 
@@ -51,8 +48,8 @@ def _first_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
     On a table of very many files, tasks take several each so that the merge stays small.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(cores, _MAX_CANDIDATES // max(k, 1))).orderBy(*order).limit(k)
+    tasks = max(cluster_width(rows.sparkSession), _MAX_CANDIDATES // max(k, 1))
+    return rows.coalesce(tasks).orderBy(*order).limit(k)
 
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int, name: str = "rank_no") -> DataFrame:

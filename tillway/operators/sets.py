@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillway.functions.keys import row_hash, same_values
-from tillway.plans.sizing import fits_broadcast, measured_bytes
+from tillway.plans.sizing import cluster_width, fits_broadcast, measured_bytes
 
 _RANGE_BLOCK = 65_536
 
@@ -44,8 +44,8 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     Ranges are cut into blocks that are dealt out over the cluster, so a long one is neither built
     as one array nor produced by one task.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cluster_width(rows.sparkSession)
     starts = F.sequence(first.cast("long"), last.cast("long"), F.lit(_RANGE_BLOCK))
-    blocks = rows.where(first <= last).withColumn(name, F.explode(starts)).repartition(cores)
+    blocks = rows.where(first <= last).withColumn(name, F.explode(starts)).repartition(tasks)
     block_end = F.least(F.col(name) + (_RANGE_BLOCK - 1), last)
     return blocks.withColumn(name, F.explode(F.sequence(F.col(name), block_end)))

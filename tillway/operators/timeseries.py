@@ -13,15 +13,11 @@ from tillway.plans.workspace import materialize_with
 
 
 def per_bucket(
-    rows: DataFrame,
-    seconds: int,
-    *measures: Column,
-    keys: Sequence[str] = (),
-    time: str = "timestamp",
+    rows: DataFrame, seconds: int, *measures: Column, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Aggregate per clock-aligned ``bucket_start``. Rows without a time belong to no bucket."""
-    start = bucket_start(F.col(time), seconds).alias("bucket_start")
-    return rows.where(F.isnotnull(time)).groupBy(*keys, start).agg(*measures)
+    """Aggregate per clock-aligned ``bucket_start``. Rows with a null ``timestamp`` are in none."""
+    start = bucket_start(F.col("timestamp"), seconds).alias("bucket_start")
+    return rows.where(F.isnotnull("timestamp")).groupBy(*keys, start).agg(*measures)
 
 
 def fill_gaps(
@@ -73,6 +69,21 @@ def _fill_steps(
     return spine.alias("spine").join(sparse.alias("sparse"), matches, "left").select(columns)
 
 
+def newest_stretch(rows: DataFrame, buckets: DataFrame, count: str, n: int) -> DataFrame:
+    """Narrow rows to the last buckets that together hold n of them, going by a column of counts.
+
+    The n newest rows are all among those left. The cut is a plain time filter, so a lake that was
+    filled in arrival order skips nearly all of its files' content.
+    """
+    filled = buckets.where(F.col(count) > 0).orderBy(F.desc("bucket_start")).limit(n)
+    held = 0
+    for start, size in filled.select(F.unix_seconds("bucket_start"), count).collect():
+        held += size
+        if held >= n:
+            return rows.where(F.col("timestamp") >= F.timestamp_seconds(F.lit(start)))
+    return rows
+
+
 def per_run(buckets: DataFrame, seconds: int, key: str, *measures: Column) -> DataFrame:
     """Aggregate each key's unbroken runs of buckets, from ``run_start`` to ``run_end``.
 

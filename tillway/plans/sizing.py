@@ -1,10 +1,10 @@
-"""Broadcasts behind a measured size.
+"""How widely to spread work, and broadcasts behind a measured size.
 
 Spark's own size estimate of a materialized or derived frame is that of its source, often far too
 high. Left to it, a join with a few dozen rows would shuffle the large side by a hot key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillway.functions.measures import sum_or_zero
@@ -13,6 +13,12 @@ MAX_BROADCAST_BYTES = 64 << 20
 _FIELD_BYTES = 8
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """A number of tasks that keeps the cluster busy, also while it is still scaling up."""
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_width)
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The size in memory of one row of a flat frame."""
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]

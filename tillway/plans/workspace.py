@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -24,9 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def working_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    filesystem.make_transient_folder(spark, folder)
-    return folder
+    return filesystem.new_transient_folder(spark, shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from tillway.sales.lake import (
     with_sale_month,
 )
 from tillway.sales.schema import CLEAN_SALE, RAW_SALE
-from tillway.sources.readers import read_csv, read_table
+from tillway.sources.readers import read_csv
+from tillway.sources.reports import deliver
 from tillway.sources.text_partitions import write_by_text
-from tillway.sources.writers import cluster_for_write, write_clustered, write_table
+from tillway.sources.writers import cluster_for_write, store_table, write_clustered
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +54,10 @@ def rebuild(raw: DataFrame, lake: SalesLake) -> BatchSummary:
     """
     counts = store_clean(raw, lake)
     sales = lake.read_clean()
-    run_together(
+    _, rankings = run_together(
         lake.spark, lambda: store_by_category(sales, lake), lambda: store_curated(sales, lake)
     )
-    summary = BatchSummary(
-        **counts,
-        top_products=preview(read_table(lake.spark, lake.curated_path("top_products"))),
-        category_revenue=preview(read_table(lake.spark, lake.curated_path("category_revenue"))),
-    )
+    summary = BatchSummary(**counts, **{name: preview(rows) for name, rows in rankings.items()})
     log.info("rebuilt %s: %s", lake.root, summary)
     return summary
 
@@ -85,28 +82,30 @@ def store_by_category(sales: DataFrame, lake: SalesLake) -> None:
     write_by_text(rows, lake.by_category_path(), "category", below=["export_id"])
 
 
-def store_curated(sales: DataFrame, lake: SalesLake) -> None:
-    """Replace the curated tables with those of the given clean sales."""
+def store_curated(sales: DataFrame, lake: SalesLake) -> dict[str, DataFrame]:
+    """Replace the curated tables with those of the given clean sales. Returns the rankings."""
 
-    def store_products() -> None:
+    def store_products() -> dict[str, DataFrame]:
         lake.products.replace(product_changes(sales), BASE_EXPORT)
-        store_rankings(lake)
+        return store_rankings(lake)
 
     def store_customers() -> None:
         lake.customers.replace(customer_changes(sales, BASE_EXPORT), BASE_EXPORT)
 
-    run_together(lake.spark, store_products, store_customers)
+    rankings, _ = run_together(lake.spark, store_products, store_customers)
+    return rankings
 
 
-def store_rankings(lake: SalesLake) -> None:
-    """Replace the curated ``category_revenue`` and ``top_products`` from the product totals."""
+def store_rankings(lake: SalesLake) -> dict[str, DataFrame]:
+    """Replace the two curated tables that follow from the product totals, and return them."""
     totals = lake.read_products()
-    write_table(metrics.category_revenue(totals), lake.curated_path("category_revenue"))
-    write_table(metrics.top_products(totals).drop("rank_no"), lake.curated_path("top_products"))
+    tables = {
+        "top_products": lambda: metrics.top_products(totals).drop("rank_no"),
+        "category_revenue": lambda: metrics.category_revenue(totals),
+    }
+    return deliver(lake.spark, lake.curated_layer, tables)
 
 
 def store_quarantine(raw: DataFrame, lake: SalesLake) -> DataFrame:
     """Replace the table of rows that cleaning removes, and return it as stored."""
-    rejected = cleaning.rejected_sales(raw)
-    write_table(rejected, lake.quarantine_path())
-    return lake.spark.read.schema(rejected.schema).parquet(lake.quarantine_path())
+    return store_table(cleaning.rejected_sales(raw), lake.quarantine_path())

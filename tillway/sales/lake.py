@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillway.functions.keys import hash_bucket
 from tillway.operators.merging import keep_stored, stamp_load
 from tillway.sales import metrics
 from tillway.sales.schema import CLEAN_SALE
 from tillway.sources.readers import empty_frame, read_table
-from tillway.sources.text_partitions import read_by_text
+from tillway.sources.text_partitions import read_all_by_text, read_by_text
 from tillway.sources.upsert import UpsertTable
 from tillway.sources.writers import read_written_csv
 
@@ -21,6 +22,8 @@ BASE_EXPORT = "base"
 # Changing this number moves customers between folders, so it needs a full rebuild.
 CUSTOMER_BUCKETS = 16
 
+_STORED_SALE = StructType([*CLEAN_SALE]).add("export_id", "string").add("sale_month", "date")
+
 SERVING_TABLES = {
     "total_revenue": "total_revenue double",
     "top_products": "product string, total_quantity bigint",
@@ -70,9 +73,14 @@ class SalesLake:
         """The clean table's copy partitioned by ``category``, or one export's part of it."""
         return _export_folder(f"{self.root}/clean/partitioned_by_category", export_id)
 
+    @property
+    def curated_layer(self) -> str:
+        """The folder of the curated tables."""
+        return f"{self.root}/curated"
+
     def curated_path(self, table: str) -> str:
         """A Parquet table of the curated layer."""
-        return f"{self.root}/curated/{table}"
+        return f"{self.curated_layer}/{table}"
 
     def serving_path(self, table: str) -> str:
         """A CSV table of the serving layer."""
@@ -111,11 +119,11 @@ class SalesLake:
 
     def read_clean(self, export_id: str | None = None) -> DataFrame:
         """The stored clean sales with their partition columns, or those that one export added."""
-        return self._read(self.clean_path(export_id), with_sale_month(self._no_sales()))
+        return read_table(self.spark, self.clean_path(export_id), schema_if_empty=_STORED_SALE)
 
     def read_by_category(self) -> DataFrame:
-        """The whole copy partitioned by category, as it is stored."""
-        return self._read(self.by_category_path(), self._no_sales())
+        """All clean sales, from the copy partitioned by category."""
+        return read_all_by_text(self.spark, self.by_category_path(), CLEAN_SALE, "category")
 
     def read_category(self, category: str | None) -> DataFrame:
         """The clean sales of exactly one category, read without touching the others' files."""
@@ -137,10 +145,7 @@ class SalesLake:
         return read_written_csv(self.spark, self.serving_path(table), SERVING_TABLES[table])
 
     def _no_sales(self) -> DataFrame:
-        return with_export_id(empty_frame(self.spark, CLEAN_SALE))
-
-    def _read(self, path: str, if_empty: DataFrame) -> DataFrame:
-        return read_table(self.spark, path, if_empty.schema)
+        return empty_frame(self.spark, CLEAN_SALE)
 
 
 def _export_folder(table: str, export_id: str | None) -> str:

@@ -9,7 +9,6 @@ from tillway.functions.times import utc_date
 from tillway.operators.aggregates import with_share
 from tillway.operators.cleaning import parse_timestamp
 from tillway.operators.sets import union_all
-from tillway.operators.timeseries import per_bucket
 from tillway.shop import metrics
 from tillway.shop.schema import RECEIVED_TRANSACTION
 from tillway.streaming.views import RollupView, SummaryView
@@ -31,20 +30,14 @@ def _with_city_shares(totals: DataFrame) -> DataFrame:
 
 
 def _city_buckets(transactions: DataFrame) -> DataFrame:
-    buckets = per_bucket(
-        parse_timestamp(transactions, on_error="drop"),
-        metrics.TREND_SECONDS,
-        F.count("*").alias("transaction_count"),
-        metrics.revenue(),
-        keys=["city"],
-    )
+    buckets = metrics.bucket_totals(transactions, "city")
     return buckets.withColumn("event_date", utc_date(F.col("bucket_start")))
 
 
 def _shopper_sketches(transactions: DataFrame) -> DataFrame:
     timed = parse_timestamp(transactions.where(F.isnotnull("city")), on_error="drop")
     return timed.groupBy("city", utc_date(F.col("timestamp")).alias("event_date")).agg(
-        F.count("*").alias("transaction_count"),
+        metrics.transaction_count(),
         F.hll_sketch_agg(F.col("user_id").cast("long"), _SHOPPER_SKETCH_BITS).alias("sketch"),
     )
 

@@ -23,6 +23,11 @@ LATEST_TRANSACTIONS = 20
 HEAVY_SHOPPER_SHARE = 0.005
 
 
+def transaction_count() -> Column:
+    """The aggregate ``transaction_count``."""
+    return F.count("*").alias("transaction_count")
+
+
 def revenue(amount: str = "price") -> Column:
     """The aggregate ``revenue``: the sum of an amount, with null and NaN skipped."""
     return sum_or_zero(nan_as_null(amount)).alias("revenue")
@@ -30,11 +35,8 @@ def revenue(amount: str = "price") -> Column:
 
 def price_totals(transactions: DataFrame, *keys: str) -> DataFrame:
     """``transaction_count``, ``priced_count`` and ``revenue`` per key, of a table or a stream."""
-    return transactions.groupBy(*keys).agg(
-        F.count("*").alias("transaction_count"),
-        F.count(nan_as_null("price")).alias("priced_count"),
-        revenue(),
-    )
+    priced_count = F.count(nan_as_null("price")).alias("priced_count")
+    return transactions.groupBy(*keys).agg(transaction_count(), priced_count, revenue())
 
 
 def _kpis() -> list[Column]:
@@ -99,10 +101,20 @@ def city_revenue_share(transactions: DataFrame, amount: str = "price") -> DataFr
     return with_share(city_revenue(transactions, amount), "revenue", "revenue_share")
 
 
+def bucket_totals(transactions: DataFrame, *keys: str, seconds: int = TREND_SECONDS) -> DataFrame:
+    """``transaction_count`` and ``revenue`` per key and time bucket that has a row."""
+    timed = parse_timestamp(transactions, on_error="drop")
+    return per_bucket(timed, seconds, transaction_count(), revenue(), keys=keys)
+
+
+def trend_of_totals(buckets: DataFrame, seconds: int = TREND_SECONDS) -> DataFrame:
+    """``revenue_trend`` from ``bucket_totals`` without keys."""
+    return fill_gaps(buckets.select("bucket_start", "revenue"), seconds)
+
+
 def revenue_trend(transactions: DataFrame, seconds: int = TREND_SECONDS) -> DataFrame:
     """``revenue`` per time bucket, as a series without gaps."""
-    timed = parse_timestamp(transactions, on_error="drop")
-    return fill_gaps(per_bucket(timed, seconds, revenue()), seconds)
+    return trend_of_totals(bucket_totals(transactions, seconds=seconds), seconds)
 
 
 def _displayed(transactions: DataFrame) -> DataFrame:

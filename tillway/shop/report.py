@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillway.operators.aggregates import dimension_values
 from tillway.operators.cleaning import filter_dimension
+from tillway.operators.timeseries import newest_stretch
+from tillway.plans.execution import run_together
 from tillway.plans.workspace import materialize
 from tillway.shop import metrics
 from tillway.shop.lake import ingest_transactions, read_transactions
@@ -17,28 +19,28 @@ def run_transaction_report(
     """Store the dashboard's tables under ``output`` and return them by name.
 
     With a ``city``, all tables but the list of ``cities`` cover only that one. A missing or empty
-    lake gives zero KPIs and empty tables.
+    lake gives zero KPIs and empty tables. Only two narrow scans cover the whole lake: the counts
+    per bucket tell where the newest transactions lie, and just those are read in full.
     """
     everywhere = read_transactions(spark, lake)
     chosen = filter_dimension(everywhere, "city", city)
-
-    def totals_section() -> dict[str, DataFrame]:
-        all_totals = materialize(metrics.price_totals(everywhere, "city", "product"))
-        totals = filter_dimension(all_totals, "city", city)
-        return {
-            "kpis": metrics.with_labels(metrics.kpis_of_totals(totals)),
-            "cities": dimension_values(all_totals, "city"),
-            "product_revenue": metrics.product_revenue(totals, "revenue"),
-            "city_revenue": metrics.city_revenue_share(totals, "revenue"),
-        }
-
-    return deliver(
+    all_totals, buckets = run_together(
         spark,
-        output,
-        totals_section,
-        lambda: {"revenue_trend": metrics.revenue_trend(chosen)},
-        lambda: {"latest_transactions": metrics.latest_transactions(chosen)},
+        lambda: materialize(metrics.price_totals(everywhere, "city", "product")),
+        lambda: materialize(metrics.bucket_totals(chosen)),
     )
+    totals = filter_dimension(all_totals, "city", city)
+    tables = {
+        "kpis": lambda: metrics.with_labels(metrics.kpis_of_totals(totals)),
+        "cities": lambda: dimension_values(all_totals, "city"),
+        "product_revenue": lambda: metrics.product_revenue(totals, "revenue"),
+        "city_revenue": lambda: metrics.city_revenue_share(totals, "revenue"),
+        "revenue_trend": lambda: metrics.trend_of_totals(buckets),
+        "latest_transactions": lambda: metrics.latest_transactions(
+            newest_stretch(chosen, buckets, "transaction_count", metrics.LATEST_TRANSACTIONS)
+        ),
+    }
+    return deliver(spark, output, tables)
 
 
 def refresh_transaction_kpis(

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, through Hadoop so that any lake address works."""
 
+import uuid
 from posixpath import basename
 
 from pyspark.sql import SparkSession
@@ -42,10 +43,10 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
+def new_transient_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder with a fresh random name, which is removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder

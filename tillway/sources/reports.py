@@ -1,4 +1,4 @@
-"""Delivering the tables of a dashboard."""
+"""Storing a set of result tables together."""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -6,21 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillway.plans.execution import run_together
-from tillway.sources.writers import write_table
+from tillway.sources.writers import store_table
 
-# Makes the tables that share one scan of the lake, by name.
-Section = Callable[[], Mapping[str, DataFrame]]
 
+def deliver(
+    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Make and store all tables at once, each as ``folder/<name>``, and return them as stored."""
 
-def deliver(spark: SparkSession, folder: str, *sections: Section) -> dict[str, DataFrame]:
-    """Store all tables at once, each as ``folder/<name>``, and return them as stored."""
+    def store(name: str) -> DataFrame:
+        return store_table(tables[name](), f"{folder}/{name}")
 
-    def store(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        write_table(rows, f"{folder}/{name}")
-        return name, spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    def store_section(section: Section) -> list[tuple[str, DataFrame]]:
-        return run_together(spark, *(partial(store, *table) for table in section().items()))
-
-    stored = run_together(spark, *(partial(store_section, section) for section in sections))
-    return dict(table for section in stored for table in section)
+    return dict(zip(tables, run_together(spark, *(partial(store, name) for name in tables))))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillway.sources.readers import read_partitions
 from tillway.sources.writers import write_table
@@ -34,6 +34,14 @@ def _side_column(column: str) -> str:
     return f"{column}_text"
 
 
+def _stored_schema(schema: StructType, column: str) -> StructType:
+    return StructType([*schema]).add(_side_column(column), "string")
+
+
+def _restored(stored: DataFrame, schema: StructType, column: str) -> DataFrame:
+    return stored.withColumn(column, F.coalesce(_side_column(column), column)).select(schema.names)
+
+
 def write_by_text(rows: DataFrame, path: str, column: str, below: Sequence[str] = ()) -> None:
     """Replace a table partitioned by a text column, inside the partitions named by ``below``."""
     value = F.col(column)
@@ -57,6 +65,12 @@ def read_by_text(
     """Read the rows that have exactly one value, or null, opening only that value's folder."""
     wanted = F.lit(value).cast("string")
     [folder] = spark.range(1, numPartitions=1).select(_folder_value(wanted)).first()
-    stored = StructType([*schema, StructField(_side_column(column), StringType())])
+    stored = _stored_schema(schema, column)
     rows = read_partitions(spark, path, stored, column, [folder or _NULL_FOLDER], below)
-    return rows.withColumn(column, F.coalesce(_side_column(column), column)).select(schema.names)
+    return _restored(rows, schema, column)
+
+
+def read_all_by_text(spark: SparkSession, path: str, schema: StructType, column: str) -> DataFrame:
+    """Read the whole table."""
+    stored = spark.read.schema(_stored_schema(schema, column)).parquet(path)
+    return _restored(stored, schema, column)

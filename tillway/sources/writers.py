@@ -19,6 +19,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     write_clustered(cluster_for_write(rows, partition_by), path, partition_by)
 
 
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace an unpartitioned Parquet table, and return it as stored."""
+    write_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_clustered(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Like ``write_table``, for rows that have been through ``cluster_for_write`` already."""
     writer = rows.write.option("partitionOverwriteMode", "static")

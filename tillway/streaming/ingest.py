@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillway.functions.times import MINUTE
 from tillway.operators.cleaning import OnError, parse_timestamp
 from tillway.sources.readers import read_json_stream, read_line_stream
 from tillway.streaming.sinks import Pace, write_stream
 
+# A row that lands more than this long after its own time is late.
+GRACE_SECONDS = 10 * MINUTE
+
 
 def _arrived_at() -> Column:
     return F.col("_metadata.file_modification_time").alias("arrived_at")

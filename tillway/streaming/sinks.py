@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillway.plans.execution import session_setting
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -50,4 +52,12 @@ def write_batches(
 
     After a crash the last batch is handed over again, so ``store`` must be safe to repeat.
     """
-    return _writer(stream, checkpoint, pace).outputMode(output_mode).foreachBatch(store).start()
+
+    def store_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream switches adaptive execution off to keep its state's partitions fixed.
+        # The batch is already planned by now, and what ``store`` does with it should adapt.
+        with session_setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            store(batch, batch_id)
+
+    writer = _writer(stream, checkpoint, pace).outputMode(output_mode)
+    return writer.foreachBatch(store_adaptively).start()

@@ -1,16 +1,18 @@
 """Filling, reading and compacting the trip lake."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillway.functions.times import utc_date
+from tillway.functions.times import iso_timestamp, utc_date
 from tillway.operators.cleaning import OnError, parse_timestamp
 from tillway.plans.execution import session_setting
 from tillway.sources import filesystem
 from tillway.sources.readers import read_lake
-from tillway.sources.writers import write_table
+from tillway.sources.writers import replace_partitions, write_table
 from tillway.streaming.ingest import ingest_json
 from tillway.streaming.sinks import BACK_TO_BACK, Pace
 from tillway.trips.metrics import timed_trips, total_fare
@@ -50,20 +52,28 @@ def read_trips(spark: SparkSession, lake: str) -> DataFrame:
     return timed_trips(read_trip_files(spark, lake))
 
 
-def compact_trips(spark: SparkSession, lake: str, target: str) -> DataFrame:
+def compact_trips(
+    spark: SparkSession, lake: str, target: str, since: date | None = None
+) -> DataFrame:
     """Rewrite the lake's many small files as a table with a few large ones per ``trip_date``.
 
-    The target is replaced whole, so a rerun doubles nothing; the lake itself stays as it is.
-    Returns each stored date's ``row_count``, ``total_fare`` and ``file_count``.
+    The target is replaced, so a rerun doubles nothing; the lake itself stays as it is. With
+    ``since``, earlier dates are neither read nor replaced. Returns each stored date's
+    ``row_count``, ``total_fare`` and ``file_count``.
     """
     if filesystem.overlap(spark, lake, target):
         raise ValueError(f"the target {target} must not overlap the lake {lake}")
     # A plain read fails on a missing lake, which must not replace the target with nothing.
     trips = spark.read.schema(LAKE_TRIP).parquet(lake).select(LAKE_TRIP.names)
-    dated = trips.withColumn("trip_date", utc_date(F.col("timestamp")))
+    time = F.col("timestamp")
+    dated = trips.withColumn("trip_date", utc_date(time))
     file_size = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLE_BYTES_PER_FILE)
     with session_setting(spark, *file_size):
-        write_table(dated, target, ["trip_date"])
+        if since is None:
+            write_table(dated, target, ["trip_date"])
+        else:
+            is_due = time.isNull() | (time >= iso_timestamp(F.lit(since.isoformat())))
+            replace_partitions(dated.where(is_due), target, ["trip_date"])
 
     stored = spark.read.schema(dated.schema).parquet(target)
     return stored.groupBy("trip_date").agg(

@@ -12,6 +12,7 @@ from tillway.operators.alerts import fired_alerts
 from tillway.operators.ranking import newest_row, rank_by
 from tillway.operators.sets import union_all
 from tillway.operators.timeseries import fill_gaps, per_bucket
+from tillway.streaming.ingest import GRACE_SECONDS
 from tillway.streaming.views import (
     AppendView,
     DistinctView,
@@ -26,7 +27,6 @@ from tillway.trips.fares import overpriced_trips
 from tillway.trips.metrics import timed_trips, total_fare, trip_count
 from tillway.trips.schema import RECEIVED_TRIP
 
-GRACE_SECONDS = 10 * MINUTE
 _LOCATION_BUCKETS = 8
 
 

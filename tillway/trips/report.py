@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillway.functions.labels import count_label, hour_label, money_label
+from tillway.functions.times import MINUTE
+from tillway.operators.timeseries import fill_gaps, newest_stretch, per_bucket
 from tillway.plans.workspace import materialize
 from tillway.sources.reports import deliver
 from tillway.streaming.sinks import CATCH_UP
@@ -31,26 +33,25 @@ def headline(trips: DataFrame) -> DataFrame:
 def run_trip_report(spark: SparkSession, lake: str, output: str) -> dict[str, DataFrame]:
     """Store the dashboard's tables under ``output`` and return them by name.
 
-    A missing or empty lake gives zero KPIs and empty tables.
+    A missing or empty lake gives zero KPIs and empty tables. Only two narrow scans cover the
+    whole lake: the counts per minute tell where the newest trips lie, and just those are read
+    in full.
     """
     trips = read_trips(spark, lake)
-
-    def recent_section() -> dict[str, DataFrame]:
-        newest = materialize(charts.recent_sample(trips).drop("row_no"))
-        return {
-            "recent_breakdowns": charts.recent_breakdowns(newest),
-            "recent_fare_series": charts.recent_fare_series(newest),
-            "latest_trips": charts.latest_trips(newest),
-        }
-
-    return deliver(
-        spark,
-        output,
-        lambda: {"kpis": headline(trips)},
-        lambda: {"traffic_per_minute": metrics.traffic_per_window(trips)},
-        lambda: {"latest_anomalies": charts.latest_anomalies(trips)},
-        recent_section,
-    )
+    minutes = materialize(per_bucket(trips, MINUTE, metrics.trip_count(), metrics.anomalies()))
+    last_minutes = newest_stretch(trips, minutes, "trip_count", charts.CHART_POINTS)
+    newest = materialize(charts.recent_sample(last_minutes).drop("row_no"))
+    tables = {
+        "kpis": lambda: headline(trips),
+        "traffic_per_minute": lambda: fill_gaps(minutes.drop("anomalies"), MINUTE),
+        "recent_breakdowns": lambda: charts.recent_breakdowns(newest),
+        "recent_fare_series": lambda: charts.recent_fare_series(newest),
+        "latest_trips": lambda: charts.latest_trips(newest),
+        "latest_anomalies": lambda: charts.latest_anomalies(
+            newest_stretch(trips, minutes, "anomalies", charts.LATEST_ANOMALIES)
+        ),
+    }
+    return deliver(spark, output, tables)
 
 
 def refresh_trip_kpis(spark: SparkSession, landing: str, lake: str, checkpoint: str) -> DataFrame:

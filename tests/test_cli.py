@@ -58,9 +58,10 @@ def test_shop_commands(tillway, tmp_path, small_data):
     tillway(f"shop-ingest {folders} --catch-up")
     assert "|1|1500.0|" in tillway(f"shop-refresh {folders}")
     assert "Rp1,500" in tillway("shop-report --lake @lake --output @report --city A")
-    tillway("live-start --view shop-kpis --landing @in --folder @view --catch-up")
-    assert "|1|1500.0|" in tillway("live-show --view shop-kpis --folder @view")
-    with pytest.raises(ValueError, match="unreadable times"):
+    for view in ("shop-kpis", "shop-revenue-trend"):
+        tillway(f"live-start --view {view} --landing @in --folder @views --catch-up")
+        assert "|1|1500.0|" in tillway(f"live-show --view {view} --folder @views")
+    with pytest.raises(SystemExit, match="unreadable times"):
         tillway(f"shop-load --source {small_data}/shop_transactions.parquet --lake @bulk --strict")
 
 
@@ -79,9 +80,10 @@ def test_trip_commands(spark, tillway, tmp_path):
     assert "|2025-12-01|40|1000000|1|" in tillway("trips-compact --lake @lake --output @compact")
     assert "|inserted|1|" in tillway("trips-summarize --source @lake --output @days --load-id one")
 
-    assert "|Cab|40|" in tillway("trips-fit-fares --lake @compact --models @models")
-    tillway("trips-score-fares --landing @in --models @models --folder @dear --catch-up")
-    assert [row.fare for row in spark.read.parquet(f"{tmp_path}/dear/table").collect()] == [220_000]
+    assert "|Cab|40|" in tillway("trips-fit-fares --lake @compact/trips_by_date --models @models")
+    tillway("trips-score-fares --landing @in --models @models --folder @views --catch-up")
+    [flagged] = spark.read.parquet(f"{tmp_path}/views/trip-overpriced/table").collect()
+    assert flagged.fare == 220_000
 
     sides = "--lake @sound --quarantine @refused"
     tillway(f"trips-validate --landing @in {sides} --checkpoint @sorted --catch-up")
@@ -93,3 +95,10 @@ def test_a_query_is_shown_or_stored(spark, tillway, tmp_path, small_data):
     assert "high_traffic_volume" in tillway(f"query --name trip_alerts --data {small_data}")
     tillway(f"query --name sales_top_products --data {small_data} --output @top")
     assert spark.read.parquet(f"{tmp_path}/top").count() == 5
+
+
+def test_a_query_never_replaces_the_folder_it_is_given(tillway, tmp_path, small_data):
+    write_lines(tmp_path / "mine/notes.txt", "keep")
+    with pytest.raises(SystemExit, match="already exists"):
+        tillway(f"query --name trip_alerts --data {small_data} --output @mine")
+    assert (tmp_path / "mine/notes.txt").exists()

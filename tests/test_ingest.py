@@ -99,17 +99,20 @@ def test_strict_ingest_commits_nothing_of_a_batch_with_an_unreadable_time(spark,
     assert read_transactions(spark, folders[1]).count() == 2
 
 
-def test_a_refused_strict_load_leaves_the_lake_as_it_was(spark, tmp_path):
+def test_a_strict_load_publishes_everything_or_nothing(spark, tmp_path):
+    lake = tmp_path / "lake"
+
     def load(*times: str | None) -> None:
         rows = [(1, "Lamp", 5.0, "A", time, TIME) for time in times]
-        load_transactions(frame(spark, rows, RECEIVED_TRANSACTION), str(tmp_path), strict=True)
+        load_transactions(frame(spark, rows, RECEIVED_TRANSACTION), str(lake), strict=True)
 
-    load(TEXT, None)
     with pytest.raises(UnreadableTimes) as refusal:
         load(TEXT, "", "soon", "soon")
-
     assert_rows(refusal.value.offenders, [("", 1, TIME), ("soon", 2, TIME)])
-    assert_rows(read_transactions(spark, str(tmp_path)).select("timestamp"), [(TIME,), (None,)])
+    assert not lake.exists()
+
+    load(TEXT, None)
+    assert_rows(read_transactions(spark, str(lake)).select("timestamp"), [(TIME,), (None,)])
 
 
 VERDICTS = {
@@ -176,36 +179,37 @@ class TestCompaction:
         for number in range(20):
             rows = [("TRIP-1", "Cab", "A", float("nan"), 10, time) for time in times]
             write_rows(tmp_path / f"lake/{number}.parquet", LAKE_TRIP, rows)
-        lake, target = str(tmp_path / "lake"), str(tmp_path / "compacted")
+        lake, output = str(tmp_path / "lake"), str(tmp_path)
 
-        compact_trips(spark, lake, target)
-        dates = compact_trips(spark, lake, target)
+        compact_trips(spark, lake, output)
+        dates = compact_trips(spark, lake, output)
 
         assert_rows(dates, [(day, 20, 200, 1) for day in (TIME.date(), date(2025, 12, 2), None)])
+        target = f"{output}/trips_by_date"
         assert len(data_files(target)) == 3
         assert_rows(read_trip_files(spark, target), read_trip_files(spark, lake))
 
     def test_dates_before_the_given_one_are_left_alone(self, spark, tmp_path):
         rows = [(None, None, None, None, 10, time) for time in (TIME, datetime(2025, 12, 2), None)]
-        lake, target = str(tmp_path / "lake"), str(tmp_path / "compacted")
+        lake, output = str(tmp_path / "lake"), str(tmp_path)
         write_rows(tmp_path / "lake/1.parquet", LAKE_TRIP, rows)
-        compact_trips(spark, lake, target)
+        compact_trips(spark, lake, output)
         write_rows(tmp_path / "lake/2.parquet", LAKE_TRIP, rows)
 
-        dates = compact_trips(spark, lake, target, since=date(2025, 12, 2))
+        dates = compact_trips(spark, lake, output, since=date(2025, 12, 2))
 
         expected = [(TIME.date(), 1, 10, 1), (date(2025, 12, 2), 2, 20, 1), (None, 2, 20, 1)]
         assert_rows(dates, expected)
 
-    def test_a_missing_lake_does_not_empty_the_target(self, spark, tmp_path):
-        write_rows(tmp_path / "compacted/kept.parquet", LAKE_TRIP, [])
+    def test_a_missing_lake_does_not_empty_the_table(self, spark, tmp_path):
+        write_rows(tmp_path / "trips_by_date/kept.parquet", LAKE_TRIP, [])
         with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-            compact_trips(spark, str(tmp_path / "mistyped"), str(tmp_path / "compacted"))
-        assert data_files(tmp_path / "compacted") == {"kept.parquet"}
+            compact_trips(spark, str(tmp_path / "mistyped"), str(tmp_path))
+        assert data_files(tmp_path / "trips_by_date") == {"kept.parquet"}
 
-    @pytest.mark.parametrize("target", ["lake", "lake/", ".", "lake/compacted"])
-    def test_a_target_that_overlaps_the_lake_is_refused(self, spark, tmp_path, target):
-        write_rows(tmp_path / "lake/kept.parquet", LAKE_TRIP, [])
+    @pytest.mark.parametrize("lake", [".", "trips_by_date/", "trips_by_date/lake"])
+    def test_a_table_that_overlaps_the_lake_is_refused(self, spark, tmp_path, lake):
+        write_rows(tmp_path / lake / "kept.parquet", LAKE_TRIP, [])
         with pytest.raises(ValueError, match="overlap"):
-            compact_trips(spark, str(tmp_path / "lake"), f"{tmp_path}/{target}")
-        assert (tmp_path / "lake/kept.parquet").exists()
+            compact_trips(spark, f"{tmp_path}/{lake}", str(tmp_path))
+        assert (tmp_path / lake / "kept.parquet").exists()

@@ -6,12 +6,14 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 import tillway
 from tillway.commands import COMMANDS, QUERIES, VIEWS
 from tillway.session import build_session
+from tillway.sources.upsert import UnfinishedLoad
 from tillway.streaming.sinks import Pace
 
 _OPTIONS = {
@@ -22,7 +24,7 @@ _OPTIONS = {
     "quarantine": {"help": "folder for refused messages"},
     "output": {"help": "folder for the result"},
     "models": {"help": "folder of the fare models"},
-    "folder": {"help": "folder of the view's table and checkpoint"},
+    "folder": {"help": "folder in which each view keeps its table and checkpoint"},
     "data": {"help": "folder of <table>.parquet files"},
     "city": {"help": "report on this city alone"},
     "export_id": {"help": "a name that no other export has, such as export-2026-01"},
@@ -74,6 +76,13 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _finish(result: DataFrame | StreamingQuery | None) -> None:
+    if isinstance(result, DataFrame):
+        result.show(truncate=60)
+    elif isinstance(result, StreamingQuery):
+        result.awaitTermination()
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A table that it returns is shown, and a stream is waited for."""
     options = vars(build_parser().parse_args(argv))
@@ -83,8 +92,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(tillway.__name__).setLevel(logging.INFO)
-    result = command(spark or build_session(f"tillway {command.__name__}"), **options)
-    if isinstance(result, DataFrame):
-        result.show(truncate=60)
-    elif isinstance(result, StreamingQuery):
-        result.awaitTermination()
+    try:
+        _finish(command(spark or build_session(f"tillway {command.__name__}"), **options))
+    except (AnalysisException, FileNotFoundError, UnfinishedLoad, ValueError) as refusal:
+        raise SystemExit(f"tillway: {refusal}") from refusal

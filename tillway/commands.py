@@ -21,7 +21,7 @@ from tillway.shop import live as shop_live
 from tillway.shop import queries as shop_queries
 from tillway.shop.report import refresh_transaction_kpis, run_transaction_report
 from tillway.shop.schema import RECEIVED_TRANSACTION, TRANSACTION_MESSAGE
-from tillway.sources.writers import write_table
+from tillway.sources.writers import create_table, store_table
 from tillway.streaming.ingest import read_landing, read_raw_landing
 from tillway.streaming.sinks import BACK_TO_BACK, Pace
 from tillway.trips import fares, summary, validation
@@ -96,7 +96,7 @@ def shop_ingest(
 
 
 def shop_load(spark: SparkSession, source: str, lake: str, strict: bool = False) -> None:
-    """Replace a transaction lake with a Parquet table of received transactions."""
+    """Fill a new transaction lake from a Parquet table of received transactions."""
     shop_lake.load_transactions(spark.read.parquet(source), lake, strict)
 
 
@@ -162,8 +162,11 @@ def trips_score_fares(
     spark: SparkSession, landing: str, models: str, folder: str, pace: Pace = BACK_TO_BACK
 ) -> StreamingQuery:
     """Flag landing trips that cost far more than the stored fare models predict."""
-    view = trip_live.overpriced(fares.read_fare_models(spark, models))
-    return view.start(read_landing(spark, landing, TRIP_MESSAGE, pace), folder, pace)
+    own_folder = f"{folder}/trip-overpriced"
+    # The stream scores from its own copy, so the models can be fitted anew while it runs.
+    fixed = store_table(fares.read_fare_models(spark, models), f"{own_folder}/models")
+    trips = read_landing(spark, landing, TRIP_MESSAGE, pace)
+    return trip_live.overpriced(fixed).start(trips, own_folder, pace)
 
 
 def live_start(
@@ -171,18 +174,18 @@ def live_start(
 ) -> StreamingQuery:
     """Keep a live view current from landed JSON."""
     message = TRANSACTION_MESSAGE if VIEWS[view].feed == RECEIVED_TRANSACTION else TRIP_MESSAGE
-    return VIEWS[view].start(read_landing(spark, landing, message, pace), folder, pace)
+    return VIEWS[view].start(read_landing(spark, landing, message, pace), f"{folder}/{view}", pace)
 
 
 def live_show(spark: SparkSession, view: str, folder: str) -> DataFrame:
     """Show the current result of a live view."""
-    return VIEWS[view].read(spark, folder)
+    return VIEWS[view].read(spark, f"{folder}/{view}")
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
     """Run a ready-made query over a folder of Parquet tables, and show or store its result."""
     result = QUERIES[name](spark, data)
-    return result if output is None else write_table(result, output)
+    return result if output is None else create_table(result, output)
 
 
 COMMANDS = (

@@ -9,7 +9,7 @@ from tillway.operators.cleaning import OnError, parse_timestamp
 from tillway.plans.workspace import materialize
 from tillway.shop.schema import LAKE_TRANSACTION, TRANSACTION_MESSAGE
 from tillway.sources.readers import read_lake
-from tillway.sources.writers import write_table
+from tillway.sources.writers import create_table
 from tillway.streaming.ingest import ingest_json
 from tillway.streaming.sinks import Pace
 
@@ -50,15 +50,15 @@ def unreadable_times(received: DataFrame) -> DataFrame:
 
 
 def load_transactions(received: DataFrame, lake: str, strict: bool = False) -> None:
-    """Replace a lake with received transactions. Unreadable times become null.
+    """Fill a new lake with received transactions. Unreadable times become null.
 
-    A ``strict`` load raises ``UnreadableTimes`` instead, before the lake is touched.
+    A ``strict`` load raises ``UnreadableTimes`` instead, before anything is written.
     """
     if strict:
         offenders = materialize(unreadable_times(received))
         if (example := offenders.first()) is not None:
             raise UnreadableTimes(offenders, example.bad_timestamp)
-    write_table(parse_timestamp(received.select(LAKE_TRANSACTION.names), on_error="null"), lake)
+    create_table(parse_timestamp(received.select(LAKE_TRANSACTION.names), on_error="null"), lake)
 
 
 def read_transactions(spark: SparkSession, lake: str) -> DataFrame:

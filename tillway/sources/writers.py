@@ -1,4 +1,8 @@
-"""Replacing Parquet and CSV tables."""
+"""Writing Parquet and CSV tables.
+
+Jobs replace only tables that they name themselves, below the folder they are given. A folder that
+a user names is never replaced, so a mistyped path cannot wipe out other data.
+"""
 
 from collections.abc import Sequence
 
@@ -14,6 +18,11 @@ def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def create_table(rows: DataFrame, path: str) -> None:
+    """Write a Parquet table to a path that must not exist yet."""
+    rows.write.parquet(path, mode="errorifexists")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet table whole, leaving no partition of its earlier content."""
     write_clustered(cluster_for_write(rows, partition_by), path, partition_by)

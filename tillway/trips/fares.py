@@ -8,7 +8,8 @@ from tillway.operators.aggregates import breakdown
 from tillway.operators.statistics import approx_quantiles, sigma_clip
 from tillway.plans.sizing import broadcast_if_small
 from tillway.plans.workspace import materialize
-from tillway.sources.writers import write_table
+from tillway.sources.readers import read_table
+from tillway.sources.writers import store_table
 from tillway.trips.metrics import trip_count
 
 # A vehicle type needs this many trips before anything is learned about it.
@@ -17,7 +18,7 @@ MIN_TRIPS = 30
 SIGMAS = 3
 
 _QUANTILES = {"p50_fare": 0.5, "p90_fare": 0.9, "p99_fare": 0.99}
-_MODEL = "vehicle_type string, trip_count bigint, base_fare double, fare_per_km double, rmse double"
+_MODEL_TABLE = "fare_models"
 
 
 def fare_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -73,15 +74,14 @@ def fit_fare_models(trips: DataFrame) -> DataFrame:
     return models.where((F.col("trip_count") >= MIN_TRIPS) & F.col("has_slope")).drop("has_slope")
 
 
-def store_fare_models(trips: DataFrame, path: str) -> DataFrame:
-    """Fit the fare models, replace the stored ones, and return them as stored."""
-    write_table(fit_fare_models(trips), path)
-    return read_fare_models(trips.sparkSession, path)
+def store_fare_models(trips: DataFrame, folder: str) -> DataFrame:
+    """Fit the fare models, replace those stored in a folder, and return them as stored."""
+    return store_table(fit_fare_models(trips), f"{folder}/{_MODEL_TABLE}")
 
 
-def read_fare_models(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fare models."""
-    return spark.read.schema(_MODEL).parquet(path)
+def read_fare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The fare models stored in a folder."""
+    return read_table(spark, f"{folder}/{_MODEL_TABLE}")
 
 
 def overpriced_trips(trips: DataFrame, models: DataFrame, sigmas: float = SIGMAS) -> DataFrame:

@@ -12,7 +12,7 @@ from tillway.operators.cleaning import OnError, parse_timestamp
 from tillway.plans.execution import session_setting
 from tillway.sources import filesystem
 from tillway.sources.readers import read_lake
-from tillway.sources.writers import replace_partitions, write_table
+from tillway.sources.writers import create_table, replace_partitions, write_table
 from tillway.streaming.ingest import ingest_json
 from tillway.streaming.sinks import BACK_TO_BACK, Pace
 from tillway.trips.metrics import timed_trips, total_fare
@@ -38,8 +38,8 @@ def ingest_trips(
 
 
 def load_trips(received: DataFrame, lake: str) -> None:
-    """Replace a lake with received trips. Unreadable times become null."""
-    write_table(parse_timestamp(received.select(LAKE_TRIP.names), on_error="null"), lake)
+    """Fill a new lake with received trips. Unreadable times become null."""
+    create_table(parse_timestamp(received.select(LAKE_TRIP.names), on_error="null"), lake)
 
 
 def read_trip_files(spark: SparkSession, lake: str, schema: StructType = LAKE_TRIP) -> DataFrame:
@@ -53,16 +53,17 @@ def read_trips(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def compact_trips(
-    spark: SparkSession, lake: str, target: str, since: date | None = None
+    spark: SparkSession, lake: str, output: str, since: date | None = None
 ) -> DataFrame:
     """Rewrite the lake's many small files as a table with a few large ones per ``trip_date``.
 
-    The target is replaced, so a rerun doubles nothing; the lake itself stays as it is. With
-    ``since``, earlier dates are neither read nor replaced. Returns each stored date's
-    ``row_count``, ``total_fare`` and ``file_count``.
+    That table, ``output/trips_by_date``, is replaced, so a rerun doubles nothing; the lake stays
+    as it is. With ``since``, earlier dates are neither read nor replaced. Returns each stored
+    date's ``row_count``, ``total_fare`` and ``file_count``.
     """
+    target = f"{output}/trips_by_date"
     if filesystem.overlap(spark, lake, target):
-        raise ValueError(f"the target {target} must not overlap the lake {lake}")
+        raise ValueError(f"the compacted table {target} must not overlap the lake {lake}")
     # A plain read fails on a missing lake, which must not replace the target with nothing.
     trips = spark.read.schema(LAKE_TRIP).parquet(lake).select(LAKE_TRIP.names)
     time = F.col("timestamp")

@@ -128,8 +128,7 @@ def trip_fare_threshold_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle type's base fare and price per kilometre, as stored for scoring."""
-    path = f"{working_folder(spark, 'fare-model')}/models"
-    return fares.store_fare_models(_timed(spark, data_dir), path)
+    return fares.store_fare_models(_timed(spark, data_dir), working_folder(spark, "models"))
 
 
 def trip_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,6 +125,26 @@ def test_a_late_trip_adds_to_a_location_but_does_not_become_its_newest(spark, tm
     assert_rows(status, [("A", 2, 105, at(60), "newer", 100)])
 
 
+def test_a_time_beyond_the_calendar_does_not_stop_a_view(spark, tmp_path):
+    year_zero = (*trip(0)[:5], "0001-01-01T00:00:00+01:00", at(0))
+    site = Site(spark, live.DISTINCT_TRIPS, tmp_path)
+    assert site.land([year_zero]).land([year_zero, trip(0)]).run().count() == 2
+
+
+def test_shopper_sketches_merge_and_count_no_one_without_an_account(spark, tmp_path):
+    def visits(city: str, users) -> list[tuple]:
+        return [(user, None, None, city, str(START), START) for user in users]
+
+    site = Site(spark, VIEWS["shop-city-shoppers"], tmp_path)
+    site.land(visits("Busy", range(30_000)) + visits("Anonymous", [None]))
+    site.land(visits("Busy", range(20_000, 50_000)) + visits("Anonymous", [None]))
+
+    assert sorted(rows_of(site.run().drop("event_date"))) == [
+        ("Anonymous", 2, 0),
+        ("Busy", 60_000, pytest.approx(50_000, rel=0.03)),
+    ]
+
+
 def test_scoring_resumes_without_repeating_flagged_trips(spark, tmp_path):
     columns = "vehicle_type string, base_fare double, fare_per_km double, rmse double"
     models = frame(spark, [("Cab", 50.0, 25.0, 10.0)], columns)

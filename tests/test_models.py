@@ -126,7 +126,7 @@ class TestFareModels:
 
         [(vehicle, *figures)] = rows_of(fit_fare_models(rows))
 
-        assert (vehicle, figures) == ("Cab", pytest.approx([30, 500, 300, 0], abs=1e-3))
+        assert (vehicle, figures) == ("Cab", pytest.approx([30, 500, 300, 0], abs=1e-9))
         dear = rows.withColumn("fare", F.col("fare") * 9)
         assert overpriced_trips(dear, fit_fare_models(rows)).isEmpty()
 
@@ -219,5 +219,5 @@ class TestUnusualPatterns:
         odd = score_patterns(inflated, model).toArrow().to_pandas()
 
         ranked_above = np.searchsorted(np.sort(usual.score), odd.score).mean() / len(usual)
-        assert ranked_above > 0.85
+        assert ranked_above > 0.97
         assert usual.is_unusual.mean() < 0.05

@@ -128,6 +128,17 @@ def test_a_rebuild_leaves_nothing_of_earlier_exports(built, tmp_path):
     assert outputs.count() == 9
 
 
+def test_a_stop_between_the_stages_is_mended_by_a_rerun(lake, tmp_path):
+    source = export(tmp_path / "in", EXPORT)
+    with crash_at(serving, "run_sales_serving"), pytest.raises(Crash):
+        serving.run_sales_lake(lake.spark, source, lake.root)
+    outputs = serving.run_sales_lake(lake.spark, source, lake.root)
+    assert_rows(
+        outputs.drop("output_name"),
+        [(3, 291.0)] * 4 + [(3, 8.0)] * 2 + [(2, 175.5)] * 2 + [(1, 291.0)],
+    )
+
+
 def test_exports_without_clean_rows_give_empty_outputs(lake, tmp_path):
     outputs = serving.run_sales_lake(lake.spark, export(tmp_path / "in", EXPORT[3:5]), lake.root)
     assert_rows(outputs.where("row_count > 0"), [("serving_total_revenue", 1, None)])
@@ -210,6 +221,12 @@ class TestMerge:
             merge(name)
         self.assert_same_tables(built, rebuilt)
 
+    def test_an_id_cannot_be_reused_for_other_rows(self, built, merge, tmp_path):
+        merge("next")
+        export(tmp_path / "next", NEXT_EXPORT[1:])
+        with pytest.raises(ValueError, match="is taken"):
+            merge("next")
+
     def test_it_can_stop_after_each_step(self, built, merge, rebuilt):
         for owner, step in [(incremental, "write_table"), (upsert, "replace_partitions")]:
             with crash_at(owner, step, after=True), pytest.raises(Crash):

@@ -1,7 +1,6 @@
 """Adding the next export to the sales lake without a rebuild.
 
-Each step can be repeated, so after a stop the same command is simply run again. An export id
-must stand for one and the same export for good.
+Each step can be repeated, so after a stop the same command is simply run again.
 """
 
 import logging
@@ -9,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillway.functions.keys import row_hash
 from tillway.operators.merging import change_kind
 from tillway.operators.sets import unseen_rows
 from tillway.plans.execution import cached, run_together
@@ -45,21 +45,27 @@ def merge_export(raw: DataFrame, lake: SalesLake, export_id: str) -> None:
     """Add an export's clean sales to the clean table, except those that it already holds.
 
     No column is a key, so rows are compared whole, and only against the months that the export
-    has sales in. Stored files are never rewritten.
+    has sales in. Stored files are never rewritten. An id that another export has is refused.
     """
     if export_id == BASE_EXPORT:
         raise ValueError(f"the export id {BASE_EXPORT!r} is reserved for full rebuilds")
-    merged_marker = f"{lake.clean_path(export_id)}/_merged"
-    if filesystem.exists(lake.spark, merged_marker):
-        log.info("export %s is already in %s", export_id, lake.root)
-        return
+    folder = lake.clean_path(export_id)
 
-    others = lake.read_clean().where(F.col("export_id") != export_id)
     with cached(with_sale_month(clean_sales(raw))) as offered:
-        months = [month for (month,) in offered.select("sale_month").distinct().collect()]
-        new = unseen_rows(offered, others.where(F.col("sale_month").isin(months)))
-        write_table(new, lake.clean_path(export_id), ["sale_month"])
-    filesystem.touch(lake.spark, merged_marker)
+        checksum = F.bit_xor(row_hash(CLEAN_SALE.names))
+        months, content = offered.agg(F.collect_set("sale_month"), checksum).first()
+        marker = f"_merged-{content}"
+        markers = filesystem.matching_names(lake.spark, f"{folder}/_merged-*")
+        if marker in markers:
+            log.info("export %s is already in %s", export_id, lake.root)
+            return
+        if markers:
+            raise ValueError(f"the export id {export_id!r} is taken by an export with other rows")
+
+        is_other = F.col("export_id") != export_id
+        stored = lake.read_clean().where(is_other & F.col("sale_month").isin(months))
+        write_table(unseen_rows(offered, stored), folder, ["sale_month"])
+    filesystem.touch(lake.spark, f"{folder}/{marker}")
 
 
 def refresh_curated(lake: SalesLake, export_id: str) -> None:

@@ -12,7 +12,7 @@ from tillway.functions.keys import hash_bucket
 from tillway.operators.merging import keep_stored, stamp_load
 from tillway.sales import metrics
 from tillway.sales.schema import CLEAN_SALE
-from tillway.sources.readers import empty_frame, read_table
+from tillway.sources.readers import read_table
 from tillway.sources.text_partitions import read_all_by_text, read_by_text
 from tillway.sources.upsert import UpsertTable
 from tillway.sources.writers import read_written_csv
@@ -23,6 +23,13 @@ BASE_EXPORT = "base"
 CUSTOMER_BUCKETS = 16
 
 _STORED_SALE = StructType([*CLEAN_SALE]).add("export_id", "string").add("sale_month", "date")
+_STORED_CUSTOMER = (
+    "customer_id string, sale_rows bigint, total_amount double, avg_transaction_value double,"
+    " first_load string, last_load string"
+)
+_STORED_PRODUCT = (
+    "category string, product string, sale_rows bigint, quantity bigint, total_amount double"
+)
 
 SERVING_TABLES = {
     "total_revenue": "total_revenue double",
@@ -132,21 +139,16 @@ class SalesLake:
 
     def read_customers(self) -> DataFrame:
         """The rows of ``customers``."""
-        no_customers = metrics.with_average(customer_changes(self._no_sales(), BASE_EXPORT))
-        return self.spark.read.schema(no_customers.schema).parquet(self.customers.path)
+        return self.spark.read.schema(_STORED_CUSTOMER).parquet(self.customers.path)
 
     def read_products(self) -> DataFrame:
         """The rows of ``products``."""
-        no_products = product_changes(self._no_sales())
-        return self.spark.read.schema(no_products.schema).parquet(self.products.path)
+        return self.spark.read.schema(_STORED_PRODUCT).parquet(self.products.path)
 
     def read_serving(self, table: str) -> DataFrame:
         """One of ``SERVING_TABLES``, read back from its CSV files."""
         return read_written_csv(self.spark, self.serving_path(table), SERVING_TABLES[table])
 
-    def _no_sales(self) -> DataFrame:
-        return empty_frame(self.spark, CLEAN_SALE)
-
 
 def _export_folder(table: str, export_id: str | None) -> str:
     if export_id is None:

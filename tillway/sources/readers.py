@@ -66,7 +66,7 @@ def read_partitions(
     path: str,
     schema: StructType,
     column: str,
-    values: Iterable[object],
+    values: Iterable[str],
     below: Sequence[str] = (),
 ) -> DataFrame:
     """Read some partitions of a table without even listing the files of the others.
@@ -84,8 +84,9 @@ def read_partitions(
 
 def read_matching_partitions(path: str, rows: DataFrame, column: str) -> DataFrame:
     """Read the partitions of a table that the given rows fall into, with the rows' columns."""
-    touched = [value for (value,) in rows.select(column).distinct().collect()]
-    return read_partitions(rows.sparkSession, path, rows.schema, column, touched)
+    # One row per partition, as the text of its folder's name.
+    touched = rows.select(F.col(column).cast("string")).distinct().collect()
+    return read_partitions(rows.sparkSession, path, rows.schema, column, [v for (v,) in touched])
 
 
 def _file_stream(

@@ -19,6 +19,7 @@ SIGMAS = 3
 
 _QUANTILES = {"p50_fare": 0.5, "p90_fare": 0.9, "p99_fare": 0.99}
 _MODEL_TABLE = "fare_models"
+_ROUNDING_NOISE = 1e-13
 
 
 def fare_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -62,13 +63,15 @@ def fit_fare_models(trips: DataFrame) -> DataFrame:
     fare, distance = F.col("fare").cast("double"), F.col("distance")
     covariance = F.covar_pop(fare, distance)
     slope = F.try_divide(covariance, F.var_pop(distance))
+    unexplained = F.var_pop(fare) - slope * covariance
+    is_exact_fit = unexplained <= _ROUNDING_NOISE * F.var_pop(fare)
     models = breakdown(
         _usable(trips),
         "vehicle_type",
         trip_count(),
         (F.avg(fare) - slope * F.avg(distance)).alias("base_fare"),
         slope.alias("fare_per_km"),
-        F.sqrt(F.greatest(F.var_pop(fare) - slope * covariance, F.lit(0.0))).alias("rmse"),
+        F.when(is_exact_fit, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
         (F.min(distance) < F.max(distance)).alias("has_slope"),
     )
     return models.where((F.col("trip_count") >= MIN_TRIPS) & F.col("has_slope")).drop("has_slope")

@@ -102,6 +102,7 @@ def _shared_rhythm(calm: DataFrame, training_days: range) -> tuple[list[float],
 def _location_profiles(calm: DataFrame) -> DataFrame:
     """One row per location with enough training trips: its totals and calm trips ``per_hour``."""
     totals = [F.sum("trips").alias("trips"), F.sum("calm_trips").alias("calm_trips")]
+    # The first aggregation leaves at most 24 entries for a location's map.
     per_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_day", "calm_trips")))
     return (
         calm.groupBy("location", "hour_of_day")

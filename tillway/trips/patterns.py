@@ -1,24 +1,30 @@
 """How unusual a trip is across place, hour, vehicle, distance and fare taken together.
 
 A trip is told as a chain of choices: a place; an hour and a vehicle for that place; a distance
-for that vehicle; a fare for that vehicle, distance and hour. The model counts how often each
-choice is made in its context, and a trip's score adds up how surprising its choices are. A coach
-fare on a short scooter ride thus stands out although neither value is rare on its own.
+for that vehicle; a fare for that vehicle, distance and hour. The model learns how often each
+choice is made in its context, and around which level the fares of a context scatter. A trip's
+score adds up how surprising its choices are. A coach fare on a short scooter ride thus stands out
+although neither value is rare on its own.
 
 All functions expect ``metrics.timed_trips``.
 """
 
+from collections.abc import Mapping
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillway.functions.keys import all_of, row_hash
+from tillway.functions.measures import sum_or_zero
 from tillway.functions.times import utc_hour
 from tillway.plans.sizing import broadcast_if_small
 
-# A trip is flagged above this many bits, that is, if it is 1,000 times rarer than an ordinary one.
-UNUSUAL_SCORE = 10.0
+# A trip is flagged above this many bits, that is, if it is 256 times rarer than an ordinary one.
+UNUSUAL_SCORE = 8.0
+
+# A combination of features whose values are counted together.
+Pattern = tuple[str, ...]
 
 # Each choice with its feature and its ever narrower contexts.
 _CHOICES = {
@@ -26,83 +32,79 @@ _CHOICES = {
     "hour": ("hour", [(), ("location",)]),
     "vehicle": ("vehicle_type", [(), ("location",)]),
     "distance": ("distance_band", [(), ("vehicle_type",)]),
-    "fare": (
-        "fare_band",
-        [(), ("vehicle_type", "distance_band"), ("vehicle_type", "distance_band", "hour")],
-    ),
+    "fare": ("fare_sign", [()]),
 }
-# The combinations of features that have to be counted.
-_PATTERNS = list(
-    dict.fromkeys(
-        pattern
-        for feature, contexts in _CHOICES.values()
-        for context in contexts
-        for pattern in (context, (*context, feature))
-        if pattern
-    )
+# The ever narrower contexts in which the level of a positive fare is judged.
+_FARE_CONTEXTS = [
+    ("fare_sign",),
+    ("distance_band",),
+    ("vehicle_type", "distance_band"),
+    ("vehicle_type", "distance_band", "hour"),
+]
+_PATTERNS = sorted(
+    {(*context, feature) for feature, contexts in _CHOICES.values() for context in contexts}
+    | set(_FARE_CONTEXTS)
 )
 # Every pattern lies within one of these, so only they are counted over the trips themselves.
 _CUBES = [
     ("location", "vehicle_type", "hour"),
-    ("vehicle_type", "hour", "distance_band", "fare_band"),
+    ("vehicle_type", "hour", "distance_band", "fare_sign"),
 ]
-# A context is trusted over the wider one once it has about this many trips.
+_TOTALS = ["trip_count", "priced_count", "log_fare_sum", "log_fare_squares"]
+
+# A context is trusted over the wider one once it has about this many trips, or fares.
 _PRIOR_TRIPS = 20
+_PRIOR_FARES = 5
+# Degrees of freedom of the Student's t by which logarithmic fares scatter.
+_FARE_TAIL = 8
 _BANDS_PER_DOUBLING = 3
-_NOT_POSITIVE_BAND = -(1 << 30)
-
-
-def _band(value: Column) -> Column:
-    """A logarithmic size class. Missing values share one, as do those of 0 and below."""
-    is_finite = value < float("inf")
-    size_class = F.floor(F.log2(value) * _BANDS_PER_DOUBLING)
-    return F.when(value <= 0, _NOT_POSITIVE_BAND).when(is_finite, size_class)
 
 
 def _code(feature: str) -> str:
     return f"_{feature}_code"
 
 
+def _key(pattern: Pattern) -> Column:
+    return F.xxhash64(F.lit(_PATTERNS.index(pattern)), *map(_code, pattern))
+
+
 def _with_codes(trips: DataFrame) -> DataFrame:
-    """Add a non-null 64-bit code for each feature's value."""
+    """Add a non-null 64-bit code for each feature's value, and the logarithm of the fare."""
+    distance = F.col("distance")
+    size_class = F.rint(F.log2(distance) * _BANDS_PER_DOUBLING)
     features = trips.withColumns(
         {
             "hour": utc_hour(F.col("timestamp")),
-            "distance_band": _band(F.col("distance")),
-            "fare_band": _band(F.col("fare")),
+            "distance_band": F.when(distance <= 0, float("-inf")).otherwise(size_class),
+            "fare_sign": F.signum("fare"),
+            "log_fare": F.ln("fare"),
         }
     )
     return features.withColumns({_code(name): row_hash([name]) for name, _ in _CHOICES.values()})
 
 
-def _key(pattern: tuple[str, ...]) -> Column:
-    return F.xxhash64(F.lit(_PATTERNS.index(pattern)), *map(_code, pattern))
-
-
 def fit_patterns(trips: DataFrame) -> DataFrame:
-    """The model: ``trip_count`` per ``pattern_no`` and hashed combination of values, ``key``.
+    """The model: counts and fare sums per ``pattern_no`` and hashed values, ``key``.
 
     Its size follows the number of places and vehicle types, not that of the trips.
     """
+    log_fare = F.col("log_fare")
+    totals = [F.count("*"), F.count(log_fare), F.sum(log_fare), F.sum(log_fare * log_fare)]
     cubes = [[_code(feature) for feature in cube] for cube in _CUBES]
-    cells = _with_codes(trips).groupingSets(cubes, *dict.fromkeys(chain(*cubes))).count()
+    per_cell = _with_codes(trips).groupingSets(cubes, *dict.fromkeys(chain(*cubes)))
+    cells = per_cell.agg(*(total.alias(name) for total, name in zip(totals, _TOTALS)))
 
-    def key_within_its_cube(pattern: tuple[str, ...]) -> Column:
+    def key_within_its_cube(pattern: Pattern) -> Column:
         cube = next(cube for cube in _CUBES if set(pattern) <= set(cube))
         return F.when(all_of(F.isnotnull(_code(feature)) for feature in cube), _key(pattern))
 
     keys = F.posexplode(F.array(*map(key_within_its_cube, _PATTERNS))).alias("pattern_no", "key")
-    counts = cells.select(keys, "count").where(F.isnotnull("key"))
-    return counts.groupBy("pattern_no", "key").agg(F.sum("count").alias("trip_count"))
-
-
-def _describe(model: DataFrame) -> tuple[int, dict[tuple[str, ...], float]]:
-    """The number of trips that a model has learned from, and each pattern's entropy in bits."""
-    n = F.col("trip_count")
-    entropy = F.round(F.log2(F.sum(n)) - F.sum(n * F.log2(n)) / F.sum(n), 9)
-    patterns = model.groupBy("pattern_no").agg(F.sum(n), entropy).collect()
-    trips = max((trips for _, trips, _ in patterns), default=0)
-    return trips, {_PATTERNS[number]: bits for number, _, bits in patterns}
+    return (
+        cells.select(keys, *_TOTALS)
+        .where(F.isnotnull("key"))
+        .groupBy("pattern_no", "key")
+        .agg(*(sum_or_zero(name).alias(name) for name in _TOTALS))
+    )
 
 
 def score_patterns(
@@ -110,32 +112,71 @@ def score_patterns(
 ) -> DataFrame:
     """Add ``score``, ``main_reason`` and ``is_unusual`` from a stored or materialized model.
 
-    The score is in bits and 0 for a trip of ordinary likelihood; each bit more halves that. The
-    main reason is the choice that adds most. Combinations never seen score high but finite.
+    The score is in bits: 0 if no choice is rarer than is ordinary, and each bit more halves the
+    trip's likelihood. The main reason is the choice that adds most, null at a score of 0.
+    Combinations never seen score high but finite.
     """
+    lookup = broadcast_if_small(model.drop("pattern_no"))
+    matched = _with_codes(trips)
+    for pattern in _PATTERNS:
+        name = _alias(pattern)
+        matched = matched.join(lookup.alias(name), _key(pattern) == F.col(f"{name}.key"), "left")
+
     learned_from, entropy = _describe(model)
-    lookup = broadcast_if_small(model.select("key", "trip_count"))
-    counted, counts = _with_codes(trips), {(): F.lit(learned_from)}
-    for number, pattern in enumerate(_PATTERNS):
-        name = f"pattern_{number}"
-        counted = counted.join(lookup.alias(name), _key(pattern) == F.col(f"{name}.key"), "left")
-        counts[pattern] = F.coalesce(f"{name}.trip_count", F.lit(0))
-
-    surprises = {}
-    for choice, (feature, contexts) in _CHOICES.items():
-        # A value never seen at all counts as half a trip.
-        chance = 0.5 / _PRIOR_TRIPS
-        for context in contexts:
-            seen = counts[(*context, feature)]
-            chance = (seen + _PRIOR_TRIPS * chance) / (counts[context] + _PRIOR_TRIPS)
-        ordinary = entropy.get((*contexts[-1], feature), 0) - entropy.get(contexts[-1], 0)
-        surprises[f"_{choice}_surprise"] = -F.log2(chance) - ordinary
-
-    parts = [F.col(name) for name in surprises]
-    main = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
-    return counted.withColumns(surprises).select(
+    surprises = {choice: _choice_surprise(choice, learned_from, entropy) for choice in _CHOICES}
+    surprises["fare"] += _fare_level_surprise()
+
+    names = [f"_{choice}_surprise" for choice in surprises]
+    score = F.rint(sum(map(F.col, names)) * 1000) / 1000
+    main = F.array_position(F.array(*names), F.greatest(*names)).cast("int")
+    return matched.withColumns(dict(zip(names, surprises.values()))).select(
         *trips.columns,
-        sum(parts).alias("score"),
-        F.element_at(F.lit(list(_CHOICES)), main).alias("main_reason"),
-        (sum(parts) > threshold).alias("is_unusual"),
+        score.alias("score"),
+        F.when(score > 0, F.element_at(F.lit(list(surprises)), main)).alias("main_reason"),
+        (score > threshold).alias("is_unusual"),
     )
+
+
+def _alias(pattern: Pattern) -> str:
+    return f"pattern_{_PATTERNS.index(pattern)}"
+
+
+def _learned(pattern: Pattern, total: str) -> Column:
+    """One of the model's totals for a trip's values of a pattern; 0 if they were never seen."""
+    return F.coalesce(f"{_alias(pattern)}.{total}", F.lit(0))
+
+
+def _describe(model: DataFrame) -> tuple[int, dict[Pattern, float]]:
+    """The number of trips that a model has learned from, and each pattern's entropy in bits."""
+    n = F.col("trip_count")
+    entropy = F.log2(F.sum(n)) - F.sum(n * F.log2(n)) / F.sum(n)
+    patterns = model.groupBy("pattern_no").agg(F.sum(n), entropy).collect()
+    trips = max((trips for _, trips, _ in patterns), default=0)
+    return trips, {_PATTERNS[number]: bits for number, _, bits in patterns}
+
+
+def _choice_surprise(choice: str, learned_from: int, entropy: Mapping[Pattern, float]) -> Column:
+    """By how many bits a trip's choice is rarer than an ordinary one; 0 if it is not."""
+    feature, contexts = _CHOICES[choice]
+    # A value never seen at all counts as half a trip.
+    chance = 0.5 / _PRIOR_TRIPS
+    for context in contexts:
+        made = _learned((*context, feature), "trip_count")
+        offered = _learned(context, "trip_count") if context else learned_from
+        chance = (made + _PRIOR_TRIPS * chance) / (offered + _PRIOR_TRIPS)
+    ordinary = entropy.get((*contexts[-1], feature), 0) - entropy.get(contexts[-1], 0)
+    return F.greatest(-F.log2(chance) - ordinary, F.lit(0.0))
+
+
+def _fare_level_surprise() -> Column:
+    """By how many bits a positive fare is less likely than the usual one of its context."""
+    level, variance = 0.0, 1.0
+    for context in _FARE_CONTEXTS:
+        count, total, squares = (_learned(context, name) for name in _TOTALS[1:])
+        scatter = squares - total * total / F.greatest(count, F.lit(1))
+        level = (total + _PRIOR_FARES * level) / (count + _PRIOR_FARES)
+        variance = (scatter + _PRIOR_FARES * variance) / (count + _PRIOR_FARES)
+    # Under a fixed tariff there is no scatter, but a fare off by a percent is still no surprise.
+    spread = _FARE_TAIL * F.greatest(variance, F.lit(0.01**2))
+    bits = (_FARE_TAIL + 1) / 2 * F.log2(1 + F.pow(F.col("log_fare") - level, 2) / spread)
+    return F.coalesce(bits, F.lit(0.0))

@@ -133,7 +133,7 @@ VERDICTS = {
         message() * 2,
         f"{message()},{message()}",
         message() + "]}",
-        f'{message()}],"items":[{{}},{message()}',
+        message() + ',{"seal":"0"}]',
         message().replace('"', "'"),
         message(distance=float("nan")),
     ],
@@ -153,7 +153,7 @@ VERDICTS = {
 def test_each_message_gets_the_first_status_that_applies(spark):
     expected = [(body, status) for status, bodies in VERDICTS.items() for body in bodies]
     messages = frame(spark, [(body,) for body, _ in expected], "body string")
-    assert_rows(validation.judge_messages(messages).select("body", "status"), expected)
+    assert_rows(validation.classify_messages(messages).select("body", "status"), expected)
 
 
 def test_validation_stopped_between_its_two_writes_loses_and_repeats_nothing(spark, tmp_path):

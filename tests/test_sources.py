@@ -35,6 +35,17 @@ class TestLakeSnapshot:
         with pytest.raises(FileNotFoundError):
             Table("missing", NAMED).stream(spark, str(tmp_path))
 
+    @pytest.mark.parametrize("file", ["t.parquet", "t.parquet/part-0.parquet"])
+    def test_a_named_table_is_a_file_or_a_folder(self, spark, tmp_path, file):
+        write_rows(tmp_path / "data" / file, NAMED, [("a", 1)])
+        write_rows(tmp_path / "data/other.parquet", NAMED, [("b", 2)])
+        table, data, copy = Table("t", NAMED), str(tmp_path / "data"), str(tmp_path / "copy")
+
+        write_stream(table.stream(spark, data), copy, f"{tmp_path}/progress").awaitTermination()
+
+        assert_rows(table.read(spark, data), [("a", 1)])
+        assert_rows(read_lake(spark, copy, NAMED), [("a", 1)])
+
     def test_damaged_files_are_skipped_only_on_request(self, spark, tmp_path):
         write_rows(tmp_path / "good.parquet", NAMED, [("a", 1)])
         write_rows(tmp_path / "foreign.bak", NAMED, [("b", 2)])

@@ -24,9 +24,17 @@ def are_positive(columns: Sequence[str]) -> Column:
     return all_of(F.col(name) > 0 for name in columns)
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``. Those collapse before the shuffle."""
+    # A struct key bypasses Spark's small first-level hash map, which only slows down an
+    # aggregation in which nearly every row is a group of its own.
+    distinct = rows.groupBy(F.struct(*rows.columns).alias("row"))
+    return distinct.agg(F.count("*").alias("copies")).select("row.*", "copies")
+
+
 def drop_exact_duplicates(rows: DataFrame) -> DataFrame:
-    """Keep one copy of rows that are equal in all columns. Copies collapse before the shuffle."""
-    return rows.distinct()
+    """Keep one copy of rows that are equal in all columns; null equals null, NaN equals NaN."""
+    return count_copies(rows).drop("copies")
 
 
 def require_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillway.functions.keys import row_hash
-from tillway.operators.cleaning import compute_once
+from tillway.operators.cleaning import compute_once, count_copies
 from tillway.operators.ranking import top_k_per_group
 
 _CELLS = 1 << 15
@@ -23,19 +23,18 @@ def uniform_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     columns = rows.columns
     celled = compute_once(rows, "_cell", F.pmod(row_hash(columns, seed), F.lit(_CELLS)))
 
-    cells = celled.groupBy("_cell").agg(F.count("*").alias("_copies"))
+    cells = celled.groupBy("_cell").agg(F.count("*").alias("copies"))
     one_pool = cells.withColumns({"_pool": F.lit(0), "_quota": F.lit(size)})
     drawn_cells = _draw(one_pool, "_pool", ["_cell"], size, seed + 1)
     quotas = drawn_cells.groupBy("_cell").agg(F.count("*").alias("_quota"))
 
     # There are at most ``size`` quotas.
-    in_drawn_cells = celled.join(F.broadcast(quotas), "_cell")
-    counted = in_drawn_cells.groupBy("_cell", "_quota", *columns).agg(F.count("*").alias("_copies"))
+    counted = count_copies(celled.join(F.broadcast(quotas), "_cell"))
     return _draw(counted, "_cell", columns, size, seed + 2).select(columns)
 
 
 def _draw(counted: DataFrame, pool: str, item: Sequence[str], size: int, seed: int) -> DataFrame:
-    """From each pool, draw ``_quota`` units out of items that have ``_copies`` units each.
+    """From each pool, draw ``_quota`` units out of items that have ``copies`` units each.
 
     Every unit waits an exponential time and the first to finish are drawn. Among n units the gap
     before the j-th finisher is exponential with rate n - j + 1, so an item's first finishers are
@@ -44,7 +43,7 @@ def _draw(counted: DataFrame, pool: str, item: Sequence[str], size: int, seed: i
 
     def gap(unit: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(row_hash(item, seed), unit.cast("long")), 11)
-        return -F.ln((bits + 1) / float(1 << 53)) / (F.col("_copies") - unit + 1)
+        return -F.ln((bits + 1) / float(1 << 53)) / (F.col("copies") - unit + 1)
 
     def first_in_pool(units: DataFrame, wait: Column) -> DataFrame:
         order = [F.col("_wait"), *map(F.col, item)]
@@ -52,7 +51,7 @@ def _draw(counted: DataFrame, pool: str, item: Sequence[str], size: int, seed: i
         return ranked.where(F.col("_place") <= F.col("_quota")).drop("_place")
 
     contenders = first_in_pool(counted, gap(F.lit(1)))
-    unit_numbers = F.sequence(F.lit(1), F.least("_copies", "_quota"))
+    unit_numbers = F.sequence(F.lit(1), F.least("copies", "_quota"))
     units = contenders.withColumn("_unit", F.explode(unit_numbers))
     in_turn = Window.partitionBy(pool, *item).orderBy("_unit")
     return first_in_pool(units, F.sum(gap(F.col("_unit"))).over(in_turn))

@@ -8,6 +8,7 @@ from tillway.functions.times import strict_date
 from tillway.operators.cleaning import (
     are_positive,
     compute_once,
+    count_copies,
     drop_exact_duplicates,
     has_values,
     keep_positive,
@@ -54,8 +55,7 @@ def rejected_sales(raw: DataFrame) -> DataFrame:
 
     Of equal rows all but one are a 'duplicate', and that one is judged by the other rules.
     """
-    distinct = raw.groupBy(raw.columns).agg(F.count("*").alias("copies"))
-    judged = compute_once(distinct, "reason", _broken_rule(raw))
+    judged = compute_once(count_copies(raw), "reason", _broken_rule(raw))
     first_rejected = F.when(F.isnull("reason"), 2).otherwise(1)
     rejected = explode_range(judged, first_rejected, F.col("copies"), "copy_no")
     reason = F.when(F.col("copy_no") > 1, "duplicate").otherwise(F.col("reason"))
@@ -71,7 +71,7 @@ def tally_sales(raw: DataFrame) -> DataFrame:
     judged = compute_once(raw, "passes", _broken_rule(raw).isNull())
     dated = judged.withColumn("transaction_date", F.col("transaction_date").try_cast("date"))
     kept = [F.when(F.col("passes"), F.col(name)).alias(name) for name in raw.columns]
-    return with_total_amount(dated.groupBy(kept).agg(F.count("*").alias("copies")))
+    return with_total_amount(count_copies(dated.select(kept)))
 
 
 def audit_counts() -> list[Column]:

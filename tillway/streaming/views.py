@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillway.operators.cleaning import drop_exact_duplicates
 from tillway.operators.merging import MergeRule
 from tillway.operators.ranking import recent
 from tillway.operators.sets import unseen_rows
@@ -201,9 +202,9 @@ class DistinctView(LiveView):
                 replace_partitions(numbered, _table(folder), [self.partition, "batch_id"])
 
             if not filesystem.exists(rows.sparkSession, _table(folder)):
-                store(rows.distinct())
+                store(drop_exact_duplicates(rows))
                 return
-            with cached(rows.distinct()) as offered:
+            with cached(drop_exact_duplicates(rows)) as offered:
                 numbered = offered.withColumn("batch_id", F.lit(batch_id).cast("long"))
                 stored = read_matching_partitions(_table(folder), numbered, self.partition)
                 store(unseen_rows(offered, stored.where(F.col("batch_id") != batch_id)))

@@ -91,13 +91,13 @@ def overpriced_trips(trips: DataFrame, models: DataFrame, sigmas: float = SIGMAS
     """The trips of a table or stream that exceed their ``expected_fare`` by ``sigmas`` errors.
 
     ``score`` is the excess in errors. A model that is off by less than one unit of money has no
-    usable error, and flags nothing. Spark broadcasts stored models if their files are small.
+    usable error, and flags nothing.
     """
     expected = F.col("base_fare") + F.col("fare_per_km") * F.col("distance")
     excess, rmse = F.col("fare") - expected, F.col("rmse")
     return (
         _usable(trips)
-        .join(models.where(rmse >= 1), "vehicle_type")
+        .join(broadcast_if_small(models.where(rmse >= 1)), "vehicle_type")
         .where(excess > sigmas * rmse)
         .select(*trips.columns, expected.alias("expected_fare"), (excess / rmse).alias("score"))
     )

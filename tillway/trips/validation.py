@@ -3,65 +3,57 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillway.functions.keys import all_of
-from tillway.functions.times import iso_timestamp
-from tillway.operators.cleaning import compute_once
+from tillway.operators.cleaning import count_copies, parse_timestamp
 from tillway.plans.execution import cached
 from tillway.sources.readers import STRICT_JSON, read_lake
 from tillway.sources.writers import write_table
 from tillway.streaming.sinks import CATCH_UP, Pace, write_batches
-from tillway.trips.schema import LAKE_TRIP, RAW_MESSAGE, TRIP_MESSAGE
+from tillway.trips.schema import RAW_MESSAGE, TRIP_MESSAGE
 
 ACCEPTED = "accepted"
 
-_OUTCOME = StructType([RAW_MESSAGE["message_id"], StructField("status", StringType())])
+_DAMAGE = "_damage"
+_CHECKED_MESSAGE = StructType([*TRIP_MESSAGE]).add(_DAMAGE, "string")
+_OUTCOME = StructType([RAW_MESSAGE["message_id"]]).add("status", "string")
 
 
-def _parse_whole(body: Column, fields: StructType) -> Column:
-    """Parse text as the middle one of three ``items``, between two seals made of its own hash.
+def _is_one_object(body: Column) -> Column:
+    """Whether text is exactly one complete JSON object.
 
-    On its own, Spark's parser stops after the first value and overlooks what follows. Both seals
-    come out in place only if the text is exactly one value. ``damage`` is set on any error.
+    Spark's parser stops after the first value and overlooks what follows. So the text is put in
+    an array before a seal made of its own hash, and that seal has to come out second.
     """
-    seal = F.concat(F.lit('{"trip_id":"'), F.xxhash64(body), F.lit('"}'))
-    document = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, body, seal), F.lit("]}"))
-    schema = StructType().add("items", ArrayType(fields)).add("damage", StringType())
-    return F.from_json(document, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "damage"})
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    items = F.from_json(sealed, "array<struct<seal: string>>", STRICT_JSON)
+    return body.rlike(r"\A\s*\{") & F.get(items, 1)["seal"].eqNullSafe(seal)
 
 
-def _is_intact(parsed: Column, body: Column) -> Column:
-    """Whether ``_parse_whole`` found exactly one object, and all of its fields fit their types."""
-    items, seal = parsed["items"], F.xxhash64(body).cast("string")
-    is_sealed = all_of(F.get(items, end)["trip_id"].eqNullSafe(seal) for end in (0, 2))
-    return parsed["damage"].isNull() & is_sealed & F.get(items, 1).isNotNull()
-
-
-def judge_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame) -> DataFrame:
     """Add the typed trip fields and the ``status`` of each message's ``body``.
 
     That is the first that applies of 'blank', 'broken_json', 'unfit_number', 'bad_time' and
-    'accepted'. Text fields take any JSON value, so a body that is intact once its number fields
-    are ignored has an unfit number. Only refused bodies need that second parse.
+    'accepted'. Text fields take any JSON value, so only a number can damage a complete object.
     """
     body = F.col("body")
-    fits = _is_intact(F.col("_typed"), body)
-    text_only = F.when(~fits, _parse_whole(body, StructType([TRIP_MESSAGE["trip_id"]])))
-    judged = (
-        messages.transform(compute_once, "_typed", _parse_whole(body, TRIP_MESSAGE))
-        .transform(compute_once, "_untyped", text_only)
-        .withColumn("_trip", F.get("_typed.items", 1))
-        .select("*", "_trip.*")
-        .transform(compute_once, "timestamp", iso_timestamp(F.col("timestamp")))
-    )
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": _DAMAGE}
+    parsed = messages.withColumn("_trip", F.from_json(body, _CHECKED_MESSAGE, options))
+    trips = parse_timestamp(parsed.select(*messages.columns, "_trip.*"), on_error="null")
+
+    # Nothing can follow an object whose only closing brace comes last, which spares nearly all
+    # messages a second parse.
+    up_to_brace = F.octet_length(F.substring_index(body, "}", 1)) + 1
+    is_plainly_whole = F.isnull(_DAMAGE) & (up_to_brace == F.octet_length(body))
     status = (
-        F.when(fits, F.when(F.isnull("timestamp"), "bad_time").otherwise(ACCEPTED))
-        .when(body.isNull() | ~body.rlike(r"(?U)\S"), "blank")
-        .when(_is_intact(F.col("_untyped"), body), "unfit_number")
-        .otherwise("broken_json")
+        F.when(body.isNull() | (~is_plainly_whole & ~body.rlike(r"(?U)\S")), "blank")
+        .when(~is_plainly_whole & ~_is_one_object(body), "broken_json")
+        .when(F.isnotnull(_DAMAGE), "unfit_number")
+        .when(F.isnull("timestamp"), "bad_time")
+        .otherwise(ACCEPTED)
     )
-    return judged.select(*messages.columns, *LAKE_TRIP.names, status.alias("status"))
+    return trips.withColumn("status", status).drop(_DAMAGE)
 
 
 def validate_trips(
@@ -70,7 +62,7 @@ def validate_trips(
     """Start sorting a stream of raw messages into a trip lake and a quarantine.
 
     Columns other than ``body`` go along to both, so that a row can be traced to its message.
-    Each batch is judged once and gets a folder of its own on both sides. A repeated batch
+    Each batch is parsed once and gets a folder of its own on both sides. A repeated batch
     replaces those, so every message ends up exactly once on exactly one side.
     """
     is_accepted = F.col("status") == ACCEPTED
@@ -83,8 +75,8 @@ def validate_trips(
             write_table(refused, f"{quarantine}/batch_id={batch_id}")
 
     # Only the quarantine keeps bodies, so the others need not be cached.
-    judged = judge_messages(messages).withColumn("body", F.when(~is_accepted, F.col("body")))
-    return write_batches(judged, route, checkpoint, pace)
+    classified = classify_messages(messages).withColumn("body", F.when(~is_accepted, F.col("body")))
+    return write_batches(classified, route, checkpoint, pace)
 
 
 def message_outcomes(spark: SparkSession, lake: str, quarantine: str) -> DataFrame:
@@ -99,9 +91,9 @@ def id_collisions(received: DataFrame) -> DataFrame:
     ``kind`` tells a message that was sent again ('repeated') from an id that a restarted sender
     gave to another trip ('reused'), or says 'both'.
     """
-    versions = received.where(F.isnotnull("trip_id")).groupBy(TRIP_MESSAGE.names).count()
+    versions = count_copies(received.where(F.isnotnull("trip_id")).select(TRIP_MESSAGE.names))
     ids = versions.groupBy("trip_id").agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("versions")
+        F.sum("copies").alias("row_count"), F.count("*").alias("versions")
     )
     kind = (
         F.when(F.col("versions") == 1, "repeated")

@@ -12,6 +12,7 @@ from tests.crashing import Crash
 from tests.frames import data_files, frame, write_rows
 from tests.odd_tables import odd_transactions, odd_trips
 from tillway.commands import VIEWS
+from tillway.plans.execution import session_setting
 from tillway.sources.readers import read_parquet_stream
 from tillway.streaming import views
 from tillway.streaming.sinks import write_batches
@@ -110,6 +111,15 @@ def test_a_window_is_published_once_when_its_grace_period_is_over(spark, tmp_pat
     assert_rows(site.land([trip(1210)]).run(), [(at(0), 2, 200), (at(600), 1, 100)])
 
 
+@pytest.mark.parametrize("name", ["trip-kpis", "trip-location-status", "trip-closed-windows"])
+def test_state_does_not_inherit_a_wide_shuffle(spark, tmp_path, name):
+    site = Site(spark, VIEWS[name], tmp_path)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "2000"):
+        site.land([trip(0)]).run()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert 0 < len(list((site.folder / "checkpoint/state/0").glob("[0-9]*"))) <= 64
+
+
 def test_an_alert_is_stored_in_the_batch_that_fires_it(spark, tmp_path):
     site = Site(spark, live.LOCATION_HOUR_ALERTS, tmp_path)
     assert_rows(site.land([trip(0, fare=100_000)] * 50).run(), [])

@@ -1,14 +1,19 @@
-"""Running actions side by side, over a cached frame, or under other settings."""
+"""Running actions side by side, under other settings, or over a cached frame."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Without this, a few cached rows stay spread over the session's whole shuffle width.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_caching = Lock()
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks do not idle the cluster.
@@ -20,18 +25,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """A cached copy of a frame for the length of a ``with`` block. Lost blocks are recomputed."""
-    # Spark 4.1 cannot read back a cached micro-batch that left the state store sorted, as its
-    # sort order names stale columns. Any real projection drops that order.
-    held = rows.withColumn("_held", F.lit(True)).persist()
-    try:
-        yield held.drop("_held")
-    finally:
-        held.unpersist()
-
-
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a ``with`` block."""
@@ -44,3 +37,17 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """A cached copy of a frame for the length of a ``with`` block. Lost blocks are recomputed."""
+    # Spark 4.1 cannot read back a cached micro-batch that left the state store sorted, as its
+    # sort order names stale columns. Any real projection drops that order.
+    held = rows.withColumn("_held", F.lit(True))
+    with _caching, session_setting(rows.sparkSession, _COALESCE_CACHED, "true"):
+        held.persist()
+    try:
+        yield held.drop("_held")
+    finally:
+        held.unpersist()

@@ -9,6 +9,7 @@ A view owns one folder with both its checkpoint and its table, so the two cannot
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tillway.operators.cleaning import drop_exact_duplicates
 from tillway.operators.merging import MergeRule
 from tillway.operators.ranking import recent
 from tillway.operators.sets import unseen_rows
-from tillway.plans.execution import cached
+from tillway.plans.execution import cached, session_setting
 from tillway.sources import filesystem
 from tillway.sources.published import PublishedTable
 from tillway.sources.readers import empty_frame, read_lake, read_matching_partitions
@@ -30,6 +31,9 @@ from tillway.streaming.sinks import CATCH_UP, Pace, write_batches, write_stream
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_MIN_STATE_PARTITIONS = 4
+_MAX_STATE_PARTITIONS = 64
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -43,6 +47,17 @@ def _checkpoint(folder: str) -> str:
     return f"{folder}/checkpoint"
 
 
+def _small_state(spark: SparkSession) -> AbstractContextManager:
+    """Start a stream with few state partitions.
+
+    Each one costs a file per batch and the checkpoint fixes their number for good, so state of a
+    few thousand keys must not inherit a shuffle width that is tuned for large tables.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(max(cores // 2, _MIN_STATE_PARTITIONS), _MAX_STATE_PARTITIONS)
+    return session_setting(spark, "spark.sql.shuffle.partitions", str(partitions))
+
+
 @dataclass(frozen=True)
 class LiveView(ABC):
     """A result over a feed that is kept current, exactly once across restarts.
@@ -74,7 +89,7 @@ class LiveView(ABC):
 
 @dataclass(frozen=True)
 class AppendView(LiveView):
-    """Rows that never change once emitted: a filter, or windows closed by a watermark."""
+    """Rows that are filtered or enriched one by one, and never change once stored."""
 
     def start(self, stream: DataFrame, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         return write_stream(self.transform(stream), _table(folder), _checkpoint(folder), pace)
@@ -83,6 +98,15 @@ class AppendView(LiveView):
         return read_lake(spark, _table(folder), self._without_input(spark).schema)
 
 
+@dataclass(frozen=True)
+class ClosedWindowView(AppendView):
+    """Windows of a streaming aggregation, each appended once when the watermark closes it."""
+
+    def start(self, stream: DataFrame, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        with _small_state(stream.sparkSession):
+            return super().start(stream, folder, pace)
+
+
 @dataclass(frozen=True)
 class SummaryView(LiveView):
     """A result republished whole from a streaming aggregation over dimensions.
@@ -100,7 +124,9 @@ class SummaryView(LiveView):
                 table = PublishedTable(totals.sparkSession, _table(folder))
                 table.publish(self.finish(totals), batch_id)
 
-        return write_batches(self.transform(stream), publish, _checkpoint(folder), pace, "complete")
+        running = self.transform(stream)
+        with _small_state(stream.sparkSession):
+            return write_batches(running, publish, _checkpoint(folder), pace, "complete")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         stored = PublishedTable(spark, _table(folder)).read()
@@ -147,7 +173,9 @@ class UpsertView(LiveView):
             table = UpsertTable(changed.sparkSession, _table(folder), self.keys, self.partition)
             table.merge_batch(changed, batch_id)
 
-        return write_batches(self.transform(stream), upsert, _checkpoint(folder), pace, "update")
+        running = self.transform(stream)
+        with _small_state(stream.sparkSession):
+            return write_batches(running, upsert, _checkpoint(folder), pace, "update")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return self.present(read_lake(spark, _table(folder), self._without_input(spark).schema))

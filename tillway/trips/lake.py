@@ -19,7 +19,7 @@ from tillway.trips.metrics import timed_trips, total_fare
 from tillway.trips.schema import LAKE_TRIP, TRIP_MESSAGE
 
 # Shuffled bytes per compacted file. As Parquet they come to a few hundred megabytes.
-_SHUFFLE_BYTES_PER_FILE = "1g"
+_BYTES_PER_FILE = "1g"
 
 
 def ingest_trips(
@@ -68,8 +68,10 @@ def compact_trips(
     trips = spark.read.schema(LAKE_TRIP).parquet(lake).select(LAKE_TRIP.names)
     time = F.col("timestamp")
     dated = trips.withColumn("trip_date", utc_date(time))
-    file_size = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLE_BYTES_PER_FILE)
-    with session_setting(spark, *file_size):
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", "true"),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _BYTES_PER_FILE),
+    ):
         if since is None:
             write_table(dated, target, ["trip_date"])
         else:

@@ -15,6 +15,7 @@ from tillway.operators.timeseries import fill_gaps, per_bucket
 from tillway.streaming.ingest import GRACE_SECONDS
 from tillway.streaming.views import (
     AppendView,
+    ClosedWindowView,
     DistinctView,
     RecentView,
     RollupView,
@@ -74,7 +75,9 @@ def _location_status(trips: DataFrame) -> DataFrame:
     return status.withColumn("bucket", hash_bucket("location", _LOCATION_BUCKETS))
 
 
-def closed_windows(seconds: int = metrics.TREND_SECONDS, grace: int = GRACE_SECONDS) -> AppendView:
+def closed_windows(
+    seconds: int = metrics.TREND_SECONDS, grace: int = GRACE_SECONDS
+) -> ClosedWindowView:
     """Trips and fares per bucket, each published once when its grace period is over.
 
     Only trips that arrive within ``grace`` seconds of their own time count. Read in arrival
@@ -93,7 +96,7 @@ def closed_windows(seconds: int = metrics.TREND_SECONDS, grace: int = GRACE_SECO
             .select(F.col("window.start").alias("bucket_start"), "trip_count", "total_fare")
         )
 
-    return AppendView(RECEIVED_TRIP, transform)
+    return ClosedWindowView(RECEIVED_TRIP, transform)
 
 
 def overpriced(models: DataFrame) -> AppendView:

@@ -2,11 +2,13 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 
 from tests.frames import write_lines
 from tillway.cli import build_parser, main
+from tillway.commands import COMMANDS, QUERIES, VIEWS
 from tillway.sales.schema import RAW_SALE
 
 
@@ -31,6 +33,13 @@ def test_streams_default_to_their_live_pace():
     assert pace("shop-ingest --catch-up --files-per-batch 50") == (None, 50)
 
 
+def test_the_documents_name_every_command_view_and_query():
+    root = Path(__file__).parents[1]
+    text = (root / "README.md").read_text() + (root / "docs/queries.md").read_text()
+    commands = [command.__name__.replace("_", "-") for command in COMMANDS]
+    assert [name for name in [*commands, *VIEWS, *QUERIES] if f"`{name}`" not in text] == []
+
+
 def test_a_missing_path_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["sales-batch", "--source", "in"])

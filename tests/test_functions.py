@@ -32,6 +32,7 @@ READABLE_TIMES = {
     "2024-02-29": datetime(2024, 2, 29),
     "1500-01-01 00:00:00": datetime(1500, 1, 1),
 }
+# Made-up texts, each deliberately broken in one way.
 UNREADABLE_TIMES = [
     None,
     "",

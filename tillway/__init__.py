@@ -1,3 +1 @@
 """Sales, shop and trip analytics on a Parquet lake, in batch and streaming PySpark."""
-
-__version__ = "0.1.0"

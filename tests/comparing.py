@@ -58,6 +58,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that DuckDB gives for a statement."""
     with connect(data_dir) as database:
         wanted = database.sql(statement).to_arrow_table()
-    found = frame.toArrow()
-    assert _without_zones(found).schema == _without_zones(wanted).schema, wanted.schema
-    _assert_same_bag(_tuples(found), _tuples(wanted))
+    found, wanted = _without_zones(frame.toArrow()), _without_zones(wanted)
+    assert found.schema == wanted.schema, wanted.schema
+    order = [(name, "ascending") for name in wanted.column_names]
+    # Most results are equal bit for bit, which Arrow finds out much faster.
+    if not found.sort_by(order).equals(wanted.sort_by(order)):
+        _assert_same_bag(_tuples(found), _tuples(wanted))

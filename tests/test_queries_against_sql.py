@@ -1,5 +1,7 @@
 """Every query with an exact result gives what its SQL statement does, on three kinds of data."""
 
+from functools import partial
+
 import pytest
 
 from tests.activity import recorded
@@ -7,7 +9,7 @@ from tests.comparing import assert_matches_sql
 from tillway.commands import QUERIES
 from tillway.crossfeed import queries as crossfeed
 from tillway.crossfeed import sql as crossfeed_sql
-from tillway.plans.execution import session_setting
+from tillway.plans.execution import run_together, session_setting
 from tillway.sales import queries as sales
 from tillway.sales import sql as sales_sql
 from tillway.shop import queries as shop
@@ -101,12 +103,13 @@ def by_name(query) -> str:
     return query.__name__
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=by_name)
-def test_query_gives_what_its_statement_does(spark, request, query, data):
-    data_dir = request.getfixturevalue(data)
+def test_query_gives_what_its_statement_does(spark, small_data, odd_data, empty_data, query):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(query(spark.newSession(), data_dir), STATEMENTS[query], data_dir)
+
     with recorded(spark) as activity:
-        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+        run_together(spark, *(partial(check, data) for data in (small_data, odd_data, empty_data)))
     assert activity.plans
     assert activity.unscalable_operators == []
 

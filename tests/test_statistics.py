@@ -15,8 +15,9 @@ from tillway.operators.sampling import uniform_sample
 from tillway.operators.statistics import (
     approx_quantiles,
     frequent_values,
-    mark_lower_median,
+    lower_medians,
     sigma_clip,
+    value_block,
 )
 from tillway.plans import sizing
 from tillway.plans.execution import session_setting
@@ -27,11 +28,20 @@ def histogram(spark, values_by_key: dict):
     return frame(spark, rows, "key string, value int, n long")
 
 
-def test_lower_median_ignores_nulls(spark):
-    values = {"even": [4, 1, 3, 2], "odd": [-5, 9, None, None, 0], "hot": [1] + [7] * 9}
-    marked = mark_lower_median(histogram(spark, {**values, "none": [None]}), ["key"], "value", "n")
+def test_lower_medians_are_exact_and_ignore_nulls(spark):
+    dice = random.Random(0)
+    values = {
+        "even": [4, 1, 3, 2],
+        "across blocks": [-1025, -1, 0, 1024],
+        "hot": [1] + [7000] * 9,
+        "wide": [dice.randrange(-(10**5), 10**5) for _ in range(5001)],
+    }
+    rows = [(key, value) for key, found in values.items() for value in [*found, None, None]]
+    table = frame(spark, [*rows, ("only null", None)], "key string, value long")
+    blocks = table.groupBy("key", value_block("value")).agg(F.count("*").alias("row_count"))
     assert_rows(
-        marked.where("is_median").select("key", "value"), [("even", 2), ("odd", 0), ("hot", 7)]
+        lower_medians(table, blocks, ["key"], "value"),
+        [(key, statistics.median_low(found)) for key, found in values.items()],
     )
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillway.functions.keys import all_of
-from tillway.functions.measures import sum_or_zero
 from tillway.functions.times import HOUR, bucket_start, seconds_between, utc_date
 from tillway.operators.cleaning import parse_timestamp
 from tillway.operators.sets import stack
-from tillway.operators.statistics import mark_lower_median
+from tillway.operators.statistics import lower_medians, value_block
+from tillway.plans.workspace import materialize
 from tillway.shop.metrics import revenue, transaction_count
 from tillway.streaming.ingest import GRACE_SECONDS
 from tillway.trips.metrics import timed_trips, total_fare, trip_count
@@ -64,16 +64,23 @@ def ingest_delays(feeds: Mapping[str, DataFrame], grace: int = GRACE_SECONDS) ->
     """How late each named feed's rows land, per clock hour of their arrival.
 
     A delay is ``arrived_at`` minus the event time in whole seconds. Rows are early below 0 and
-    late above ``grace``. The median is exact, and is taken from counts per distinct delay.
+    late above ``grace``. The median is exact, also for the hour in which a backlog lands.
     """
-    hour, delay, rows = ["feed", "hour_start"], F.col("delay"), F.col("count")
+    hour, delay = ["feed", "hour_start"], F.col("delay")
     delays = stack({name: _delays(received) for name, received in feeds.items()}, "feed")
-    histogram = mark_lower_median(delays.groupBy(*hour, delay).count(), hour, "delay", "count")
-    return histogram.groupBy(hour).agg(
-        F.sum(rows).alias("row_count"),
-        sum_or_zero(F.when(delay.isNull(), rows)).alias("invalid_rows"),
-        sum_or_zero(F.when(delay < 0, rows)).alias("early_rows"),
-        sum_or_zero(F.when(delay > grace, rows)).alias("late_rows"),
-        F.max(F.when(F.col("is_median"), delay)).alias("median_delay"),
-        F.max(delay).alias("max_delay"),
+    counts = {
+        "row_count": F.count("*"),
+        "invalid_rows": F.count_if(delay.isNull()),
+        "early_rows": F.count_if(delay < 0),
+        "late_rows": F.count_if(delay > grace),
+    }
+    blocks = materialize(
+        delays.groupBy(*hour, value_block("delay")).agg(
+            *(count.alias(name) for name, count in counts.items()), F.max(delay).alias("max_delay")
+        )
     )
+    hours = blocks.groupBy(hour).agg(
+        *(F.sum(name).alias(name) for name in counts), F.max("max_delay").alias("max_delay")
+    )
+    with_medians = hours.join(lower_medians(delays, blocks, hour, "delay"), hour, "left")
+    return with_medians.select(*hour, *counts, F.col("median").alias("median_delay"), "max_delay")

@@ -7,32 +7,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillway.operators.aggregates import breakdown
+from tillway.operators.cleaning import compute_once
 from tillway.operators.sets import union_all
 from tillway.plans.sizing import broadcast_if_small, row_bytes
 from tillway.plans.workspace import materialize_with
 
+_BLOCK_BITS = 10
 # Sketches are merged in this many groups, so that no task receives one from every input file.
 _MERGE_GROUPS = 256
 # A frequent-items sketch with m counters miscounts by less than 4/m of all rows.
 _COUNTERS_PER_ERROR = 4
 
 
-def mark_lower_median(
-    histogram: DataFrame, keys: Sequence[str], value: str, weight: str
-) -> DataFrame:
-    """Add ``is_median`` to a table of counts per key and value. Null values take no part.
+def value_block(value: str) -> Column:
+    """The ``block`` of 1,024 consecutive integers that a value lies in."""
+    return F.shiftright(value, _BLOCK_BITS).alias("block")
+
+
+def lower_medians(rows: DataFrame, blocks: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact ``median`` of each non-null key's integers; of an even count, the lower middle.
 
-    Of an even count the lower middle value is marked. Only a key's distinct values are sorted,
-    not its rows.
+    ``blocks`` is a materialized ``row_count`` per key and ``value_block``. It tells which block
+    holds the median, and only that block's values are counted one by one. However many rows or
+    distinct values a key has, no task sorts more than its blocks. Null values take no part.
     """
-    counted = F.when(F.isnotnull(value), F.col(weight))
-    group = Window.partitionBy(*keys).orderBy(value)
-    up_to_here = F.sum(counted).over(group.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum(counted).over(
-        group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filled = blocks.where(F.isnotnull("block"))
+    middle = F.shiftright(F.sum("row_count").over(Window.partitionBy(*keys)) + 1, 1)
+    middle_blocks = _holding_rank(filled.withColumn("rank", middle), keys, "block")
+    counts = (
+        compute_once(rows, value, F.col(value))
+        .select(*keys, value, value_block(value))
+        .join(broadcast_if_small(middle_blocks), [*keys, "block"])
+        .groupBy(*keys, "rank", value)
+        .agg(F.count("*").alias("row_count"))
     )
-    spans_middle = (2 * up_to_here >= total) & (2 * (up_to_here - counted) < total)
-    return histogram.withColumn("is_median", F.coalesce(spans_middle, F.lit(False)))
+    return _holding_rank(counts, keys, value).select(*keys, F.col(value).alias("median"))
+
+
+def _holding_rank(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Of each key's counts, the one that holds its ``rank``-th row, with that row's rank in it."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.col("rank") - F.coalesce(F.sum("row_count").over(earlier), F.lit(0))
+    ranked = counts.withColumn("rank", rank)
+    return ranked.where(F.col("rank").between(1, F.col("row_count"))).select(*keys, order, "rank")
 
 
 def approx_quantiles(

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillway.llm.abuse_grammar import COMMON_INSULTS, WORD_CLASSES, AbuseGrammar, tokenize
@@ -27,7 +27,8 @@ _COMMON_INSULT_WEIGHT = 0.9
 _PRIOR_DOCUMENTS = 1.0
 _MIN_TOXIC_DOCUMENTS = 2
 _MIN_INSULT_WEIGHT = 0.5
-_WORDS_PER_LABEL = 3
+# A toxic label is credited to a few words at most, each this strong beside the strongest.
+_WORDS_PER_LABEL, _MIN_RELATIVE_STRENGTH = 4, 0.35
 # Uncalibrated, one bare insult scores about a third and one aimed at somebody about four fifths.
 _PRIOR_CURVE = (-3.0, 3.6)
 _PRIOR_STRENGTH = 0.2
@@ -83,8 +84,8 @@ def fit_toxicity_model(
     return ToxicityModel(uncalibrated.insults, _fit_curve(sorted(histogram)))
 
 
-def _suspect_words(examples: DataFrame) -> dict[str, float]:
-    """The words that mostly toxic documents hold, weighted by how far above chance that is."""
+def _suspect_words(examples: DataFrame) -> list[Row]:
+    """The words that mostly ``toxic`` documents hold; ``weight`` is how far above chance that is."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
@@ -110,25 +111,28 @@ def _suspect_words(examples: DataFrame) -> dict[str, float]:
         .orderBy(common.desc(), F.desc("toxic"), "word")
         .limit(MAX_INSULTS)
     )
-    return {**ToxicityModel().insults, **dict(words.select("word", "weight").collect())}
+    return words.collect()
 
 
-def _necessary(examples: DataFrame, suspects: dict[str, float]) -> dict[str, float]:
-    """Keep the suspects that are among the few strongest of some toxic document.
+def _necessary(examples: DataFrame, suspects: list[Row]) -> dict[str, float]:
+    """The weights of the common insults, and of the strongest suspects of each toxic document.
 
     The others only keep bad company, such as the rare words of a toxic text with many copies.
     """
+    weights = {**ToxicityModel().insults, **{row.word: row.weight for row in suspects}}
+    strength = {row.word: row.weight * row.toxic for row in suspects}
 
     def strongest(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         named = set()
         for chunk in chunks:
             for text in decoded_texts(chunk):
-                held = sorted(suspects.keys() & tokenize(text), key=lambda w: (-suspects[w], w))
-                named.update(held[:_WORDS_PER_LABEL])
+                held = sorted(strength.keys() & tokenize(text), key=lambda w: (-strength[w], w))
+                least = _MIN_RELATIVE_STRENGTH * strength[held[0]] if held else 0
+                named.update(word for word in held[:_WORDS_PER_LABEL] if strength[word] >= least)
         yield [list(named)]
 
     named = scan(examples.where("toxic"), strongest, "word string").distinct().collect()
-    return {word: suspects[word] for word in sorted({*COMMON_INSULTS, *(w for (w,) in named)})}
+    return {word: weights[word] for word in sorted({*COMMON_INSULTS, *(w for (w,) in named)})}
 
 
 def _fit_curve(histogram: list[tuple[float, bool, int]]) -> tuple[float, float]:

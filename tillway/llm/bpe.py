@@ -25,8 +25,7 @@ from tillway.llm.pretokenizer import split_words
 from tillway.llm.tasks import Columns, annotate, decoded_texts
 
 _ID_BYTES = 4
-_CHUNK_BYTES = 4 << 20
-_MAX_REMEMBERED = 500_000
+_MAX_REMEMBERED = 300_000
 _APART = -1
 
 
@@ -194,7 +193,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
         return [*columns, codec.decode(encodings)] if decode else columns
 
     added = "token_ids binary, n_tokens long" + (", decoded_text string" if decode else "")
-    return annotate(docs, encode, added, chunk_bytes=_CHUNK_BYTES)
+    return annotate(docs, encode, added)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -44,6 +44,12 @@ def write_lines(path: Path, *lines: str) -> None:
     _mark_as_newest(path)
 
 
+def backdate(path: Path, days: int) -> None:
+    """Make a file look as if it had been written long ago."""
+    time = path.stat().st_mtime - days * 86_400
+    os.utime(path, (time, time))
+
+
 def data_files(folder: Path | str) -> set[str]:
     """The Parquet files of a table, relative to it."""
     files = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet") if path.is_file())

@@ -53,6 +53,7 @@ def test_sales_commands(tillway, tmp_path):
 
     assert "'removed_count':1" in tillway("sales-batch --source @first --lake @lake")
     tillway("sales-merge --source @next --lake @lake --export-id february")
+    tillway("sales-compact --lake @lake")
     assert "of2sales" in tillway("sales-serving --lake @lake")
     assert "|1|Light|30.0|" in tillway("sales-chart --lake @lake")
     assert "|missing_value|1|" in tillway("sales-quarantine --source @first --lake @lake")
@@ -70,6 +71,13 @@ def test_shop_commands(tillway, tmp_path, small_data):
     for view in ("shop-kpis", "shop-revenue-trend"):
         tillway(f"live-start --view {view} --landing @in --folder @views --catch-up")
         assert "|1|1500.0|" in tillway(f"live-show --view {view} --folder @views")
+    for view in ("shop-dashboard", "shop-revenue-chart"):
+        tillway(f"live-start --view {view} --landing @in --folder @views --catch-up")
+    assert "Rp1,500" in tillway("shop-live-report --folder @views --output @panels --city A")
+    span = "--span 2025-12-01T08:00 2025-12-01T09:00:10+01:00"
+    assert "08:00:10|0.0|" in tillway(f"live-show --view shop-revenue-chart --folder @views {span}")
+    with pytest.raises(SystemExit, match="takes no city"):
+        tillway("live-show --view shop-kpis --folder @views --city A")
     with pytest.raises(SystemExit, match="unreadable times"):
         tillway(f"shop-load --source {small_data}/shop_transactions.parquet --lake @bulk --strict")
 
@@ -86,6 +94,9 @@ def test_trip_commands(spark, tillway, tmp_path):
     tillway(f"trips-ingest {folders} --catch-up")
     assert "|40|1000000|1|A|8|" in tillway(f"trips-refresh {folders}")
     assert "Rp1,000,000" in tillway("trips-report --lake @lake --output @report")
+    assert "|2025-12-01|40|0|0|40|" in tillway("trips-reconcile --landing @in --lake @lake")
+    tillway("live-start --view trip-dashboard --landing @in --folder @views --catch-up")
+    assert "Rp1,000,000" in tillway("trips-live-report --folder @views --output @panels")
     assert "|2025-12-01|40|1000000|1|" in tillway("trips-compact --lake @lake --output @compact")
     assert "|inserted|1|" in tillway("trips-summarize --source @lake --output @days --load-id one")
 

@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.comparing import assert_rows
-from tests.crashing import crash_at
-from tests.frames import data_files, frame, write_lines, write_rows
+from tests.crashing import Crash, crash_at
+from tests.frames import backdate, data_files, frame, write_lines, write_rows
 from tillway.shop.lake import (
     UnreadableTimes,
     ingest_transactions,
@@ -19,11 +19,14 @@ from tillway.shop.lake import (
     read_transactions,
 )
 from tillway.shop.schema import RECEIVED_TRANSACTION
+from tillway.sources import published
 from tillway.sources.readers import read_parquet_stream
+from tillway.streaming.ingest import read_landing, read_raw_landing
 from tillway.streaming.sinks import CATCH_UP, Pace
-from tillway.trips import validation
+from tillway.trips import live, validation
 from tillway.trips.lake import compact_trips, ingest_trips, read_trip_files, read_trips
-from tillway.trips.schema import LAKE_TRIP, RAW_MESSAGE
+from tillway.trips.reconcile import reconcile_trips
+from tillway.trips.schema import LAKE_TRIP, RAW_MESSAGE, TRIP_MESSAGE
 
 TEXT, TIME = "2025-12-01 08:00:00", datetime(2025, 12, 1, 8)
 
@@ -76,6 +79,23 @@ def test_a_restart_takes_up_new_files_and_repeats_none(spark, tmp_path, folders)
     assert_rows(read_transactions(spark, folders[1]).select("user_id"), [(1,), (1,), (2,), (3,)])
 
 
+def test_a_file_dated_a_month_back_is_taken_exactly_once_by_every_stream(spark, tmp_path, folders):
+    sound, refused, progress, view = (str(tmp_path / name) for name in ("ok", "bad", "at", "view"))
+
+    def counts() -> tuple[int, int, int]:
+        ingest_trips(spark, *folders, CATCH_UP).awaitTermination()
+        raw = read_raw_landing(spark, folders[0], CATCH_UP)
+        validation.validate_trips(raw, sound, refused, progress).awaitTermination()
+        kpis = live.KPIS.catch_up(read_landing(spark, folders[0], TRIP_MESSAGE, CATCH_UP), view)
+        return read_trips(spark, folders[1]).count(), read_trips(spark, sound).count(), kpis.first()[0]
+
+    write_lines(tmp_path / "landing/new.json", message(fare=1))
+    assert counts() == (1, 1, 1)
+    write_lines(tmp_path / "landing/old.json", message(fare=2))
+    backdate(tmp_path / "landing/old.json", days=30)
+    assert counts() == counts() == (2, 2, 2)
+
+
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, folders):
     write_lines(tmp_path / "landing/1.json", message(fare=1))
     query = ingest_trips(spark, *folders)
@@ -156,6 +176,22 @@ def test_each_message_gets_the_first_status_that_applies(spark):
     assert_rows(validation.classify_messages(messages).select("body", "status"), expected)
 
 
+def test_each_broken_body_gives_one_null_row_and_each_blank_one_none(spark, tmp_path):
+    broken = [*VERDICTS["broken_json"], "[]", f"[{message()},{message()}]"]
+    whole = message(fare=5, price=5, distance="far", user_id=0.5, note={"a": "}"})
+    write_lines(tmp_path / "landing/1.json", *broken, *VERDICTS["blank"], f" {whole} ")
+    landing, trips, shop = (str(tmp_path / name) for name in ("landing", "trips", "shop"))
+
+    ingest_trips(spark, landing, trips, f"{trips}-progress", CATCH_UP).awaitTermination()
+    ingest_transactions(spark, landing, shop, f"{shop}-progress", CATCH_UP).awaitTermination()
+    streamed = read_landing(spark, landing, TRIP_MESSAGE, CATCH_UP)
+
+    trip, purchase = (None, None, None, None, 5, TIME), (None, None, 5.0, None, TIME)
+    assert_rows(read_trip_files(spark, trips), [trip, *[(None,) * 6] * len(broken)])
+    assert_rows(read_transactions(spark, shop), [purchase, *[(None,) * 5] * len(broken)])
+    assert_rows(live.TRAFFIC_PER_MINUTE.catch_up(streamed, f"{tmp_path}/view"), [(TIME, 1)])
+
+
 def test_validation_stopped_between_its_two_writes_loses_and_repeats_nothing(spark, tmp_path):
     lake, quarantine, checkpoint = (str(tmp_path / name) for name in ("lake", "bad", "progress"))
 
@@ -173,6 +209,51 @@ def test_validation_stopped_between_its_two_writes_loses_and_repeats_nothing(spa
     assert_rows(spark.read.parquet(quarantine).drop("batch_id"), [(2, TIME, "{", "broken_json")])
 
 
+class TestReconciliation:
+    RIGHT_FARES = [(1,), (1,), (2,), (4,), (None,)]
+
+    @pytest.fixture
+    def faulty(self, spark, tmp_path) -> tuple[str, str]:
+        """A streamed lake with a copy too few, a copy too many, a stray trip and two missing."""
+        write_lines(tmp_path / "taken/1.json", *(message(fare=fare) for fare in (1, 2, 2, 3)))
+        ingest_trips(spark, *(f"{tmp_path}/{n}" for n in ("taken", "lake", "at")), CATCH_UP).awaitTermination()
+        write_lines(tmp_path / "landing/1.json", *(message(fare=fare) for fare in (1, 1, 2, 4)), "{")
+        return f"{tmp_path}/landing", f"{tmp_path}/lake"
+
+    def test_it_repairs_the_lake_once_even_after_a_stop(self, spark, faulty, tmp_path):
+        with crash_at(published, "write_table", after=True), pytest.raises(Crash):
+            reconcile_trips(spark, *faulty)
+        assert read_trip_files(spark, faulty[1]).count() == 4
+
+        first = reconcile_trips(spark, *faulty)
+        files = set(tmp_path.glob("lake/**/*"))
+        second = reconcile_trips(spark, *faulty)
+
+        assert_rows(first, [(TIME.date(), 4, 2, 2, 4, 8), (None, 0, 1, 0, 1, 0)])
+        assert_rows(second, [(TIME.date(), 4, 0, 0, 4, 8), (None, 1, 0, 0, 1, 0)])
+        assert set(tmp_path.glob("lake/**/*")) == files
+        compact_trips(spark, faulty[1], str(tmp_path))
+        assert_rows(spark.read.parquet(f"{tmp_path}/trips_by_date").select("fare"), self.RIGHT_FARES)
+
+    def test_an_added_trip_gives_way_when_the_stream_stores_it_after_all(self, spark, faulty, tmp_path):
+        reconcile_trips(spark, *faulty)
+        write_lines(tmp_path / "taken/2.json", message(fare=4))
+        ingest_trips(spark, f"{tmp_path}/taken", faulty[1], f"{tmp_path}/at", CATCH_UP).awaitTermination()
+
+        dates = reconcile_trips(spark, *faulty)
+
+        assert_rows(dates.select("missing_rows", "surplus_rows"), [(0, 1), (0, 0)])
+        assert_rows(read_trip_files(spark, faulty[1]).select("fare"), self.RIGHT_FARES)
+
+    def test_a_sound_lake_and_a_mistyped_landing_change_nothing(self, spark, faulty, tmp_path):
+        files = set(tmp_path.glob("lake/**/*"))
+        dates = reconcile_trips(spark, f"{tmp_path}/taken", faulty[1])
+        assert_rows(dates, [(TIME.date(), 4, 0, 0, 4, 8)])
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            reconcile_trips(spark, f"{tmp_path}/mistyped", faulty[1])
+        assert set(tmp_path.glob("lake/**/*")) == files
+
+
 class TestCompaction:
     def test_it_keeps_every_row_in_one_file_per_date_however_often_it_runs(self, spark, tmp_path):
         times = [TIME, datetime(2025, 12, 2), None]

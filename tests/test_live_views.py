@@ -1,26 +1,39 @@
 """Live views give the same result however their stream is cut, stopped or repeated."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.activity import recorded
 from tests.comparing import assert_rows, rows_of
 from tests.crashing import Crash
 from tests.frames import data_files, frame, write_rows
 from tests.odd_tables import odd_transactions, odd_trips
 from tillway.commands import VIEWS
 from tillway.plans.execution import session_setting
+from tillway.shop.lake import load_transactions
+from tillway.shop.report import run_live_transaction_report, run_transaction_report
+from tillway.sources import appended
 from tillway.sources.readers import read_parquet_stream
 from tillway.streaming import views
 from tillway.streaming.sinks import write_batches
 from tillway.streaming.views import AppendView, LiveView
 from tillway.trips import live
+from tillway.trips.lake import load_trips
+from tillway.trips.report import run_live_trip_report, run_trip_report
 from tillway.trips.schema import RECEIVED_TRIP
 
 
+@pytest.fixture(autouse=True)
+def early_compaction():
+    """Two batches are merged at once, and four come to rest."""
+    with patch.multiple(appended, FAN_IN=2, MERGES_UNTIL_SETTLED=2):
+        yield
+
+
 class Site:
     """A view with its own landing folder. Every run is a restart."""
 
@@ -75,7 +88,13 @@ def test_batches_restarts_and_repeats_give_the_result_of_one_batch(spark, tmp_pa
 
 @pytest.mark.parametrize("name", VIEWS)
 def test_a_view_can_be_read_before_its_first_batch(spark, tmp_path, name):
-    zero_kpis = {"shop-kpis": [(0, 0.0, None, 0)], "trip-kpis": [(0, 0, "-", None)]}
+    zeros = {"total_transactions": 0.0, "total_revenue": 0.0, "cities_covered": 0.0}
+    tiles = [(True, None, "kpi", *tile, None) for tile in {**zeros, "avg_transaction": None}.items()]
+    zero_kpis = {
+        "shop-kpis": [(0, 0.0, None, 0)],
+        "trip-kpis": [(0, 0, "-", None)],
+        "shop-dashboard": tiles,
+    }
     assert_rows(VIEWS[name].read(spark, str(tmp_path)), zero_kpis.get(name, []))
 
 
@@ -90,7 +109,7 @@ def trip(seconds: int, delay: float = 0, fare: int = 100, trip_id: str = "TRIP-1
     return (trip_id, "Cab", "A", 2.0, fare, str(at(seconds)), at(seconds + delay))
 
 
-def test_a_late_trip_corrects_its_own_date_and_no_other(spark, tmp_path):
+def test_a_late_trip_corrects_its_minute_and_rewrites_no_file(spark, tmp_path):
     site = Site(spark, live.TRAFFIC_PER_MINUTE, tmp_path)
     site.land([trip(-60), trip(60)]).run()
     before = data_files(site.folder / "table")
@@ -98,8 +117,103 @@ def test_a_late_trip_corrects_its_own_date_and_no_other(spark, tmp_path):
     minutes = site.land([trip(-1, delay=10**7)]).run()
 
     assert_rows(minutes, [(at(-60), 2), (at(0), 0), (at(60), 1)])
-    untouched = before & data_files(site.folder / "table")
-    assert {Path(file).parent.name for file in untouched} == {"trip_date=2025-12-01"}
+    assert before < data_files(site.folder / "table")
+
+
+def purchase(seconds: float, price: float = 1.0, user: int = 1, city: str = "A") -> tuple:
+    return (user, "Lamp", price, city, str(at(seconds)), START)
+
+
+def test_a_small_batch_of_a_trend_reads_and_writes_only_its_own_buckets(spark, tmp_path):
+    site = Site(spark, VIEWS["shop-revenue-trend"], tmp_path)
+    with patch.object(appended, "FAN_IN", 8):
+        site.land([purchase(10 * n) for n in range(8000)]).run()
+        with recorded(spark) as activity:
+            buckets = site.land([purchase(0), purchase(5), purchase(70_000)]).run()
+    assert (activity.rows_scanned, activity.rows_written) == (3, 2)
+    assert_rows(buckets.where("revenue > 1"), [("A", at(0), 3, 3.0), ("A", at(70_000), 2, 2.0)])
+
+
+def test_a_small_batch_of_trips_is_compared_with_a_small_part_of_its_day(spark, tmp_path):
+    site, day = Site(spark, live.DISTINCT_TRIPS, tmp_path), 80_000
+    with patch.object(appended, "FAN_IN", 8):
+        site.land([trip(second) for second in range(day)]).run()
+        with recorded(spark) as activity:
+            stored = site.land([trip(7, delay=10**7), trip(day - 1), trip(day)]).run()
+    assert activity.rows_scanned < day / 20 and activity.rows_written == 1
+    assert stored.count() == day + 1
+
+
+def test_a_copy_is_recognised_after_its_original_has_come_to_rest(spark, tmp_path):
+    site, days = Site(spark, live.DISTINCT_TRIPS, tmp_path), [0, -1, 0, 30, 0, -1, 30]
+    for day in days:
+        site.land([trip(86_400 * day)])
+    assert_rows(site.run().select("timestamp"), [(at(86_400 * day),) for day in set(days)])
+
+
+def test_a_late_purchase_extends_and_joins_visits(spark, tmp_path):
+    site = Site(spark, VIEWS["shop-visits"], tmp_path)
+    apart = [(2, at(0), at(0), 1, 1.0), (2, at(1800.5), at(1800.5), 1, 1.0)]
+    site.land([purchase(-1800), purchase(1800), purchase(0, user=2), purchase(1800.5, user=2)])
+    assert site.run().count() == 4
+    joined = site.land([purchase(0, price=float("nan"))]).land([purchase(-1000), purchase(3600)]).run()
+    assert_rows(joined, [(1, at(-1800), at(3600), 5, 4.0), *apart])
+
+
+def test_a_live_chart_takes_a_city_and_a_span(spark, tmp_path):
+    site = Site(spark, VIEWS["shop-revenue-chart"], tmp_path)
+    stray = (1, "Lamp", 9.0, "B", "1970-01-01", START)
+    site.land([purchase(20), stray, purchase(0, 5.0, city="B")]).land([purchase(-10)]).run()
+    span = tuple(at(seconds).replace(tzinfo=timezone.utc) for seconds in (0, 10))
+
+    of_city, spanned = (site.view.read(spark, str(site.folder), **o) for o in ({"city": "A"}, {"span": span}))
+
+    assert_rows(of_city, [(at(-10), 1.0), (at(0), 0.0), (at(10), 0.0), (at(20), 1.0)])
+    assert_rows(spanned, [(at(0), 5.0), (at(10), 0.0)])
+
+
+DASHBOARDS = {
+    "shop-dashboard": (load_transactions, run_transaction_report, run_live_transaction_report),
+    "trip-dashboard": (load_trips, run_trip_report, run_live_trip_report),
+}
+
+
+@pytest.mark.parametrize("name", DASHBOARDS)
+def test_live_panels_equal_the_report_on_the_lake(spark, tmp_path, name):
+    (load, from_lake, from_view), site = DASHBOARDS[name], Site(spark, VIEWS[name], tmp_path)
+    is_shop = name == "shop-dashboard"
+    rows = odd_transactions() if is_shop else odd_trips()
+    site.land(rows[::3]).land(rows[1::3]).run()
+    site.land(rows[2::3]).run()
+    load(frame(spark, rows, site.view.feed), f"{tmp_path}/lake")
+
+    for choice in [{}, {"city": next(row[3] for row in rows if row[3])}] if is_shop else [{}]:
+        expected = from_lake(spark, f"{tmp_path}/lake", f"{tmp_path}/batch", **choice)
+        panels = from_view(spark, str(site.folder), f"{tmp_path}/live", **choice)
+        assert panels.keys() == expected.keys()
+        for panel in panels:
+            assert_rows(panels[panel], expected[panel])
+
+
+def test_panels_ignore_a_batch_that_only_some_of_their_tables_hold(spark, tmp_path):
+    site, append = Site(spark, live.DASHBOARD, tmp_path), appended.AppendedTable.append
+
+    def append_but_minutes(table, *batch) -> None:
+        if table.path.endswith("minutes"):
+            raise Crash
+        append(table, *batch)
+
+    def trips_per_table() -> list[int]:
+        tables = site.view.snapshot(spark, str(site.folder))
+        return [tables[name].count() for name in ("minutes", "newest")]
+
+    site.land([trip(0)]).run()
+    with patch.object(appended.AppendedTable, "append", append_but_minutes):
+        with pytest.raises(StreamingQueryException):
+            site.land([trip(60)]).run()
+    assert trips_per_table() == [1, 1]
+    site.run()
+    assert trips_per_table() == [2, 2]
 
 
 def test_a_window_is_published_once_when_its_grace_period_is_over(spark, tmp_path):

@@ -32,6 +32,8 @@ STATEMENTS = {
     sales.sales_serving_job: sales_sql.SERVED_KPIS,
     sales.sales_category_chart_job: sales_sql.CATEGORY_RANKING,
     sales.sales_incremental_merge: sales_sql.MERGED_SALES,
+    sales.sales_customer_retention: sales_sql.CUSTOMER_RETENTION,
+    sales.sales_products_bought_together: sales_sql.PRODUCT_PAIRS,
     sales.sales_curated_refresh: sales_sql.REFRESHED_CUSTOMERS,
     shop.transaction_kpis: shop_sql.KPIS,
     shop.transaction_kpis_by_city: shop_sql.KPIS_BY_CITY,
@@ -46,6 +48,10 @@ STATEMENTS = {
     shop.transaction_city_report_job: shop_sql.CITY_REPORT,
     shop.live_transaction_kpis: shop_sql.KPIS,
     shop.live_transaction_breakdowns: shop_sql.BREAKDOWNS,
+    shop.live_transaction_latest: shop_sql.LATEST_PER_CHOICE,
+    shop.live_revenue_chart_series: shop_sql.REVENUE_CHARTS,
+    shop.live_shopper_visits: shop_sql.SHOPPER_VISITS,
+    shop.live_transaction_report_job: shop_sql.FIGURES_PER_CHOICE,
     shop.live_revenue_trend: shop_sql.REVENUE_PER_CITY_AND_BUCKET,
     trips.trip_kpis: trips_sql.KPIS,
     trips.trip_kpis_by_location: trips_sql.KPIS_BY_LOCATION,
@@ -79,6 +85,7 @@ STATEMENTS = {
     trips.live_mobility_closed_windows: trips_sql.CLOSED_WINDOWS,
     trips.live_recent_trips: trips_sql.RECENT_TRIPS,
     trips.live_fare_anomalies: trips_sql.ARRIVED_ANOMALIES,
+    trips.live_trip_report_job: trips_sql.RECENT_PANELS,
     trips.live_trip_dedup: trips_sql.DISTINCT_TRIPS,
     trips.live_fare_model_scoring: trips_sql.OVERPRICED_TRIPS,
     crossfeed.product_revenue_both_channels: crossfeed_sql.REVENUE_BY_CHANNEL,

@@ -1,18 +1,19 @@
 """Both dashboards on a handful of made-up messages whose figures were worked out by hand."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows, rows_of
-from tests.frames import frame, write_lines
+from tests.frames import frame, write_lines, write_rows
 from tillway.shop import metrics as shop_metrics
 from tillway.shop.report import refresh_transaction_kpis, run_transaction_report
-from tillway.shop.schema import TRANSACTION_MESSAGE
+from tillway.shop.schema import LAKE_TRANSACTION, TRANSACTION_MESSAGE
 from tillway.trips import alerts, metrics
 from tillway.trips.report import refresh_trip_kpis, run_trip_report
-from tillway.trips.schema import TRIP_MESSAGE
+from tillway.trips.schema import LAKE_TRIP, TRIP_MESSAGE
 
 TRANSACTIONS = [
     (100, "Laptop", 1000, "North", "2024-01-01 10:00:00"),
@@ -69,6 +70,43 @@ def test_shop_dashboard_for_one_city_still_lists_all(spark, shop_lake, tmp_path)
     assert column(tables["latest_transactions"], "city") == ["South"]
 
 
+@pytest.mark.parametrize("damaged", ["timestamp", "user_id"])
+def test_a_file_with_one_damaged_column_is_in_no_panel(spark, tmp_path, damaged):
+    for name in ("sound", "damaged"):
+        path = tmp_path / f"lake/{name}.parquet"
+        write_rows(path, LAKE_TRANSACTION, [(1, "Lamp", 100.0, name, datetime(2024, 1, 1))])
+    chunk = pq.read_metadata(path).row_group(0).column(LAKE_TRANSACTION.names.index(damaged))
+    with path.open("r+b") as file:
+        file.seek(chunk.dictionary_page_offset)
+        # Made-up bytes that stand for a bad disk block.
+        file.write(b"\xff" * chunk.total_compressed_size)
+
+    tables = run_transaction_report(spark, f"{tmp_path}/lake", f"{tmp_path}/report")
+
+    assert column(tables["kpis"], "total_revenue") == [100.0]
+    assert column(tables["revenue_trend"], "revenue") == [100.0]
+    assert column(tables["latest_transactions"], "city") == column(tables["cities"], "city")
+
+
+def test_a_span_keeps_a_stray_time_from_stretching_the_series(spark, tmp_path):
+    times = [datetime(1970, 1, 1), datetime(2024, 1, 1, 0, 1)]
+    span = tuple(datetime(2024, 1, 1, 0, minute, tzinfo=timezone.utc) for minute in (0, 1))
+    write_rows(tmp_path / "shop/1.parquet", LAKE_TRANSACTION, [(1, "P", 2.0, "A", t) for t in times])
+    write_rows(tmp_path / "trips/1.parquet", LAKE_TRIP, [("T", "V", "A", 1.0, 2, t) for t in times])
+    shop, trips = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("shop", "trips"))
+
+    shop_tables = run_transaction_report(spark, f"{tmp_path}/shop", f"{tmp_path}/a", span=span)
+    trip_tables = run_trip_report(spark, f"{tmp_path}/trips", f"{tmp_path}/b", span=span)
+
+    trend = [0, 0, 0, 0, 0, 0, 2]
+    assert column(shop_tables["revenue_trend"], "revenue") == trend
+    assert column(shop_metrics.revenue_trend(shop, span=span), "revenue") == trend
+    assert column(metrics.mobility_trend(trips, span=span), "total_fare") == trend
+    assert column(metrics.traffic_per_window(trips, span=span), "trip_count") == [0, 1]
+    assert column(trip_tables["traffic_per_minute"], "trip_count") == [0, 1]
+    assert column(trip_tables["kpis"], "total_trips") == [2]
+
+
 def test_each_refresh_sees_the_lake_as_it_then_stood(spark, tmp_path):
     first, second = (
         refresh_transaction_kpis(spark, *land(tmp_path, name, TRANSACTION_MESSAGE, rows))

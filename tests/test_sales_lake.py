@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -228,22 +229,38 @@ class TestMerge:
             merge("next")
 
     def test_it_can_stop_after_each_step(self, built, merge, rebuilt):
-        for owner, step in [(incremental, "write_table"), (upsert, "replace_partitions")]:
+        for owner, step in [(incremental, "write_sorted"), (upsert, "replace_partitions")]:
             with crash_at(owner, step, after=True), pytest.raises(Crash):
                 merge("next")
         merge("next")
         self.assert_same_tables(built, rebuilt)
 
-    def test_months_that_the_export_lacks_are_not_read(self, lake):
+    def test_only_the_customers_of_the_export_are_written(self, built, merge):
+        before = data_files(built.customers_path)
+        merge("next")
+        assert before < data_files(built.customers_path)
+        added = curated(built, "avg_transaction").where("export_id = 'next'")
+        assert_rows(added.select("customer_id"), [("C1",), ("C3",)])
+
+    def test_customers_are_compacted_now_and_then_also_after_a_stop(self, built, merge, rebuilt):
+        with patch.object(incremental, "MAX_CUSTOMER_PARTS", 1):
+            for after in (False, True):
+                with crash_at(batch, "write_sorted", after=after), pytest.raises(Crash):
+                    merge("next")
+            merge("next")
+        self.assert_same_tables(built, rebuilt)
+        assert_rows(curated(built, "avg_transaction"), curated(rebuilt, "avg_transaction"))
+
+    def test_dates_that_the_export_lacks_are_not_read(self, lake):
         def sale(number: int, day: str) -> tuple:
             return (f"T{number}", "C", "P", "A", 1.0, 1, day)
 
-        january = [sale(number, "2024-01-05") for number in range(500)]
-        batch.store_clean(frame(lake.spark, [*january, sale(0, "2024-02-01")], RAW_SALE), lake)
+        others = [sale(n, day) for day in ("2024-01-31", "2024-02-02") for n in range(100_000)]
+        batch.store_clean(frame(lake.spark, [*others, sale(0, "2024-02-01")], RAW_SALE), lake)
         february = frame(lake.spark, [sale(0, "2024-02-01"), sale(1, "2024-02-01")], RAW_SALE)
         with recorded(lake.spark) as activity:
             incremental.merge_export(february, lake, "next")
-        assert activity.rows_scanned < 50
+        assert activity.rows_scanned < len(others) / 20
         assert lake.read_clean("next").count() == 1
 
     @pytest.mark.parametrize("export_id", ["base", "../up", "2026", ""])

@@ -2,16 +2,20 @@
 
 import operator
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.comparing import assert_rows
 from tests.crashing import Crash, crash_at
 from tests.frames import data_files, frame, write_rows
 from tests.odd_tables import NAMES
-from tillway.sources import published, upsert
+from tillway.operators.aggregates import adding_up
+from tillway.sources import appended, filesystem, published, upsert
+from tillway.sources.appended import AppendedTable
 from tillway.sources.catalog import Table
 from tillway.sources.published import PublishedTable
 from tillway.sources.readers import read_lake, read_parquet_stream, read_table
@@ -177,3 +181,26 @@ def test_readers_of_a_published_table_get_the_last_complete_version(spark, tmp_p
         table.publish(spark.range(5, 6), 5)
     assert_rows(table.read(), [(4,)])
     assert len(list(tmp_path.iterdir())) == 3
+
+
+@pytest.mark.parametrize("time", [None, "timestamp"])
+def test_an_appended_table_stays_in_few_folders_and_can_stop_at_any_batch(spark, tmp_path, time):
+    one = spark.range(1, 2, numPartitions=1).select(F.timestamp_seconds("id").alias("timestamp"), "id")
+    table = AppendedTable(spark, str(tmp_path), one.schema, adding_up("timestamp"), time)
+
+    def total(batches: int) -> int:
+        return table.read(batches).agg(F.sum("id")).first()[0]
+
+    with patch.multiple(appended, FAN_IN=3, MERGES_UNTIL_SETTLED=2):
+        for batch_id in range(22):
+            if batch_id in (2, 8, 9, 17):
+                with crash_at(filesystem, "touch"), pytest.raises(Crash):
+                    table.append(one, batch_id)
+                assert total(table.batches()) == batch_id
+            table.append(one, batch_id)
+            table.append(one, batch_id)
+
+        assert (table.batches(), total(22), total(20)) == (22, 22, 20)
+        assert len(table.read(22).inputFiles()) == 4
+        assert len(list(tmp_path.glob("runs-[01]/*"))) == 12
+        assert len(table.read(22, days=[5]).inputFiles()) == (2 if time else 4)

@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,12 @@ from tillway.session import build_session
 from tillway.sources.upsert import UnfinishedLoad
 from tillway.streaming.sinks import Pace
 
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 _OPTIONS = {
     "source": {"help": "file or folder to read"},
     "landing": {"help": "folder in which JSON-lines files land"},
@@ -27,6 +33,12 @@ _OPTIONS = {
     "folder": {"help": "folder in which each view keeps its table and checkpoint"},
     "data": {"help": "folder of <table>.parquet files"},
     "city": {"help": "report on this city alone"},
+    "span": {
+        "help": "the first and last time of the series, as ISO times; UTC without an offset",
+        "nargs": 2,
+        "type": _instant,
+        "metavar": ("FIRST", "LAST"),
+    },
     "export_id": {"help": "a name that no other export has, such as export-2026-01"},
     "load_id": {"help": "a name that no other load has"},
     "since": {"help": "leave dates before this yyyy-MM-dd as they are", "type": date.fromisoformat},

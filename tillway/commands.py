@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillway.crossfeed import queries as crossfeed_queries
+from tillway.operators.timeseries import Span
 from tillway.sales import batch, incremental, serving
 from tillway.sales import queries as sales_queries
 from tillway.sales.lake import SalesLake
 from tillway.shop import lake as shop_lake
 from tillway.shop import live as shop_live
 from tillway.shop import queries as shop_queries
-from tillway.shop.report import refresh_transaction_kpis, run_transaction_report
+from tillway.shop.report import (
+    refresh_transaction_kpis,
+    run_live_transaction_report,
+    run_transaction_report,
+)
 from tillway.shop.schema import RECEIVED_TRANSACTION, TRANSACTION_MESSAGE
 from tillway.sources.writers import create_table, store_table
 from tillway.streaming.ingest import read_landing, read_raw_landing
@@ -28,7 +33,8 @@ from tillway.trips import fares, summary, validation
 from tillway.trips import lake as trip_lake
 from tillway.trips import live as trip_live
 from tillway.trips import queries as trip_queries
-from tillway.trips.report import refresh_trip_kpis, run_trip_report
+from tillway.trips.reconcile import reconcile_trips
+from tillway.trips.report import refresh_trip_kpis, run_live_trip_report, run_trip_report
 from tillway.trips.schema import TRIP_MESSAGE
 
 QUERIES = {
@@ -42,6 +48,10 @@ VIEWS = {
     "shop-kpis": shop_live.KPIS,
     "shop-breakdowns": shop_live.BREAKDOWNS,
     "shop-revenue-trend": shop_live.REVENUE_TREND,
+    "shop-revenue-chart": shop_live.REVENUE_CHART,
+    "shop-latest": shop_live.LATEST,
+    "shop-visits": shop_live.VISITS,
+    "shop-dashboard": shop_live.DASHBOARD,
     "shop-city-shoppers": shop_live.CITY_SHOPPERS,
     "trip-kpis": trip_live.KPIS,
     "trip-breakdowns": trip_live.BREAKDOWNS,
@@ -54,6 +64,7 @@ VIEWS = {
     "trip-recent": trip_live.RECENT_TRIPS,
     "trip-anomalies": trip_live.FARE_ANOMALIES,
     "trip-distinct": trip_live.DISTINCT_TRIPS,
+    "trip-dashboard": trip_live.DASHBOARD,
 }
 
 
@@ -82,6 +93,11 @@ def sales_merge(spark: SparkSession, source: str, lake: str, export_id: str) ->
     incremental.run_sales_merge(spark, source, lake, export_id)
 
 
+def sales_compact(spark: SparkSession, lake: str) -> None:
+    """Fold the merged exports of the curated customer table into one row per customer."""
+    incremental.compact_customers(SalesLake(spark, lake))
+
+
 def sales_quarantine(spark: SparkSession, source: str, lake: str) -> DataFrame:
     """Store the rows that cleaning removes, and count them by reason."""
     rejected = batch.store_quarantine(batch.read_exports(spark, source), SalesLake(spark, lake))
@@ -100,9 +116,19 @@ def shop_load(spark: SparkSession, source: str, lake: str, strict: bool = False)
     shop_lake.load_transactions(spark.read.parquet(source), lake, strict)
 
 
-def shop_report(spark: SparkSession, lake: str, output: str, city: str | None = None) -> DataFrame:
+def shop_report(
+    spark: SparkSession, lake: str, output: str, city: str | None = None, span: Span | None = None
+) -> DataFrame:
     """Store the shop dashboard's tables, for all cities or for one."""
-    return run_transaction_report(spark, lake, output, city)["kpis"]
+    return run_transaction_report(spark, lake, output, city, span)["kpis"]
+
+
+def shop_live_report(
+    spark: SparkSession, folder: str, output: str, city: str | None = None, span: Span | None = None
+) -> DataFrame:
+    """Store the shop dashboard's tables from the live view shop-dashboard."""
+    view = f"{folder}/shop-dashboard"
+    return run_live_transaction_report(spark, view, output, city, span)["kpis"]
 
 
 def shop_refresh(spark: SparkSession, landing: str, lake: str, checkpoint: str) -> DataFrame:
@@ -130,9 +156,23 @@ def trips_validate(
     return validation.validate_trips(messages, lake, quarantine, checkpoint, pace)
 
 
-def trips_report(spark: SparkSession, lake: str, output: str) -> DataFrame:
+def trips_report(
+    spark: SparkSession, lake: str, output: str, span: Span | None = None
+) -> DataFrame:
     """Store the transport dashboard's tables."""
-    return run_trip_report(spark, lake, output)["kpis"]
+    return run_trip_report(spark, lake, output, span)["kpis"]
+
+
+def trips_live_report(
+    spark: SparkSession, folder: str, output: str, span: Span | None = None
+) -> DataFrame:
+    """Store the transport dashboard's tables from the live view trip-dashboard."""
+    return run_live_trip_report(spark, f"{folder}/trip-dashboard", output, span)["kpis"]
+
+
+def trips_reconcile(spark: SparkSession, landing: str, lake: str) -> DataFrame:
+    """Check the trip lake against the landed messages, and repair it."""
+    return reconcile_trips(spark, landing, lake)
 
 
 def trips_refresh(spark: SparkSession, landing: str, lake: str, checkpoint: str) -> DataFrame:
@@ -177,9 +217,14 @@ def live_start(
     return VIEWS[view].start(read_landing(spark, landing, message, pace), f"{folder}/{view}", pace)
 
 
-def live_show(spark: SparkSession, view: str, folder: str) -> DataFrame:
+def live_show(
+    spark: SparkSession, view: str, folder: str, city: str | None = None, span: Span | None = None
+) -> DataFrame:
     """Show the current result of a live view."""
-    return VIEWS[view].read(spark, f"{folder}/{view}")
+    options = {name: value for name, value in (("city", city), ("span", span)) if value is not None}
+    if unknown := options.keys() - getattr(VIEWS[view], "options", ()):
+        raise ValueError(f"the view {view} takes no {min(unknown)}")
+    return VIEWS[view].read(spark, f"{folder}/{view}", **options)
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
@@ -194,14 +239,18 @@ COMMANDS = (
     sales_chart,
     sales_all,
     sales_merge,
+    sales_compact,
     sales_quarantine,
     shop_ingest,
     shop_load,
     shop_report,
+    shop_live_report,
     shop_refresh,
     trips_ingest,
     trips_validate,
     trips_report,
+    trips_live_report,
+    trips_reconcile,
     trips_refresh,
     trips_compact,
     trips_summarize,

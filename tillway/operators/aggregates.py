@@ -1,9 +1,12 @@
 """Counts, breakdowns and shares."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillway.operators.ranking import number_rows
+from tillway.plans.workspace import materialize
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -16,6 +19,28 @@ def breakdown(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
     return rows.where(F.isnotnull(key)).groupBy(key).agg(*measures)
 
 
+def totals_from_one_scan(
+    rows: DataFrame, first: Sequence[str], second: Sequence[str], *measures: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The same measures by two separate lists of keys. Both results cover the very same rows."""
+    by_second = (F.grouping(first[0]) == 1).alias("_by_second")
+    both = materialize(rows.groupingSets([first, second], *first, *second).agg(by_second, *measures))
+    return (
+        both.where(~F.col("_by_second")).drop("_by_second", *second),
+        both.where(F.col("_by_second")).drop("_by_second", *first),
+    )
+
+
+def adding_up(*keys: str, **rules: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
+    """The step that combines partial totals per key: by their rule, or else by summing them."""
+
+    def combine(parts: DataFrame) -> DataFrame:
+        measures = [name for name in parts.columns if name not in keys]
+        return parts.groupBy(*keys).agg(*(rules.get(m, F.sum)(m).alias(m) for m in measures))
+
+    return combine
+
+
 def dimension_values(rows: DataFrame, column: str) -> DataFrame:
     """The distinct non-null values of a column in ascending order, numbered in ``row_no``."""
     return number_rows(rows.select(column).dropna().distinct(), [F.asc(column)])

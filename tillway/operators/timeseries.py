@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillway.functions.keys import same_values
-from tillway.functions.times import bucket_number, bucket_start
+from tillway.functions.times import DAY, HOUR, MINUTE, bucket_number, bucket_start
 from tillway.operators.sets import explode_range
 from tillway.plans.workspace import materialize_with
 
+# The first and the last time of a series.
+Span = tuple[datetime, datetime]
+
+_MAX_OCCUPIED_BUCKETS = 5000
+_MAX_FILTER_RANGES = 128
+
 
 def per_bucket(
     rows: DataFrame, seconds: int, *measures: Column, keys: Sequence[str] = ()
@@ -24,7 +31,7 @@ def fill_gaps(
     buckets: DataFrame,
     seconds: int,
     keys: Sequence[str] = (),
-    span: tuple[datetime, datetime] | None = None,
+    span: Span | None = None,
 ) -> DataFrame:
     """Give each key a row for every ``bucket_start`` of the series, with 0 in the added ones.
 
@@ -84,6 +91,38 @@ def newest_stretch(rows: DataFrame, buckets: DataFrame, count: str, n: int) -> D
     return rows
 
 
+def occupied_seconds(rows: DataFrame, time: str) -> list[tuple[int, int]]:
+    """The first and last second of the rows in each minute that has any, in order.
+
+    Rows that fill very many minutes are described by the hour or by the day instead.
+    """
+    second = F.unix_seconds(time)
+    for width in (MINUTE, HOUR, DAY):
+        ends = rows.groupBy(bucket_number(F.col(time), width)).agg(F.min(second), F.max(second))
+        found = (ends if width == DAY else ends.limit(_MAX_OCCUPIED_BUCKETS)).collect()
+        if len(found) < _MAX_OCCUPIED_BUCKETS:
+            break
+    return sorted((first, last) for _, first, last in found)
+
+
+def covering_filter(
+    column: str, occupied: Sequence[tuple[int, int]], unit: Literal["second", "day"] = "second"
+) -> Column:
+    """A filter that keeps some ordered ranges of time, and that Parquet can skip pages by.
+
+    Ranges count units since the epoch. Only their widest gaps are left out, to keep it short.
+    """
+    by_gap = sorted(range(1, len(occupied)), key=lambda n: occupied[n - 1][1] - occupied[n][0])
+    cuts = [0, *sorted(by_gap[: _MAX_FILTER_RANGES - 1]), len(occupied)] if occupied else []
+    instant = "timestamp_seconds" if unit == "second" else "date_from_unix_date"
+    ranges = [
+        f"`{column}` >= {instant}({occupied[first][0]})"
+        f" AND `{column}` < {instant}({occupied[end - 1][1] + 1})"
+        for first, end in zip(cuts, cuts[1:])
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def per_run(buckets: DataFrame, seconds: int, key: str, *measures: Column) -> DataFrame:
     """Aggregate each key's unbroken runs of buckets, from ``run_start`` to ``run_end``.
 

@@ -1,6 +1,7 @@
 """Running actions side by side, under other settings, or over a cached frame."""
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
@@ -39,6 +40,23 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream under other settings, which no other query gets to see.
+
+    Unless its session has them already, the frame moves to a copy of that session.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(name, None) == value for name, value in settings.items()):
+        return rows
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    view = f"moving_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """A cached copy of a frame for the length of a ``with`` block. Lost blocks are recomputed."""

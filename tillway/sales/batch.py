@@ -14,13 +14,13 @@ from tillway.sales.lake import (
     customer_changes,
     product_changes,
     with_export_id,
-    with_sale_month,
 )
 from tillway.sales.schema import CLEAN_SALE, RAW_SALE
+from tillway.sources import filesystem
 from tillway.sources.readers import read_csv
 from tillway.sources.reports import deliver
 from tillway.sources.text_partitions import write_by_text
-from tillway.sources.writers import cluster_for_write, store_table, write_clustered
+from tillway.sources.writers import store_table, write_sorted
 
 log = logging.getLogger(__name__)
 
@@ -65,14 +65,14 @@ def rebuild(raw: DataFrame, lake: SalesLake) -> BatchSummary:
 def store_clean(raw: DataFrame, lake: SalesLake) -> dict[str, int]:
     """Replace the clean table, and return the raw, clean and removed counts.
 
-    The counts are observed in the tasks that write. Spark adds up each of those exactly once,
-    whereas tasks before a shuffle count again when they are rerun for a lost executor.
+    The tasks that drop repeats also write, so rows are shuffled once. The counts are observed in
+    those tasks, which Spark adds up exactly once; tasks before a shuffle count again when they are
+    rerun for a lost executor.
     """
-    tally = with_sale_month(cleaning.tally_sales(raw))
     audit = Observation()
-    observed = cluster_for_write(tally, ["sale_month"]).observe(audit, *cleaning.audit_counts())
+    observed = cleaning.tally_sales(raw).observe(audit, *cleaning.audit_counts())
     sales = with_export_id(cleaning.tallied_clean_sales(observed))
-    write_clustered(sales, lake.clean_path(), ["export_id", "sale_month"])
+    write_sorted(sales, lake.clean_path(), "transaction_date", ["export_id"])
     return audit.get
 
 
@@ -89,13 +89,17 @@ def store_curated(sales: DataFrame, lake: SalesLake) -> dict[str, DataFrame]:
         lake.products.replace(product_changes(sales), BASE_EXPORT)
         return store_rankings(lake)
 
-    def store_customers() -> None:
-        lake.customers.replace(customer_changes(sales, BASE_EXPORT), BASE_EXPORT)
-
-    rankings, _ = run_together(lake.spark, store_products, store_customers)
+    rankings, _ = run_together(lake.spark, store_products, lambda: store_customers(sales, lake))
     return rankings
 
 
+def store_customers(sales: DataFrame, lake: SalesLake) -> None:
+    """Replace ``avg_transaction`` with one row per customer of the given sales."""
+    customers = with_export_id(customer_changes(sales))
+    write_sorted(customers, lake.customers_path, "customer_id", ["export_id"])
+    filesystem.touch(lake.spark, f"{lake.customers_path}/_complete")
+
+
 def store_rankings(lake: SalesLake) -> dict[str, DataFrame]:
     """Replace the two curated tables that follow from the product totals, and return them."""
     totals = lake.read_products()

@@ -26,19 +26,22 @@ def with_total_amount(sales: DataFrame) -> DataFrame:
     return sales.withColumn("total_amount", F.col("price") * F.col("quantity"))
 
 
+def valid_sales(raw: DataFrame) -> DataFrame:
+    """The complete, positive and properly dated sales, repeats included."""
+    return (
+        raw.transform(require_columns, REQUIRED)
+        .transform(keep_positive, POSITIVE)
+        .transform(parse_date, "transaction_date")
+    )
+
+
 def clean_sales(raw: DataFrame) -> DataFrame:
     """One copy of each complete, positive and properly dated sale, with its total amount.
 
     Repeats go last, so that only rows worth keeping are shuffled. The outcome is the same, as a
     date has only one accepted spelling.
     """
-    return (
-        raw.transform(require_columns, REQUIRED)
-        .transform(keep_positive, POSITIVE)
-        .transform(parse_date, "transaction_date")
-        .transform(drop_exact_duplicates)
-        .transform(with_total_amount)
-    )
+    return with_total_amount(drop_exact_duplicates(valid_sales(raw)))
 
 
 def _broken_rule(raw: DataFrame) -> Column:

@@ -4,30 +4,28 @@ Each step can be repeated, so after a stop the same command is simply run again.
 """
 
 import logging
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillway.functions.keys import row_hash
-from tillway.operators.merging import change_kind
 from tillway.operators.sets import unseen_rows
+from tillway.operators.timeseries import covering_filter
 from tillway.plans.execution import cached, run_together
-from tillway.sales.batch import read_exports, store_rankings
+from tillway.sales.batch import read_exports, store_customers, store_rankings
 from tillway.sales.cleaning import clean_sales
-from tillway.sales.lake import (
-    BASE_EXPORT,
-    SalesLake,
-    customer_changes,
-    product_changes,
-    with_sale_month,
-)
+from tillway.sales.lake import BASE_EXPORT, SalesLake, customer_changes, product_changes
 from tillway.sales.schema import CLEAN_SALE
 from tillway.sources import filesystem
 from tillway.sources.text_partitions import write_by_text
-from tillway.sources.writers import write_table
+from tillway.sources.writers import write_sorted
 
 log = logging.getLogger(__name__)
 
+# With more exports than this in ``avg_transaction``, they are folded into one row per customer.
+MAX_CUSTOMER_PARTS = 32
+
 
 def run_sales_merge(spark: SparkSession, source: str, root: str, export_id: str) -> None:
     """Bring both clean tables and the curated tables up to date with one more CSV export."""
@@ -44,16 +42,17 @@ def run_sales_merge(spark: SparkSession, source: str, root: str, export_id: str)
 def merge_export(raw: DataFrame, lake: SalesLake, export_id: str) -> None:
     """Add an export's clean sales to the clean table, except those that it already holds.
 
-    No column is a key, so rows are compared whole, and only against the months that the export
-    has sales in. Stored files are never rewritten. An id that another export has is refused.
+    No column is a key, so rows are compared whole, and only against the dates that the export
+    has sales on. Stored files are never rewritten. An id that another export has is refused.
     """
     if export_id == BASE_EXPORT:
         raise ValueError(f"the export id {BASE_EXPORT!r} is reserved for full rebuilds")
     folder = lake.clean_path(export_id)
 
-    with cached(with_sale_month(clean_sales(raw))) as offered:
+    with cached(clean_sales(raw)) as offered:
         checksum = F.bit_xor(row_hash(CLEAN_SALE.names))
-        months, content = offered.agg(F.collect_set("sale_month"), checksum).first()
+        sale_days = F.sort_array(F.collect_set(F.unix_date("transaction_date")))
+        days, content = offered.agg(sale_days, checksum).first()
         marker = f"_merged-{content}"
         markers = filesystem.matching_names(lake.spark, f"{folder}/_merged-*")
         if marker in markers:
@@ -62,9 +61,9 @@ def merge_export(raw: DataFrame, lake: SalesLake, export_id: str) -> None:
         if markers:
             raise ValueError(f"the export id {export_id!r} is taken by an export with other rows")
 
-        is_other = F.col("export_id") != export_id
-        stored = lake.read_clean().where(is_other & F.col("sale_month").isin(months))
-        write_table(unseen_rows(offered, stored), folder, ["sale_month"])
+        on_those_days = covering_filter("transaction_date", [(day, day) for day in days], "day")
+        stored = lake.read_clean().where((F.col("export_id") != export_id) & on_those_days)
+        write_sorted(unseen_rows(offered, stored), folder, "transaction_date")
     filesystem.touch(lake.spark, f"{folder}/{marker}")
 
 
@@ -76,10 +75,29 @@ def refresh_curated(lake: SalesLake, export_id: str) -> None:
         lake.products.merge_load(product_changes(added), export_id)
         store_rankings(lake)
 
-    def refresh_customers() -> None:
-        lake.customers.merge_load(customer_changes(added, export_id), export_id)
+    run_together(lake.spark, refresh_products, lambda: _add_customers(added, lake, export_id))
+
+
+def _add_customers(added: DataFrame, lake: SalesLake, export_id: str) -> None:
+    """Store the totals of the customers that an export touches, and now and then fold them in."""
+    spark, table = lake.spark, lake.customers_path
+    if not filesystem.exists(spark, f"{lake.clean_path(export_id)}/_folded"):
+        write_sorted(customer_changes(added), f"{table}/export_id={export_id}", "customer_id")
+    parts = filesystem.matching_names(spark, f"{table}/export_id=*")
+    if len(parts) > MAX_CUSTOMER_PARTS or not filesystem.exists(spark, f"{table}/_complete"):
+        compact_customers(lake)
 
-    run_together(lake.spark, refresh_products, refresh_customers)
+
+def compact_customers(lake: SalesLake) -> None:
+    """Bring ``avg_transaction`` back to one row per customer.
+
+    It is made anew from two columns of the clean table, so a stop at any point loses nothing.
+    """
+    markers = filesystem.matching_paths(lake.spark, f"{lake.clean_path()}/export_id=*/_merged-*")
+    merged = [dirname(marker).rpartition("=")[2] for marker in markers]
+    for export_id in merged:
+        filesystem.touch(lake.spark, f"{lake.clean_path(export_id)}/_folded")
+    store_customers(lake.read_clean().where(F.col("export_id").isin(BASE_EXPORT, *merged)), lake)
 
 
 def sales_after(lake: SalesLake, export_id: str) -> DataFrame:
@@ -90,6 +108,11 @@ def sales_after(lake: SalesLake, export_id: str) -> DataFrame:
 
 def customers_after(lake: SalesLake, export_id: str) -> DataFrame:
     """Every customer's curated figures, with what the latest export did to them."""
-    return lake.read_customers().select(
-        "customer_id", "sale_rows", "avg_transaction_value", change_kind(export_id)
+    from_export = F.col("export_id") == export_id
+    change_kind = (
+        F.when(F.bool_and(from_export), "inserted")
+        .when(F.bool_or(from_export), "updated")
+        .otherwise("unchanged")
     )
+    customers = lake.read_customers(change_kind.alias("change_kind"))
+    return customers.select("customer_id", "sale_rows", "avg_transaction_value", "change_kind")

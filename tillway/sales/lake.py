@@ -4,12 +4,10 @@ import operator
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillway.functions.keys import hash_bucket
-from tillway.operators.merging import keep_stored, stamp_load
 from tillway.sales import metrics
 from tillway.sales.schema import CLEAN_SALE
 from tillway.sources.readers import read_table
@@ -19,14 +17,9 @@ from tillway.sources.writers import read_written_csv
 
 # The export that a full rebuild stores; later ones are merged in beside it.
 BASE_EXPORT = "base"
-# Changing this number moves customers between folders, so it needs a full rebuild.
-CUSTOMER_BUCKETS = 16
 
-_STORED_SALE = StructType([*CLEAN_SALE]).add("export_id", "string").add("sale_month", "date")
-_STORED_CUSTOMER = (
-    "customer_id string, sale_rows bigint, total_amount double, avg_transaction_value double,"
-    " first_load string, last_load string"
-)
+_STORED_SALE = StructType([*CLEAN_SALE]).add("export_id", "string")
+_STORED_CUSTOMER = "customer_id string, sale_rows bigint, total_amount double, export_id string"
 _STORED_PRODUCT = (
     "category string, product string, sale_rows bigint, quantity bigint, total_amount double"
 )
@@ -40,19 +33,13 @@ SERVING_TABLES = {
 
 
 def with_export_id(sales: DataFrame, export_id: str = BASE_EXPORT) -> DataFrame:
-    """Add ``export_id``, the top partition of both clean tables."""
+    """Add ``export_id``, the top partition of the clean tables and of ``avg_transaction``."""
     return sales.withColumn("export_id", F.lit(export_id))
 
 
-def with_sale_month(sales: DataFrame) -> DataFrame:
-    """Add ``sale_month``, the first day of the month, by which the clean layer is partitioned."""
-    return sales.withColumn("sale_month", F.trunc("transaction_date", "month"))
-
-
-def customer_changes(sales: DataFrame, export_id: str) -> DataFrame:
-    """What an export's sales contribute to the table ``SalesLake.customers``."""
-    totals = stamp_load(metrics.customer_totals(sales), export_id)
-    return totals.withColumn("bucket", hash_bucket("customer_id", CUSTOMER_BUCKETS))
+def customer_changes(sales: DataFrame) -> DataFrame:
+    """What some sales contribute to the curated ``avg_transaction``."""
+    return metrics.with_average(metrics.customer_totals(sales))
 
 
 def product_changes(sales: DataFrame) -> DataFrame:
@@ -65,15 +52,15 @@ def product_changes(sales: DataFrame) -> DataFrame:
 class SalesLake:
     """The clean, curated and serving layers under one root folder.
 
-    Both clean tables keep each export's rows in a folder of their own, so adding an export never
-    rewrites an earlier one.
+    Both clean tables and ``avg_transaction`` keep each export's rows in a folder of their own, so
+    adding an export never rewrites an earlier one.
     """
 
     spark: SparkSession
     root: str
 
     def clean_path(self, export_id: str | None = None) -> str:
-        """The clean table, or one export's part of it, partitioned by ``sale_month``."""
+        """The clean table, or one export's part of it. Its files are sorted by date."""
         return _export_folder(f"{self.root}/clean/parquet", export_id)
 
     def by_category_path(self, export_id: str | None = None) -> str:
@@ -98,20 +85,9 @@ class SalesLake:
         return f"{self.root}/quarantine"
 
     @property
-    def customers(self) -> UpsertTable:
-        """The curated ``avg_transaction``, which keeps its sums so that exports can be added."""
-        return UpsertTable(
-            self.spark,
-            self.curated_path("avg_transaction"),
-            keys=["customer_id"],
-            partition="bucket",
-            rules={
-                "sale_rows": operator.add,
-                "total_amount": operator.add,
-                "first_load": keep_stored,
-            },
-            derive=metrics.with_average,
-        )
+    def customers_path(self) -> str:
+        """The curated ``avg_transaction``, with one row per customer and export."""
+        return self.curated_path("avg_transaction")
 
     @property
     def products(self) -> UpsertTable:
@@ -125,7 +101,7 @@ class SalesLake:
         )
 
     def read_clean(self, export_id: str | None = None) -> DataFrame:
-        """The stored clean sales with their partition columns, or those that one export added."""
+        """The stored clean sales with their ``export_id``, or those that one export added."""
         return read_table(self.spark, self.clean_path(export_id), schema_if_empty=_STORED_SALE)
 
     def read_by_category(self) -> DataFrame:
@@ -137,9 +113,11 @@ class SalesLake:
         path = self.by_category_path()
         return read_by_text(self.spark, path, CLEAN_SALE, "category", category, below=["export_id"])
 
-    def read_customers(self) -> DataFrame:
-        """The rows of ``customers``."""
-        return self.spark.read.schema(_STORED_CUSTOMER).parquet(self.customers.path)
+    def read_customers(self, *more: Column) -> DataFrame:
+        """Each customer's sums and average over all exports, with any further aggregates."""
+        parts = self.spark.read.schema(_STORED_CUSTOMER).parquet(self.customers_path)
+        sums = (F.sum(name).alias(name) for name in ("sale_rows", "total_amount"))
+        return metrics.with_average(parts.groupBy("customer_id").agg(*sums, *more))
 
     def read_products(self) -> DataFrame:
         """The rows of ``products``."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillway.plans.execution import run_together
 from tillway.plans.workspace import working_folder
-from tillway.sales import batch, cleaning, incremental, metrics, serving
+from tillway.sales import batch, cleaning, habits, incremental, metrics, serving
 from tillway.sales.lake import SalesLake
 from tillway.sales.schema import RAW_SALE
 from tillway.sales.segments import customer_segments
@@ -77,6 +77,16 @@ def sales_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_segments(sales_clean(spark, data_dir))
 
 
+def sales_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy in each later month, and for how much."""
+    return habits.customer_retention(sales_clean(spark, data_dir))
+
+
+def sales_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that share at least two baskets, with their lift over chance."""
+    return habits.products_bought_together(cleaning.valid_sales(RAW_SALES.read(spark, data_dir)))
+
+
 def sales_daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily revenue series without gaps for each category."""
     return metrics.daily_category_revenue(sales_clean(spark, data_dir))

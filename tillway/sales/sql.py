@@ -107,3 +107,30 @@ SELECT customer_id, count(*) AS sale_rows, avg(total_amount) AS avg_transaction_
        CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated'
             ELSE 'unchanged' END AS change_kind
 FROM merged GROUP BY customer_id"""
+
+CUSTOMER_RETENTION = f"""{_WITH_CLEAN},
+dated AS (
+    SELECT *, date_trunc('month', transaction_date)::DATE AS sale_month,
+           min(date_trunc('month', transaction_date)::DATE) OVER (PARTITION BY customer_id)
+               AS cohort_month
+    FROM clean),
+grid AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers,
+           unnest(generate_series(cohort_month, (SELECT max(sale_month) FROM dated),
+                                  INTERVAL 1 MONTH))::DATE AS sale_month
+    FROM dated GROUP BY cohort_month)
+SELECT cohort_month, sale_month, cohort_customers, count(DISTINCT customer_id) AS active_customers,
+       active_customers / cohort_customers AS retention, coalesce(sum(total_amount), 0) AS revenue
+FROM grid LEFT JOIN dated USING (cohort_month, sale_month)
+GROUP BY cohort_month, sale_month, cohort_customers"""
+
+PRODUCT_PAIRS = f"""{_WITH_CLEAN},
+items AS (
+    SELECT DISTINCT (transaction_id, customer_id, transaction_date) AS basket, product
+    FROM clean WHERE product IS NOT NULL),
+counted AS (SELECT *, count(*) OVER (PARTITION BY product) AS baskets FROM items)
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS pair_baskets,
+       a.baskets AS baskets_a, b.baskets AS baskets_b,
+       count(*) * (SELECT count(DISTINCT basket) FROM items) / (a.baskets * b.baskets) AS lift
+FROM counted a JOIN counted b ON a.basket = b.basket AND a.product < b.product
+GROUP BY a.product, b.product, a.baskets, b.baskets HAVING count(*) >= 2"""

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillway.sources.writers import TIME_STATISTICS
+
 _SETTINGS = {
     # Results are the same in any zone; this one only decides how times are printed.
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TIME_STATISTICS,
     # A stream that runs for months must not keep the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the call site of every expression slows down the plans that each batch builds anew.

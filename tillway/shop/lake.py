@@ -9,7 +9,7 @@ from tillway.operators.cleaning import OnError, parse_timestamp
 from tillway.plans.workspace import materialize
 from tillway.shop.schema import LAKE_TRANSACTION, TRANSACTION_MESSAGE
 from tillway.sources.readers import read_lake
-from tillway.sources.writers import create_table
+from tillway.sources.writers import create_lake
 from tillway.streaming.ingest import ingest_json
 from tillway.streaming.sinks import Pace
 
@@ -58,7 +58,7 @@ def load_transactions(received: DataFrame, lake: str, strict: bool = False) -> N
         offenders = materialize(unreadable_times(received))
         if (example := offenders.first()) is not None:
             raise UnreadableTimes(offenders, example.bad_timestamp)
-    create_table(parse_timestamp(received.select(LAKE_TRANSACTION.names), on_error="null"), lake)
+    create_lake(parse_timestamp(received.select(LAKE_TRANSACTION.names), on_error="null"), lake)
 
 
 def read_transactions(spark: SparkSession, lake: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Live views of the shop feed."""
 
-import operator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillway.functions.times import utc_date
-from tillway.operators.aggregates import with_share
+from tillway.functions.times import DAY, bucket_start, utc_date
+from tillway.operators.aggregates import adding_up, with_share
 from tillway.operators.cleaning import parse_timestamp
 from tillway.operators.sets import union_all
-from tillway.shop import metrics
+from tillway.operators.timeseries import Span
+from tillway.shop import metrics, visits
 from tillway.shop.schema import RECEIVED_TRANSACTION
-from tillway.streaming.views import RollupView, SummaryView
+from tillway.streaming.views import CombinedView, Partials, SummaryView
 
 # 2^14 registers: at most 16 KB per city and day, for a standard error of 0.8%.
 _SHOPPER_SKETCH_BITS = 14
@@ -29,22 +30,39 @@ def _with_city_shares(totals: DataFrame) -> DataFrame:
     return union_all(cities, totals.where(~is_city))
 
 
-def _city_buckets(transactions: DataFrame) -> DataFrame:
-    buckets = metrics.bucket_totals(transactions, "city")
-    return buckets.withColumn("event_date", utc_date(F.col("bucket_start")))
+def _revenue_chart(
+    buckets: DataFrame, city: str | None = None, span: Span | None = None
+) -> DataFrame:
+    return metrics.trend_of_totals(metrics.buckets_of_city(buckets, city), span=span)
 
 
 def _shopper_sketches(transactions: DataFrame) -> DataFrame:
     timed = parse_timestamp(transactions.where(F.isnotnull("city")), on_error="drop")
-    return timed.groupBy("city", utc_date(F.col("timestamp")).alias("event_date")).agg(
+    return timed.groupBy("city", bucket_start(F.col("timestamp"), DAY).alias("day_start")).agg(
         metrics.transaction_count(),
         F.hll_sketch_agg(F.col("user_id").cast("long"), _SHOPPER_SKETCH_BITS).alias("sketch"),
     )
 
 
 def _estimate_shoppers(sketches: DataFrame) -> DataFrame:
-    return sketches.withColumn("approx_shoppers", F.hll_sketch_estimate("sketch")).drop("sketch")
+    return sketches.select(
+        "city",
+        utc_date(F.col("day_start")).alias("event_date"),
+        "transaction_count",
+        F.hll_sketch_estimate("sketch").alias("approx_shoppers"),
+    )
+
 
+_CITY_BUCKETS = Partials(
+    lambda transactions: metrics.bucket_totals(transactions, "city"),
+    adding_up("city", "bucket_start"),
+    time="bucket_start",
+)
+_NEWEST = Partials(metrics.latest_candidates, metrics.latest_candidates)
+_CITY_PRODUCTS = Partials(
+    lambda transactions: metrics.price_totals(transactions, "city", "product"),
+    adding_up("city", "product"),
+)
 
 # Transactions, revenue, average price and cities covered.
 KPIS = SummaryView(
@@ -57,23 +75,50 @@ KPIS = SummaryView(
 BREAKDOWNS = SummaryView(RECEIVED_TRANSACTION, _revenue_per_label, finish=_with_city_shares)
 
 # Transactions and revenue per city and 10 seconds. Late rows correct old buckets.
-REVENUE_TREND = RollupView(
+REVENUE_TREND = CombinedView(
     RECEIVED_TRANSACTION,
-    _city_buckets,
-    columns=["city", "price", "timestamp"],
-    keys=["city", "bucket_start"],
-    partition="event_date",
-    rules={"transaction_count": operator.add, "revenue": operator.add},
-    present=lambda buckets: buckets.drop("event_date"),
+    lambda transactions: transactions.select("city", "price", "timestamp"),
+    {"buckets": _CITY_BUCKETS},
+    present=lambda buckets: buckets,
 )
 
+# The same buckets, read as one city's or all rows' series without gaps.
+REVENUE_CHART = replace(REVENUE_TREND, present=_revenue_chart, options=["city", "span"])
+
 # An estimate of the distinct shoppers per city and day, from one sketch each.
-CITY_SHOPPERS = RollupView(
+CITY_SHOPPERS = CombinedView(
     RECEIVED_TRANSACTION,
-    _shopper_sketches,
-    columns=["user_id", "city", "timestamp"],
-    keys=["city", "event_date"],
-    partition="event_date",
-    rules={"transaction_count": operator.add, "sketch": F.hll_union},
+    lambda transactions: transactions.select("user_id", "city", "timestamp"),
+    {
+        "sketches": Partials(
+            _shopper_sketches,
+            adding_up("city", "day_start", sketch=F.hll_union_agg),
+            time="day_start",
+        )
+    },
     present=_estimate_shoppers,
 )
+
+# The newest transactions of each city and of all together.
+LATEST = CombinedView(
+    RECEIVED_TRANSACTION,
+    lambda transactions: transactions.drop("arrived_at"),
+    {"newest": _NEWEST},
+    present=lambda newest: metrics.latest_per_choice(newest),
+)
+
+# Each shopper's visits. A late purchase extends a visit or joins two.
+VISITS = CombinedView(
+    RECEIVED_TRANSACTION,
+    lambda transactions: transactions.select("user_id", "price", "timestamp"),
+    {"joined": Partials(visits.shopper_visits, visits.join_visits, time="visit_start")},
+    present=lambda joined: joined,
+)
+
+# What all panels of the dashboard are made of. It reads as every choice's KPIs and products.
+DASHBOARD = CombinedView(
+    RECEIVED_TRANSACTION,
+    lambda transactions: parse_timestamp(transactions.drop("arrived_at"), on_error="null"),
+    {"totals": _CITY_PRODUCTS, "buckets": _CITY_BUCKETS, "newest": _NEWEST},
+    present=lambda totals, **_: metrics.figures_per_choice(totals),
+)

@@ -4,17 +4,17 @@ Every row counts, also repeats and rows without a valid time. Null and NaN price
 a sum of no prices is 0. Times may be text or already parsed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillway.functions.labels import count_label, money_label
 from tillway.functions.measures import nan_as_null, sum_or_zero
 from tillway.operators.aggregates import breakdown, with_share
-from tillway.operators.cleaning import parse_timestamp
+from tillway.operators.cleaning import filter_dimension, parse_timestamp
 from tillway.operators.ranking import latest, newest_first, number_rows, rank_by, top_k_per_group
-from tillway.operators.sets import union_all
+from tillway.operators.sets import stack, union_all
 from tillway.operators.statistics import frequent_values
-from tillway.operators.timeseries import fill_gaps, per_bucket
+from tillway.operators.timeseries import Span, fill_gaps, per_bucket
 from tillway.plans.workspace import materialize
 from tillway.shop.schema import LAKE_TRANSACTION
 
@@ -33,10 +33,14 @@ def revenue(amount: str = "price") -> Column:
     return sum_or_zero(nan_as_null(amount)).alias("revenue")
 
 
+def price_measures() -> list[Column]:
+    """The aggregates ``transaction_count``, ``priced_count`` and ``revenue``."""
+    return [transaction_count(), F.count(nan_as_null("price")).alias("priced_count"), revenue()]
+
+
 def price_totals(transactions: DataFrame, *keys: str) -> DataFrame:
-    """``transaction_count``, ``priced_count`` and ``revenue`` per key, of a table or a stream."""
-    priced_count = F.count(nan_as_null("price")).alias("priced_count")
-    return transactions.groupBy(*keys).agg(transaction_count(), priced_count, revenue())
+    """The ``price_measures`` per key, of a table or a stream."""
+    return transactions.groupBy(*keys).agg(*price_measures())
 
 
 def _kpis() -> list[Column]:
@@ -77,13 +81,36 @@ def with_labels(kpis: DataFrame) -> DataFrame:
 
 def kpis_by_city(transactions: DataFrame) -> DataFrame:
     """The KPIs of each city, and those of all rows on the one row marked ``all_cities``."""
-    totals = materialize(price_totals(transactions, "city"))
+    return _kpis_per_choice(materialize(price_totals(transactions, "city")))
+
+
+def _kpis_per_choice(totals: DataFrame) -> DataFrame:
     return union_all(
         breakdown(totals, "city", *_kpis()).select(F.lit(False).alias("all_cities"), "*"),
         kpis_of_totals(totals).withColumn("all_cities", F.lit(True)),
     )
 
 
+def figures_per_choice(totals: DataFrame) -> DataFrame:
+    """The KPIs and ranked products of each city and of all, from totals by city and product."""
+    kpis = _kpis_per_choice(totals).unpivot(["all_cities", "city"], None, "label", "amount")
+    sold = totals.where(F.isnotnull("product")).select("city", "product", "revenue")
+    choices = union_all(
+        sold.where(F.isnotnull("city")), breakdown(sold, "product", revenue("revenue"))
+    )
+    # The catalogue bounds the rows of a choice.
+    rank = F.row_number().over(Window.partitionBy("city").orderBy("revenue", "product"))
+    products = choices.select(
+        F.isnull("city").alias("all_cities"),
+        "city",
+        F.col("product").alias("label"),
+        F.col("revenue").alias("amount"),
+        rank.alias("rank_no"),
+    )
+    figures = stack({"kpi": kpis, "product": products}, "section")
+    return figures.select("all_cities", "city", "section", "label", "amount", "rank_no")
+
+
 def product_revenue(transactions: DataFrame, amount: str = "price") -> DataFrame:
     """Products ranked by ``revenue``, smallest first, as a horizontal bar chart stacks them."""
     return rank_by(
@@ -107,14 +134,24 @@ def bucket_totals(transactions: DataFrame, *keys: str, seconds: int = TREND_SECO
     return per_bucket(timed, seconds, transaction_count(), revenue(), keys=keys)
 
 
-def trend_of_totals(buckets: DataFrame, seconds: int = TREND_SECONDS) -> DataFrame:
+def trend_of_totals(
+    buckets: DataFrame, seconds: int = TREND_SECONDS, span: Span | None = None
+) -> DataFrame:
     """``revenue_trend`` from ``bucket_totals`` without keys."""
-    return fill_gaps(buckets.select("bucket_start", "revenue"), seconds)
+    return fill_gaps(buckets.select("bucket_start", "revenue"), seconds, span=span)
 
 
-def revenue_trend(transactions: DataFrame, seconds: int = TREND_SECONDS) -> DataFrame:
-    """``revenue`` per time bucket, as a series without gaps."""
-    return trend_of_totals(bucket_totals(transactions, seconds=seconds), seconds)
+def buckets_of_city(city_buckets: DataFrame, city: str | None) -> DataFrame:
+    """From ``bucket_totals`` by city, the ``revenue`` per bucket of one city or of all rows."""
+    chosen = filter_dimension(city_buckets, "city", city)
+    return chosen.groupBy("bucket_start").agg(F.sum("revenue").alias("revenue"))
+
+
+def revenue_trend(
+    transactions: DataFrame, seconds: int = TREND_SECONDS, span: Span | None = None
+) -> DataFrame:
+    """``revenue`` per time bucket, as a series without gaps over all times or a ``span``."""
+    return trend_of_totals(bucket_totals(transactions, seconds=seconds), seconds, span)
 
 
 def _displayed(transactions: DataFrame) -> DataFrame:
@@ -128,10 +165,27 @@ def latest_transactions(transactions: DataFrame, n: int = LATEST_TRANSACTIONS) -
 
 def latest_per_city(transactions: DataFrame, n: int = LATEST_TRANSACTIONS) -> DataFrame:
     """``latest_transactions`` for each city."""
-    rows = _displayed(transactions).where(F.isnotnull("city"))
+    return _numbered_per_city(transactions.where(F.isnotnull("city")), n)
+
+
+def _numbered_per_city(transactions: DataFrame, n: int) -> DataFrame:
+    rows = _displayed(transactions)
     return top_k_per_group(rows, "city", newest_first(rows.drop("city").columns), n, "row_no")
 
 
+def latest_candidates(transactions: DataFrame, n: int = LATEST_TRANSACTIONS) -> DataFrame:
+    """The n newest of each city and of the rows without one; any choice's newest are among them."""
+    return _numbered_per_city(transactions, n).select(LAKE_TRANSACTION.names)
+
+
+def latest_per_choice(transactions: DataFrame, n: int = LATEST_TRANSACTIONS) -> DataFrame:
+    """The n newest of each ``chosen_city``, and those of all rows, marked ``all_cities``."""
+    per_city = latest_per_city(transactions, n).withColumn("chosen_city", F.col("city"))
+    choices = union_all(per_city, latest_transactions(transactions, n))
+    all_cities = F.isnull("chosen_city").alias("all_cities")
+    return choices.select(all_cities, "chosen_city", "row_no", *LAKE_TRANSACTION.names)
+
+
 def heavy_shoppers(transactions: DataFrame, share: float = HEAVY_SHOPPER_SHARE) -> DataFrame:
     """The accounts behind at least ``share`` of all transactions that have an account.
 

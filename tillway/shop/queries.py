@@ -5,13 +5,14 @@ ones read the table as a stream until they have caught up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillway.operators.aggregates import dimension_values
-from tillway.operators.sets import stack
+from tillway.operators.sets import stack, union_all
 from tillway.plans.workspace import working_folder
 from tillway.shop import live, metrics
 from tillway.shop.lake import UnreadableTimes, load_transactions, unreadable_times
-from tillway.shop.report import run_transaction_report
+from tillway.shop.report import run_live_transaction_report, run_transaction_report
 from tillway.shop.schema import RECEIVED_TRANSACTION
 from tillway.sources.catalog import Table
 from tillway.streaming.views import LiveView
@@ -121,3 +122,32 @@ def live_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_approx_city_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct shoppers per city and day, kept current by a stream."""
     return _caught_up(live.CITY_SHOPPERS, spark, data_dir)
+
+
+def live_transaction_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 newest transactions of each city and of all together, kept current by a stream."""
+    return _caught_up(live.LATEST, spark, data_dir)
+
+
+def live_revenue_chart_series(
+    spark: SparkSession, data_dir: str, city: str = "Teluvara"
+) -> DataFrame:
+    """The 10-second revenue charts of all cities and of one, without gaps, from a live view."""
+    folder = working_folder(spark, "shop-view")
+    everywhere = live.REVENUE_CHART.catch_up(TRANSACTIONS.stream(spark, data_dir), folder)
+    chosen = live.REVENUE_CHART.read(spark, folder, city=city).withColumn("city", F.lit(city))
+    all_cities = F.isnull("city").alias("all_cities")
+    return union_all(everywhere, chosen).select(all_cities, "city", "bucket_start", "revenue")
+
+
+def live_shopper_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's visits, which a pause of over half an hour ends, kept current by a stream."""
+    return _caught_up(live.VISITS, spark, data_dir)
+
+
+def live_transaction_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the dashboard up to date and deliver it; return each choice's KPIs and products."""
+    folder = working_folder(spark, "shop-dashboard")
+    figures = live.DASHBOARD.catch_up(TRANSACTIONS.stream(spark, data_dir), f"{folder}/view")
+    run_live_transaction_report(spark, f"{folder}/view", f"{folder}/report")
+    return figures

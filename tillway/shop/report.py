@@ -1,46 +1,74 @@
-"""Everything that the shop dashboard shows, from one snapshot of the lake."""
+"""Everything that the shop dashboard shows, from one snapshot of the lake or of its live view."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillway.operators.aggregates import dimension_values
+from tillway.functions.times import bucket_start
+from tillway.operators.aggregates import dimension_values, totals_from_one_scan
 from tillway.operators.cleaning import filter_dimension
-from tillway.operators.timeseries import newest_stretch
-from tillway.plans.execution import run_together
+from tillway.operators.timeseries import Span, newest_stretch
 from tillway.plans.workspace import materialize
-from tillway.shop import metrics
+from tillway.shop import live, metrics
 from tillway.shop.lake import ingest_transactions, read_transactions
-from tillway.sources.reports import deliver
+from tillway.sources.reports import Panels, deliver
 from tillway.streaming.sinks import CATCH_UP
 
 
+def _panels(all_totals: DataFrame, buckets: DataFrame, city: str | None, span: Span | None) -> Panels:
+    totals = filter_dimension(all_totals, "city", city)
+    return {
+        "kpis": lambda: metrics.with_labels(metrics.kpis_of_totals(totals)),
+        "cities": lambda: dimension_values(all_totals, "city"),
+        "product_revenue": lambda: metrics.product_revenue(totals, "revenue"),
+        "city_revenue": lambda: metrics.city_revenue_share(totals, "revenue"),
+        "revenue_trend": lambda: metrics.trend_of_totals(buckets, span=span),
+    }
+
+
 def run_transaction_report(
-    spark: SparkSession, lake: str, output: str, city: str | None = None
+    spark: SparkSession, lake: str, output: str, city: str | None = None, span: Span | None = None
 ) -> dict[str, DataFrame]:
     """Store the dashboard's tables under ``output`` and return them by name.
 
-    With a ``city``, all tables but the list of ``cities`` cover only that one. A missing or empty
-    lake gives zero KPIs and empty tables. Only two narrow scans cover the whole lake: the counts
-    per bucket tell where the newest transactions lie, and just those are read in full.
+    With a ``city``, all tables but the list of ``cities`` cover only that one. A ``span`` fixes
+    the ends of the trend. A missing or empty lake gives zero KPIs and empty tables. One scan covers
+    the lake: its counts per bucket tell where the newest transactions lie, and just those are
+    read again.
     """
     everywhere = read_transactions(spark, lake)
-    chosen = filter_dimension(everywhere, "city", city)
-    all_totals, buckets = run_together(
-        spark,
-        lambda: materialize(metrics.price_totals(everywhere, "city", "product")),
-        lambda: materialize(metrics.bucket_totals(chosen)),
+    is_chosen = F.lit(True) if city is None else F.col("city") == city
+    bucket = F.when(is_chosen, bucket_start(F.col("timestamp"), metrics.TREND_SECONDS))
+    totals, buckets = totals_from_one_scan(
+        everywhere.withColumn("bucket_start", bucket),
+        ["city", "product"],
+        ["bucket_start"],
+        *metrics.price_measures(),
+        # With this the scan reads every column, so it skips the same files as the newest rows do.
+        F.count("user_id").alias("with_account"),
     )
-    totals = filter_dimension(all_totals, "city", city)
-    tables = {
-        "kpis": lambda: metrics.with_labels(metrics.kpis_of_totals(totals)),
-        "cities": lambda: dimension_values(all_totals, "city"),
-        "product_revenue": lambda: metrics.product_revenue(totals, "revenue"),
-        "city_revenue": lambda: metrics.city_revenue_share(totals, "revenue"),
-        "revenue_trend": lambda: metrics.trend_of_totals(buckets),
-        "latest_transactions": lambda: metrics.latest_transactions(
-            newest_stretch(chosen, buckets, "transaction_count", metrics.LATEST_TRANSACTIONS)
-        ),
+    buckets = buckets.where(F.isnotnull("bucket_start"))
+
+    def latest() -> DataFrame:
+        chosen = filter_dimension(everywhere, "city", city)
+        stretch = newest_stretch(chosen, buckets, "transaction_count", metrics.LATEST_TRANSACTIONS)
+        return metrics.latest_transactions(stretch)
+
+    panels = {**_panels(totals, buckets, city, span), "latest_transactions": latest}
+    return deliver(spark, output, panels)
+
+
+def run_live_transaction_report(
+    spark: SparkSession, folder: str, output: str, city: str | None = None, span: Span | None = None
+) -> dict[str, DataFrame]:
+    """The tables of ``run_transaction_report``, from the folder of the view ``live.DASHBOARD``."""
+    stored = live.DASHBOARD.snapshot(spark, folder)
+    buckets = metrics.buckets_of_city(stored["buckets"], city)
+    newest = filter_dimension(stored["newest"], "city", city)
+    panels = {
+        **_panels(materialize(stored["totals"]), buckets, city, span),
+        "latest_transactions": lambda: metrics.latest_transactions(newest),
     }
-    return deliver(spark, output, tables)
+    return deliver(spark, output, panels)
 
 
 def refresh_transaction_kpis(

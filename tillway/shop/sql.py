@@ -85,3 +85,42 @@ SELECT 'product', product, NULL, {REVENUE}
 FROM ({_ONE_CITY}) WHERE product IS NOT NULL GROUP BY product
 UNION ALL
 SELECT 'trend', NULL, * FROM ({series_without_gaps(_ONE_CITY, 10, REVENUE, "revenue")})"""
+
+_CHOICES = f"""
+SELECT true AS all_cities, NULL::VARCHAR AS chosen_city, * FROM ({PARSED_TRANSACTIONS})
+UNION ALL SELECT false, city, * FROM ({PARSED_TRANSACTIONS}) WHERE city IS NOT NULL"""
+
+LATEST_PER_CHOICE = f"""
+SELECT all_cities, chosen_city,
+       row_number() OVER (PARTITION BY chosen_city ORDER BY {_NEWEST_FIRST})::INT AS row_no,
+       user_id, product, price, city, "timestamp"
+FROM ({_CHOICES}) QUALIFY row_no <= 20"""
+
+FIGURES_PER_CHOICE = f"""
+SELECT all_cities, city, 'kpi' AS section,
+       unnest(['total_transactions', 'total_revenue', 'avg_transaction', 'cities_covered'])
+           AS label,
+       unnest([total_transactions, total_revenue, avg_transaction, cities_covered]) AS amount,
+       NULL::INT AS rank_no
+FROM ({KPIS_BY_CITY})
+UNION ALL
+SELECT all_cities, chosen_city, 'product', product, {REVENUE},
+       row_number() OVER (PARTITION BY chosen_city ORDER BY {REVENUE}, product)::INT
+FROM ({_CHOICES}) WHERE product IS NOT NULL GROUP BY all_cities, chosen_city, product"""
+
+REVENUE_CHARTS = f"""
+SELECT true AS all_cities, NULL::VARCHAR AS city, * FROM ({REVENUE_TREND})
+UNION ALL
+SELECT false, 'Teluvara', * FROM ({series_without_gaps(_ONE_CITY, 10, REVENUE, "revenue")})"""
+
+SHOPPER_VISITS = f"""
+WITH paused AS (
+    SELECT *, epoch_us("timestamp") - lag(epoch_us("timestamp"))
+              OVER (PARTITION BY user_id ORDER BY "timestamp") > 1800 * 1000000 AS opens
+    FROM ({PARSED_TRANSACTIONS}) WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY "timestamp") AS visit_no
+    FROM paused)
+SELECT user_id, min("timestamp") AS visit_start, max("timestamp") AS visit_end,
+       count(*) AS transaction_count, {REVENUE} AS revenue
+FROM numbered GROUP BY user_id, visit_no"""

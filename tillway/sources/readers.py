@@ -11,9 +11,15 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from tillway.sources import filesystem
+from tillway.sources.messages import parse_messages
 
-# Spark's JSON parser otherwise takes single quotes, and reads the text "NaN" as a number.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default a stream ignores files dated a week before the newest it has seen, such as a replayed
+# backlog. Without that limit it remembers every file name, at some 200 bytes each.
+_ANY_FILE_AGE = "36500d"
+
+ROW_PLACE = (
+    StructType().add("file_name", "string").add("file_size", "long").add("row_index", "long")
+)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -47,18 +53,25 @@ def read_table(
 
 
 def read_lake(
-    spark: SparkSession, path: str, schema: StructType, skip_corrupt: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    skip_corrupt: bool = False,
+    with_place: bool = False,
 ) -> DataFrame:
     """Take a snapshot of a Parquet folder; a missing or empty one gives no rows.
 
     The list of files is fixed by this call, so all results drawn from the frame agree even while
     a stream appends. Of a stream's folder only committed files are read. Columns are matched by
     name, and are null in files that lack them. ``skip_corrupt`` passes over unreadable files.
+    ``with_place`` adds the columns of ``ROW_PLACE``, which tell equal rows apart.
     """
+    place = ROW_PLACE if with_place else StructType()
     if not filesystem.exists(spark, path):
-        return empty_frame(spark, schema)
+        return empty_frame(spark, StructType([*schema, *place]))
     reader = spark.read.schema(schema).option("ignoreCorruptFiles", skip_corrupt)
-    return reader.parquet(path, pathGlobFilter="*.parquet").select(schema.names)
+    rows = reader.parquet(path, pathGlobFilter="*.parquet")
+    return rows.select(*schema.names, *(f"_metadata.{name}" for name in place.names))
 
 
 def read_partitions(
@@ -89,10 +102,15 @@ def read_matching_partitions(path: str, rows: DataFrame, column: str) -> DataFra
     return read_partitions(rows.sparkSession, path, rows.schema, column, [v for (v,) in touched])
 
 
+def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``read_json_stream`` gives for the files that a folder holds now."""
+    return parse_messages(spark.read.schema("body string").text(path).select("body"), schema)
+
+
 def _file_stream(
     spark: SparkSession, schema: StructType, max_files: int | None
 ) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
@@ -101,10 +119,11 @@ def read_json_stream(
 ) -> DataFrame:
     """Stream the JSON-lines files that land in a folder, oldest first.
 
-    A batch takes at most ``max_files`` files, or all new ones. Missing and unfit fields become
-    null, a broken line gives an all-null row and a blank line none.
+    A batch takes at most ``max_files`` files, or all new ones, whatever their dates. Missing and
+    unfit fields become null. A blank line gives no row, and any other that is not exactly one
+    JSON object an all-null one.
     """
-    return _file_stream(spark, schema, max_files).options(**STRICT_JSON).json(path)
+    return parse_messages(read_line_stream(spark, path, max_files).select("body"), schema)
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

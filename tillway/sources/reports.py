@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillway.plans.execution import run_together
 from tillway.sources.writers import store_table
 
+# How to make each table of a report, by its name.
+Panels = Mapping[str, Callable[[], DataFrame]]
 
-def deliver(
-    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, DataFrame]:
+
+def deliver(spark: SparkSession, folder: str, tables: Panels) -> dict[str, DataFrame]:
     """Make and store all tables at once, each as ``folder/<name>``, and return them as stored."""
 
     def store(name: str) -> DataFrame:

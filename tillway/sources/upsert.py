@@ -45,6 +45,13 @@ class UpsertTable:
         write_table(self.derive(rows), self.path, [self.partition])
         self._mark("applied", load_id)
 
+    def claim(self, load_id: str, fingerprint: str) -> None:
+        """Tie a load id to its content, and refuse it if it was used for other content."""
+        folder = f"{self.path}/_loads/content/load-{quote(load_id, safe='')}"
+        if set(filesystem.matching_names(self.spark, f"{folder}/is-*")) - {f"is-{fingerprint}"}:
+            raise ValueError(f"the load id {load_id!r} is taken by a load with other rows")
+        filesystem.touch(self.spark, f"{folder}/is-{fingerprint}")
+
     def merge_load(self, changes: DataFrame, load_id: str) -> None:
         """Merge a named load, unless the table has taken that load before."""
         begun, applied = self._marked("begun"), self._marked("applied")

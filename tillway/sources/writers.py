@@ -9,6 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillway.plans.execution import with_settings
+
+# Unlike the default INT96, this encoding has statistics, so time filters skip row groups and pages.
+TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A filter on the column that a file is sorted by reads whole pages.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 def cluster_for_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, so that it is written as few, well-sized files.
@@ -23,9 +30,15 @@ def create_table(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path, mode="errorifexists")
 
 
+def create_lake(rows: DataFrame, path: str) -> None:
+    """Like ``create_table``, with each file in time order so that its newest rows read alone."""
+    create_table(with_settings(rows, TIME_STATISTICS).sortWithinPartitions("timestamp"), path)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet table whole, leaving no partition of its earlier content."""
-    write_clustered(cluster_for_write(rows, partition_by), path, partition_by)
+    writer = cluster_for_write(rows, partition_by).write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
@@ -34,9 +47,10 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_clustered(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Like ``write_table``, for rows that have been through ``cluster_for_write`` already."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
+def write_sorted(rows: DataFrame, path: str, by: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a Parquet table without a shuffle, such that filters on a column skip most of it."""
+    writer = rows.sortWithinPartitions(*partition_by, by).write
+    writer = writer.options(**SMALL_PAGES, partitionOverwriteMode="static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillway.functions.times import MINUTE
 from tillway.operators.cleaning import OnError, parse_timestamp
+from tillway.sources.messages import parse_messages
 from tillway.sources.readers import read_json_stream, read_line_stream
 from tillway.streaming.sinks import Pace, write_stream
 
@@ -18,19 +19,19 @@ from tillway.streaming.sinks import Pace, write_stream
 GRACE_SECONDS = 10 * MINUTE
 
 
-def _arrived_at() -> Column:
-    return F.col("_metadata.file_modification_time").alias("arrived_at")
-
-
 def read_landing(spark: SparkSession, landing: str, schema: StructType, pace: Pace) -> DataFrame:
     """Stream a landing folder's messages, with the time their file landed as ``arrived_at``."""
-    return read_json_stream(spark, landing, schema, pace.files_per_batch).select("*", _arrived_at())
+    return parse_messages(read_raw_landing(spark, landing, pace).drop("source_file"), schema)
 
 
 def read_raw_landing(spark: SparkSession, landing: str, pace: Pace) -> DataFrame:
     """Stream a landing folder's lines unparsed, as ``(source_file, arrived_at, body)``."""
     lines = read_line_stream(spark, landing, pace.files_per_batch)
-    return lines.select(F.col("_metadata.file_name").alias("source_file"), _arrived_at(), "body")
+    return lines.select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        "body",
+    )
 
 
 def ingest_json(

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillway.plans.execution import session_setting
+from tillway.plans.execution import session_setting, with_settings
+from tillway.sources.writers import TIME_STATISTICS
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,8 @@ BACK_TO_BACK = Pace(interval="0 seconds")
 
 
 def _writer(stream: DataFrame, checkpoint: str, pace: Pace) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    writer = with_settings(stream, TIME_STATISTICS).writeStream
+    writer = writer.option("checkpointLocation", checkpoint)
     if pace.interval is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=pace.interval)

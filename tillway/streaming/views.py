@@ -2,31 +2,32 @@
 
 The kinds differ in where their memory lives. What is keyed by a dimension, or closed by a
 watermark, stays in Spark's state store. What grows with time and must take any late row lives in
-the stored table itself, so a batch costs only the dates it touches and executors hold no history.
+the stored table itself, so executors hold no history.
 
 A view owns one folder with both its checkpoint and its table, so the two cannot be mismatched.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillway.functions.times import DAY
 from tillway.operators.cleaning import drop_exact_duplicates
 from tillway.operators.merging import MergeRule
 from tillway.operators.ranking import recent
 from tillway.operators.sets import unseen_rows
-from tillway.plans.execution import cached, session_setting
-from tillway.sources import filesystem
+from tillway.operators.timeseries import covering_filter, occupied_seconds
+from tillway.plans.execution import cached, run_together, with_settings
+from tillway.sources.appended import AppendedTable
 from tillway.sources.published import PublishedTable
-from tillway.sources.readers import empty_frame, read_lake, read_matching_partitions
+from tillway.sources.readers import empty_frame, read_lake
 from tillway.sources.upsert import UpsertTable
-from tillway.sources.writers import replace_partitions
 from tillway.streaming.sinks import CATCH_UP, Pace, write_batches, write_stream
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -47,15 +48,15 @@ def _checkpoint(folder: str) -> str:
     return f"{folder}/checkpoint"
 
 
-def _small_state(spark: SparkSession) -> AbstractContextManager:
-    """Start a stream with few state partitions.
+def _with_small_state(stream: DataFrame) -> DataFrame:
+    """A stream that will start with few state partitions.
 
     Each one costs a file per batch and the checkpoint fixes their number for good, so state of a
     few thousand keys must not inherit a shuffle width that is tuned for large tables.
     """
-    cores = spark.sparkContext.defaultParallelism
+    cores = stream.sparkSession.sparkContext.defaultParallelism
     partitions = min(max(cores // 2, _MIN_STATE_PARTITIONS), _MAX_STATE_PARTITIONS)
-    return session_setting(spark, "spark.sql.shuffle.partitions", str(partitions))
+    return with_settings(stream, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 @dataclass(frozen=True)
@@ -103,8 +104,7 @@ class ClosedWindowView(AppendView):
     """Windows of a streaming aggregation, each appended once when the watermark closes it."""
 
     def start(self, stream: DataFrame, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-        with _small_state(stream.sparkSession):
-            return super().start(stream, folder, pace)
+        return super().start(_with_small_state(stream), folder, pace)
 
 
 @dataclass(frozen=True)
@@ -124,9 +124,8 @@ class SummaryView(LiveView):
                 table = PublishedTable(totals.sparkSession, _table(folder))
                 table.publish(self.finish(totals), batch_id)
 
-        running = self.transform(stream)
-        with _small_state(stream.sparkSession):
-            return write_batches(running, publish, _checkpoint(folder), pace, "complete")
+        running = self.transform(_with_small_state(stream))
+        return write_batches(running, publish, _checkpoint(folder), pace, "complete")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         stored = PublishedTable(spark, _table(folder)).read()
@@ -173,9 +172,8 @@ class UpsertView(LiveView):
             table = UpsertTable(changed.sparkSession, _table(folder), self.keys, self.partition)
             table.merge_batch(changed, batch_id)
 
-        running = self.transform(stream)
-        with _small_state(stream.sparkSession):
-            return write_batches(running, upsert, _checkpoint(folder), pace, "update")
+        running = self.transform(_with_small_state(stream))
+        return write_batches(running, upsert, _checkpoint(folder), pace, "update")
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return self.present(read_lake(spark, _table(folder), self._without_input(spark).schema))
@@ -186,7 +184,8 @@ class RollupView(UpsertView):
     """Totals per key and time, held in the stored table instead of streaming state.
 
     ``transform`` aggregates one batch on its own, and the outcome is added to the stored totals.
-    No row is ever too late, and yet nothing grows on the executors.
+    No row is ever too late, and yet nothing grows on the executors. A batch rewrites the
+    partitions that it touches, so this suits few keys whose stored rows must be final figures.
 
     Attributes:
         columns: The feed's columns that ``transform`` needs. Spark cannot prune a scan for what
@@ -211,34 +210,89 @@ class RollupView(UpsertView):
 
 
 @dataclass(frozen=True)
-class DistinctView(LiveView):
-    """Each distinct row once, however long after the first a copy arrives.
+class Partials:
+    """A table to which each batch contributes on its own.
 
-    A batch is compared with the stored rows of its own dates, and what is new goes into folders
-    named after the batch. A repeated batch ignores and replaces those, so it adds nothing twice.
+    Attributes:
+        of_batch: What some rows of the stream contribute.
+        combine, time: As in ``AppendedTable``.
+    """
+
+    of_batch: Transform
+    combine: Transform
+    time: str | None = None
+
+
+@dataclass(frozen=True)
+class CombinedView(LiveView):
+    """A result from tables of partial results, which are combined when they are read.
+
+    A batch only appends what it contributes and reads nothing stored, so its cost follows the
+    keys that it changes, however late its rows are. All tables are read as of the same batch.
+    Spark cannot prune a scan for what happens inside a batch, so ``transform`` picks the columns.
 
     Attributes:
-        partition: A date column that follows from the others. It is left out of the result.
+        present: Makes the result of the combined tables, which it takes by name.
+        options: What else ``present`` takes, such as a ``city`` or the ``span`` of a series.
     """
 
-    partition: str
+    tables: Mapping[str, Partials]
+    present: Callable[..., DataFrame]
+    options: Sequence[str] = ()
 
     def start(self, stream: DataFrame, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-        def add_unseen(rows: DataFrame, batch_id: int) -> None:
-            def store(new: DataFrame) -> None:
-                numbered = new.withColumn("batch_id", F.lit(batch_id))
-                replace_partitions(numbered, _table(folder), [self.partition, "batch_id"])
+        def append(name: str, rows: DataFrame, batch_id: int) -> None:
+            added = self.tables[name].of_batch(rows)
+            self._stored(name, added, folder).append(added, batch_id)
+
+        def append_all(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) if len(self.tables) > 1 else nullcontext(batch) as rows:
+                appends = (partial(append, name, rows, batch_id) for name in self.tables)
+                run_together(rows.sparkSession, *appends)
+
+        return write_batches(self.transform(stream), append_all, _checkpoint(folder), pace)
 
-            if not filesystem.exists(rows.sparkSession, _table(folder)):
-                store(drop_exact_duplicates(rows))
+    def snapshot(self, spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+        """The combined tables by name, as of the last batch that all of them hold."""
+        no_rows = self._without_input(spark)
+        stored = {n: self._stored(n, t.of_batch(no_rows), folder) for n, t in self.tables.items()}
+        batches = min(table.batches() for table in stored.values())
+        return {name: table.combine(table.read(batches)) for name, table in stored.items()}
+
+    def read(self, spark: SparkSession, folder: str, **options: object) -> DataFrame:
+        return self.present(**self.snapshot(spark, folder), **options)
+
+    def _stored(self, name: str, like: DataFrame, folder: str) -> AppendedTable:
+        table, path = self.tables[name], f"{_table(folder)}/{name}"
+        return AppendedTable(like.sparkSession, path, like.schema, table.combine, table.time)
+
+
+@dataclass(frozen=True)
+class DistinctView(LiveView):
+    """Each distinct row once, however long after the first a copy arrives.
+
+    Copies have the same ``timestamp``, which must not be null. The stored files are sorted by it,
+    so a batch reads only the pages around its own times before it appends what is new.
+    """
+
+    def start(self, stream: DataFrame, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        def add_unseen(rows: DataFrame, batch_id: int) -> None:
+            table = self._stored(rows, folder)
+            if batch_id == 0:
+                table.append(drop_exact_duplicates(rows), batch_id)
                 return
             with cached(drop_exact_duplicates(rows)) as offered:
-                numbered = offered.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                stored = read_matching_partitions(_table(folder), numbered, self.partition)
-                store(unseen_rows(offered, stored.where(F.col("batch_id") != batch_id)))
+                occupied = occupied_seconds(offered, "timestamp")
+                stored = table.read(batch_id, days={first // DAY for first, _ in occupied})
+                nearby = stored.where(covering_filter("timestamp", occupied))
+                table.append(unseen_rows(offered, nearby), batch_id)
 
         return write_batches(self.transform(stream), add_unseen, _checkpoint(folder), pace)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        stored = read_lake(spark, _table(folder), self._without_input(spark).schema)
-        return stored.drop(self.partition)
+        table = self._stored(self._without_input(spark), folder)
+        return table.read(table.batches())
+
+    def _stored(self, like: DataFrame, folder: str) -> AppendedTable:
+        spark = like.sparkSession
+        return AppendedTable(spark, _table(folder), like.schema, _unchanged, "timestamp")

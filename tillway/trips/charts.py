@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillway.operators.ranking import by_measure, recent, top_k_per_group
 from tillway.operators.sampling import uniform_sample
+from tillway.operators.sets import union_all
 from tillway.plans.workspace import materialize_with
 from tillway.trips.alerts import fare_anomalies
 from tillway.trips.metrics import breakdown_amounts, max_fare, total_fare, trip_count
@@ -42,6 +43,15 @@ def recent_breakdowns(trips: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     return ranked.select(*amounts.columns, "rank_no")
 
 
+def recent_panels(newest: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """The ``recent_breakdowns`` of some trips and the ``latest_anomalies`` of others, stacked."""
+    bars = recent_breakdowns(newest).select(
+        F.col("breakdown").alias("section"), F.col("rank_no").alias("row_no"), "label", "amount"
+    )
+    listed = latest_anomalies(anomalies).withColumnsRenamed({"trip_id": "label", "fare": "amount"})
+    return union_all(bars, listed.withColumn("section", F.lit("anomaly")))
+
+
 def chart_sample(trips: DataFrame, n: int = CHART_POINTS, seed: int = 0) -> DataFrame:
     """A fair and repeatable sample of n trips from the whole history."""
     return uniform_sample(trips, n, seed)

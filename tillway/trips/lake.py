@@ -9,17 +9,21 @@ from pyspark.sql.types import StructType
 
 from tillway.functions.times import iso_timestamp, utc_date
 from tillway.operators.cleaning import OnError, parse_timestamp
-from tillway.plans.execution import session_setting
+from tillway.plans.execution import with_settings
 from tillway.sources import filesystem
-from tillway.sources.readers import read_lake
-from tillway.sources.writers import create_table, replace_partitions, write_table
+from tillway.sources.published import PublishedTable
+from tillway.sources.readers import ROW_PLACE, read_lake
+from tillway.sources.writers import TIME_STATISTICS, create_lake, replace_partitions, write_table
 from tillway.streaming.ingest import ingest_json
 from tillway.streaming.sinks import BACK_TO_BACK, Pace
 from tillway.trips.metrics import timed_trips, total_fare
 from tillway.trips.schema import LAKE_TRIP, TRIP_MESSAGE
 
-# Shuffled bytes per compacted file. As Parquet they come to a few hundred megabytes.
-_BYTES_PER_FILE = "1g"
+_LARGE_FILES = {
+    "spark.sql.adaptive.enabled": "true",
+    # Shuffled bytes per compacted file. As Parquet they come to a few hundred megabytes.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g",
+}
 
 
 def ingest_trips(
@@ -39,12 +43,26 @@ def ingest_trips(
 
 def load_trips(received: DataFrame, lake: str) -> None:
     """Fill a new lake with received trips. Unreadable times become null."""
-    create_table(parse_timestamp(received.select(LAKE_TRIP.names), on_error="null"), lake)
+    create_lake(parse_timestamp(received.select(LAKE_TRIP.names), on_error="null"), lake)
+
+
+def repairs_of(spark: SparkSession, lake: str) -> PublishedTable:
+    """The trips that reconciliation has added to a lake, and the stored ones that it withdrew."""
+    return PublishedTable(spark, f"{lake}/_repairs")
 
 
 def read_trip_files(spark: SparkSession, lake: str, schema: StructType = LAKE_TRIP) -> DataFrame:
-    """A snapshot of all committed rows. Files may differ in the order and presence of columns."""
-    return read_lake(spark, lake, schema)
+    """A snapshot of all committed rows, with the lake's repairs applied.
+
+    Files may differ in the order and presence of columns.
+    """
+    repairs = repairs_of(spark, lake).read()
+    if repairs is None:
+        return read_lake(spark, lake, schema)
+    withdrawn = repairs.where("copies < 0").select(ROW_PLACE.names)
+    filed = read_lake(spark, lake, schema, with_place=True)
+    kept = filed.join(withdrawn, ROW_PLACE.names, "left_anti").select(schema.names)
+    return kept.unionByName(repairs.where("copies > 0").select(schema.names))
 
 
 def read_trips(spark: SparkSession, lake: str) -> DataFrame:
@@ -65,18 +83,15 @@ def compact_trips(
     if filesystem.overlap(spark, lake, target):
         raise ValueError(f"the compacted table {target} must not overlap the lake {lake}")
     # A plain read fails on a missing lake, which must not replace the target with nothing.
-    trips = spark.read.schema(LAKE_TRIP).parquet(lake).select(LAKE_TRIP.names)
+    spark.read.schema(LAKE_TRIP).parquet(lake)
+    trips = with_settings(read_trip_files(spark, lake), _LARGE_FILES | TIME_STATISTICS)
     time = F.col("timestamp")
     dated = trips.withColumn("trip_date", utc_date(time))
-    with (
-        session_setting(spark, "spark.sql.adaptive.enabled", "true"),
-        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _BYTES_PER_FILE),
-    ):
-        if since is None:
-            write_table(dated, target, ["trip_date"])
-        else:
-            is_due = time.isNull() | (time >= iso_timestamp(F.lit(since.isoformat())))
-            replace_partitions(dated.where(is_due), target, ["trip_date"])
+    if since is None:
+        write_table(dated, target, ["trip_date"])
+    else:
+        is_due = time.isNull() | (time >= iso_timestamp(F.lit(since.isoformat())))
+        replace_partitions(dated.where(is_due), target, ["trip_date"])
 
     stored = spark.read.schema(dated.schema).parquet(target)
     return stored.groupBy("trip_date").agg(

@@ -1,29 +1,30 @@
 """Live views of the trip feed. Only trips with a valid time count, however late they come."""
 
 import operator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillway.functions.keys import hash_bucket
 from tillway.functions.times import MINUTE, seconds_between, utc_date
-from tillway.operators.aggregates import breakdown
+from tillway.operators.aggregates import adding_up, breakdown
 from tillway.operators.alerts import fired_alerts
-from tillway.operators.ranking import newest_row, rank_by
-from tillway.operators.sets import union_all
-from tillway.operators.timeseries import fill_gaps, per_bucket
+from tillway.operators.ranking import by_measure, newest_row
+from tillway.operators.timeseries import Span, fill_gaps, per_bucket
 from tillway.streaming.ingest import GRACE_SECONDS
 from tillway.streaming.views import (
     AppendView,
     ClosedWindowView,
+    CombinedView,
     DistinctView,
+    Partials,
     RecentView,
     RollupView,
     SummaryView,
     UpsertView,
 )
-from tillway.trips import alerts, metrics
-from tillway.trips.charts import CHART_POINTS
+from tillway.trips import alerts, charts, metrics
 from tillway.trips.fares import overpriced_trips
 from tillway.trips.metrics import timed_trips, total_fare, trip_count
 from tillway.trips.schema import RECEIVED_TRIP
@@ -31,29 +32,43 @@ from tillway.trips.schema import RECEIVED_TRIP
 _LOCATION_BUCKETS = 8
 
 
-def _with_trip_date(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("trip_date", utc_date(F.col(time)))
+def _rank_each_breakdown(amounts: DataFrame) -> DataFrame:
+    # A chart has one row per key of the stream's state, which each batch republishes whole.
+    in_order = Window.partitionBy("breakdown").orderBy(*by_measure("amount", "label"))
+    return amounts.withColumn("rank_no", F.row_number().over(in_order))
 
 
-def _rank_each_breakdown(amounts: DataFrame) -> DataFrame:
-    ranked = (
-        rank_by(amounts.where(F.col("breakdown") == chart), "amount", "label")
-        for chart in ("fare_per_location", "vehicle_distribution")
+def _bucket_sums(seconds: int, measure: Callable[[], Column]) -> Partials:
+    return Partials(
+        lambda trips: per_bucket(trips, seconds, measure()), adding_up("bucket_start"), "bucket_start"
     )
-    return union_all(*ranked).select(*amounts.columns, "rank_no")
 
 
-def _minute_counts(trips: DataFrame) -> DataFrame:
-    return _with_trip_date(per_bucket(timed_trips(trips), MINUTE, trip_count()), "bucket_start")
+def _series(seconds: int, measure: Callable[[], Column], *columns: str) -> CombinedView:
+    """Only buckets with trips are stored; the gaps are filled when the view is read."""
+
+    def present(buckets: DataFrame, span: Span | None = None) -> DataFrame:
+        return fill_gaps(buckets, seconds, span=span)
+
+    return CombinedView(
+        RECEIVED_TRIP,
+        lambda trips: timed_trips(trips.select(*columns, "timestamp")),
+        {"buckets": _bucket_sums(seconds, measure)},
+        present,
+        options=["span"],
+    )
+
 
+def _newest(pick: Callable[[DataFrame], DataFrame]) -> Partials:
+    def unnumbered(trips: DataFrame) -> DataFrame:
+        return pick(trips).drop("row_no")
 
-def _bucket_fares(trips: DataFrame) -> DataFrame:
-    buckets = per_bucket(timed_trips(trips), metrics.TREND_SECONDS, total_fare())
-    return _with_trip_date(buckets, "bucket_start")
+    return Partials(unnumbered, unnumbered)
 
 
 def _location_hours(trips: DataFrame) -> DataFrame:
-    return _with_trip_date(alerts.hourly_alert_figures(timed_trips(trips)), "bucket_start")
+    hours = alerts.hourly_alert_figures(timed_trips(trips))
+    return hours.withColumn("trip_date", utc_date(F.col("bucket_start")))
 
 
 def _one_row_per_alert(hours: DataFrame) -> DataFrame:
@@ -137,27 +152,9 @@ LOCATION_HOUR_ALERTS = RollupView(
     present=_one_row_per_alert,
 )
 
-# Trips per minute. Only minutes with trips are stored; the gaps are filled when it is read.
-TRAFFIC_PER_MINUTE = RollupView(
-    RECEIVED_TRIP,
-    _minute_counts,
-    columns=["timestamp"],
-    keys=["bucket_start"],
-    partition="trip_date",
-    rules={"trip_count": operator.add},
-    present=lambda minutes: fill_gaps(minutes.drop("trip_date"), MINUTE),
-)
-
-# Fares per 10 seconds, stored and read like the trips per minute.
-MOBILITY_TREND = RollupView(
-    RECEIVED_TRIP,
-    _bucket_fares,
-    columns=["fare", "timestamp"],
-    keys=["bucket_start"],
-    partition="trip_date",
-    rules={"total_fare": operator.add},
-    present=lambda buckets: fill_gaps(buckets.drop("trip_date"), metrics.TREND_SECONDS),
-)
+# Trips per minute, and fares per 10 seconds.
+TRAFFIC_PER_MINUTE = _series(MINUTE, trip_count)
+MOBILITY_TREND = _series(metrics.TREND_SECONDS, total_fare, "fare")
 
 # Each location's running totals and newest trip.
 LOCATION_STATUS = UpsertView(
@@ -169,7 +166,7 @@ LOCATION_STATUS = UpsertView(
 )
 
 # The newest trips, which feed the recent charts and the live table.
-RECENT_TRIPS = RecentView(RECEIVED_TRIP, timed_trips, size=CHART_POINTS)
+RECENT_TRIPS = RecentView(RECEIVED_TRIP, timed_trips, size=charts.CHART_POINTS)
 
 # Every trip with an abnormal fare, with the time it arrived.
 FARE_ANOMALIES = AppendView(
@@ -177,8 +174,19 @@ FARE_ANOMALIES = AppendView(
 )
 
 # Each trip once. Trips are compared whole, since senders reuse ids after a restart.
-DISTINCT_TRIPS = DistinctView(
+DISTINCT_TRIPS = DistinctView(RECEIVED_TRIP, timed_trips)
+
+# What all panels of the dashboard are made of. It reads as the recent breakdowns and anomalies.
+DASHBOARD = CombinedView(
     RECEIVED_TRIP,
-    lambda trips: _with_trip_date(timed_trips(trips), "timestamp"),
-    partition="trip_date",
+    timed_trips,
+    {
+        "totals": Partials(
+            metrics.location_hour_totals, adding_up("location", "hour_of_day", max_fare=F.max)
+        ),
+        "minutes": _bucket_sums(MINUTE, trip_count),
+        "newest": _newest(charts.recent_sample),
+        "anomalies": _newest(charts.latest_anomalies),
+    },
+    present=lambda newest, anomalies, **_: charts.recent_panels(newest, anomalies),
 )

@@ -11,7 +11,7 @@ from tillway.functions.times import MINUTE, utc_hour
 from tillway.operators.aggregates import breakdown
 from tillway.operators.cleaning import parse_timestamp
 from tillway.operators.ranking import by_measure, rank_by, top_k
-from tillway.operators.timeseries import fill_gaps, per_bucket
+from tillway.operators.timeseries import Span, fill_gaps, per_bucket
 
 # A fare above this is abnormal.
 ANOMALY_FARE = 80_000
@@ -53,10 +53,14 @@ def _hour_of_day() -> Column:
     return utc_hour(F.col("timestamp")).alias("hour_of_day")
 
 
+def overview_measures() -> list[Column]:
+    """The aggregates that ``overview_of_totals`` reads."""
+    return [trip_count(), total_fare(), max_fare(), anomalies()]
+
+
 def location_hour_totals(trips: DataFrame) -> DataFrame:
     """The totals per location and hour of day behind ``overview``, of a table or a stream."""
-    per_cell = trips.groupBy("location", _hour_of_day())
-    return per_cell.agg(trip_count(), total_fare(), max_fare(), anomalies())
+    return trips.groupBy("location", _hour_of_day()).agg(*overview_measures())
 
 
 def overview_of_totals(totals: DataFrame) -> DataFrame:
@@ -155,11 +159,15 @@ def kpis_by_location(trips: DataFrame) -> DataFrame:
     )
 
 
-def traffic_per_window(trips: DataFrame, seconds: int = MINUTE) -> DataFrame:
-    """``trip_count`` per time bucket, as a series without gaps."""
-    return fill_gaps(per_bucket(trips, seconds, trip_count()), seconds)
+def traffic_per_window(
+    trips: DataFrame, seconds: int = MINUTE, span: Span | None = None
+) -> DataFrame:
+    """``trip_count`` per time bucket, as a series without gaps over all times or a ``span``."""
+    return fill_gaps(per_bucket(trips, seconds, trip_count()), seconds, span=span)
 
 
-def mobility_trend(trips: DataFrame, seconds: int = TREND_SECONDS) -> DataFrame:
-    """``total_fare`` per time bucket, as a series without gaps."""
-    return fill_gaps(per_bucket(trips, seconds, total_fare()), seconds)
+def mobility_trend(
+    trips: DataFrame, seconds: int = TREND_SECONDS, span: Span | None = None
+) -> DataFrame:
+    """``total_fare`` per time bucket, as a series without gaps over all times or a ``span``."""
+    return fill_gaps(per_bucket(trips, seconds, total_fare()), seconds, span=span)

@@ -15,7 +15,7 @@ from tillway.streaming.views import LiveView
 from tillway.trips import alerts, charts, fares, live, metrics, patterns, validation
 from tillway.trips.forecast import demand_forecast
 from tillway.trips.lake import load_trips
-from tillway.trips.report import run_trip_report
+from tillway.trips.report import run_live_trip_report, run_trip_report
 from tillway.trips.schema import RAW_MESSAGE, RECEIVED_TRIP
 from tillway.trips.summary import add_to_daily_summary
 
@@ -233,3 +233,11 @@ def live_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_fare_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that a stream has flagged as far dearer than the stored fare models predict."""
     return _caught_up(live.overpriced(trip_fare_model(spark, data_dir)), spark, data_dir)
+
+
+def live_trip_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the dashboard up to date and deliver it; return its recent bars and anomalies."""
+    folder = working_folder(spark, "trip-dashboard")
+    panels = live.DASHBOARD.catch_up(TRIPS.stream(spark, data_dir), f"{folder}/view")
+    run_live_trip_report(spark, f"{folder}/view", f"{folder}/report")
+    return panels

@@ -1,23 +1,24 @@
-"""Everything that the transport dashboard shows, from one snapshot of the lake."""
+"""Everything that the transport dashboard shows, from one snapshot of the lake or live view."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillway.functions.labels import count_label, hour_label, money_label
-from tillway.functions.times import MINUTE
-from tillway.operators.timeseries import fill_gaps, newest_stretch, per_bucket
+from tillway.functions.times import MINUTE, bucket_start, utc_hour
+from tillway.operators.aggregates import totals_from_one_scan
+from tillway.operators.timeseries import Span, fill_gaps, newest_stretch
 from tillway.plans.workspace import materialize
-from tillway.sources.reports import deliver
+from tillway.sources.reports import Panels, deliver
 from tillway.streaming.sinks import CATCH_UP
-from tillway.trips import charts, metrics
+from tillway.trips import charts, live, metrics
 from tillway.trips.alerts import fare_alert, volume_alert
 from tillway.trips.lake import ingest_trips, read_trips
 
 
-def headline(trips: DataFrame) -> DataFrame:
-    """One row with the KPIs, the state of both alerts and the texts of the dashboard's tiles."""
+def headline(totals: DataFrame) -> DataFrame:
+    """From ``location_hour_totals``, one row with the KPIs, both alerts and the tiles' texts."""
     return (
-        metrics.overview(trips)
+        metrics.overview_of_totals(totals)
         .withColumn("trip_count", F.col("total_trips"))
         .select(
             *metrics.KPI_COLUMNS,
@@ -30,28 +31,54 @@ def headline(trips: DataFrame) -> DataFrame:
     )
 
 
-def run_trip_report(spark: SparkSession, lake: str, output: str) -> dict[str, DataFrame]:
+def _panels(totals: DataFrame, minutes: DataFrame, newest: DataFrame, span: Span | None) -> Panels:
+    counts = minutes.select("bucket_start", "trip_count")
+    return {
+        "kpis": lambda: headline(totals),
+        "traffic_per_minute": lambda: fill_gaps(counts, MINUTE, span=span),
+        "recent_breakdowns": lambda: charts.recent_breakdowns(newest),
+        "recent_fare_series": lambda: charts.recent_fare_series(newest),
+        "latest_trips": lambda: charts.latest_trips(newest),
+    }
+
+
+def run_trip_report(
+    spark: SparkSession, lake: str, output: str, span: Span | None = None
+) -> dict[str, DataFrame]:
     """Store the dashboard's tables under ``output`` and return them by name.
 
-    A missing or empty lake gives zero KPIs and empty tables. Only two narrow scans cover the
-    whole lake: the counts per minute tell where the newest trips lie, and just those are read
-    in full.
+    A ``span`` fixes the ends of the traffic series. A missing or empty lake gives zero KPIs and
+    empty tables. One narrow scan covers the lake: its counts per minute tell where the newest
+    trips lie, and just those are read in full.
     """
-    trips = read_trips(spark, lake)
-    minutes = materialize(per_bucket(trips, MINUTE, metrics.trip_count(), metrics.anomalies()))
+    trips, time = read_trips(spark, lake), F.col("timestamp")
+    totals, minutes = totals_from_one_scan(
+        trips.withColumns({"hour_of_day": utc_hour(time), "bucket_start": bucket_start(time, MINUTE)}),
+        ["location", "hour_of_day"],
+        ["bucket_start"],
+        *metrics.overview_measures(),
+    )
     last_minutes = newest_stretch(trips, minutes, "trip_count", charts.CHART_POINTS)
     newest = materialize(charts.recent_sample(last_minutes).drop("row_no"))
-    tables = {
-        "kpis": lambda: headline(trips),
-        "traffic_per_minute": lambda: fill_gaps(minutes.drop("anomalies"), MINUTE),
-        "recent_breakdowns": lambda: charts.recent_breakdowns(newest),
-        "recent_fare_series": lambda: charts.recent_fare_series(newest),
-        "latest_trips": lambda: charts.latest_trips(newest),
+    panels = {
+        **_panels(totals, minutes, newest, span),
         "latest_anomalies": lambda: charts.latest_anomalies(
             newest_stretch(trips, minutes, "anomalies", charts.LATEST_ANOMALIES)
         ),
     }
-    return deliver(spark, output, tables)
+    return deliver(spark, output, panels)
+
+
+def run_live_trip_report(
+    spark: SparkSession, folder: str, output: str, span: Span | None = None
+) -> dict[str, DataFrame]:
+    """The tables of ``run_trip_report``, from the folder of the view ``live.DASHBOARD``."""
+    stored = live.DASHBOARD.snapshot(spark, folder)
+    panels = {
+        **_panels(stored["totals"], stored["minutes"], stored["newest"], span),
+        "latest_anomalies": lambda: charts.latest_anomalies(stored["anomalies"]),
+    }
+    return deliver(spark, output, panels)
 
 
 def refresh_trip_kpis(spark: SparkSession, landing: str, lake: str, checkpoint: str) -> DataFrame:

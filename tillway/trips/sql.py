@@ -157,6 +157,13 @@ RECENT_FARE_SERIES = f'SELECT row_no, "timestamp", trip_id, fare FROM ({RECENT_T
 
 RECENT_BREAKDOWNS = _breakdowns(RECENT_TRIPS)
 
+RECENT_PANELS = f"""
+SELECT breakdown AS section, rank_no AS row_no, label, amount FROM ({RECENT_BREAKDOWNS})
+UNION ALL BY NAME
+SELECT 'anomaly' AS section, row_no, trip_id AS label, fare AS amount,
+       vehicle_type, location, distance, "timestamp"
+FROM ({LATEST_ANOMALIES})"""
+
 DOWNSAMPLED_FARES = f"""{_WITH_TIMED},
 priced AS (
     SELECT floor(epoch("timestamp"))::BIGINT AS moment, fare FROM timed WHERE fare IS NOT NULL),

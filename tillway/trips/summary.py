@@ -2,33 +2,46 @@
 
 import operator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillway.functions.keys import row_hash
 from tillway.functions.times import utc_date
 from tillway.operators.merging import change_kind, keep_stored, stamp_load
+from tillway.plans.workspace import materialize_with
 from tillway.sources.readers import read_lake
 from tillway.sources.upsert import UpsertTable
 from tillway.trips.metrics import anomalies, timed_trips, total_fare, trip_count
+from tillway.trips.schema import LAKE_TRIP
 
 _KEYS = ["trip_date", "location"]
 _SUMS = ["trip_count", "total_fare", "anomalies"]
 
 
-def daily_summary(trips: DataFrame) -> DataFrame:
+def daily_summary(trips: DataFrame, *more: Column) -> DataFrame:
     """``trip_count``, ``total_fare`` and ``anomalies`` per UTC date and location, null included."""
     day = utc_date(F.col("timestamp")).alias("trip_date")
-    return timed_trips(trips).groupBy(day, "location").agg(trip_count(), total_fare(), anomalies())
+    per_day = timed_trips(trips).groupBy(day, "location")
+    return per_day.agg(trip_count(), total_fare(), anomalies(), *more)
 
 
 def add_to_daily_summary(trips: DataFrame, path: str, load_id: str) -> DataFrame:
     """Fold newly landed trips into the stored summary, rewriting only the dates they belong to.
 
-    A load that has been added before changes nothing. Returns the whole summary, with the
-    ``change_kind`` of each row under this load.
+    A load that has been added before changes nothing, and other trips under its id are refused.
+    Returns the whole summary, with the ``change_kind`` of each row under this load.
     """
     spark = trips.sparkSession
-    changes = stamp_load(daily_summary(trips), load_id)
+    # Trips repeat, so their hashes are added up; in an exclusive or, two copies would cancel.
+    hashes = row_hash(name for name in LAKE_TRIP.names if name in trips.columns)
+    days, [counted, checksum] = materialize_with(
+        daily_summary(trips, F.sum(hashes.cast("decimal(28, 0)")).alias("checksum")),
+        F.sum("trip_count"),
+        F.sum("checksum"),
+    )
+    changes = stamp_load(days.drop("checksum"), load_id)
     rules = {**dict.fromkeys(_SUMS, operator.add), "first_load": keep_stored}
-    UpsertTable(spark, path, _KEYS, "trip_date", rules).merge_load(changes, load_id)
+    table = UpsertTable(spark, path, _KEYS, "trip_date", rules)
+    table.claim(load_id, f"{counted}-trips-{checksum}")
+    table.merge_load(changes, load_id)
     return read_lake(spark, path, changes.schema).select(*_KEYS, *_SUMS, change_kind(load_id))

@@ -1,59 +1,38 @@
 """Validating trip messages on their way in: good ones go to the lake, the rest to a quarantine."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillway.operators.cleaning import count_copies, parse_timestamp
 from tillway.plans.execution import cached
-from tillway.sources.readers import STRICT_JSON, read_lake
+from tillway.sources.messages import inspect_messages, is_blank
+from tillway.sources.readers import read_lake
 from tillway.sources.writers import write_table
 from tillway.streaming.sinks import CATCH_UP, Pace, write_batches
 from tillway.trips.schema import RAW_MESSAGE, TRIP_MESSAGE
 
 ACCEPTED = "accepted"
 
-_DAMAGE = "_damage"
-_CHECKED_MESSAGE = StructType([*TRIP_MESSAGE]).add(_DAMAGE, "string")
 _OUTCOME = StructType([RAW_MESSAGE["message_id"]]).add("status", "string")
 
 
-def _is_one_object(body: Column) -> Column:
-    """Whether text is exactly one complete JSON object.
-
-    Spark's parser stops after the first value and overlooks what follows. So the text is put in
-    an array before a seal made of its own hash, and that seal has to come out second.
-    """
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    items = F.from_json(sealed, "array<struct<seal: string>>", STRICT_JSON)
-    return body.rlike(r"\A\s*\{") & F.get(items, 1)["seal"].eqNullSafe(seal)
-
-
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add the typed trip fields and the ``status`` of each message's ``body``.
 
     That is the first that applies of 'blank', 'broken_json', 'unfit_number', 'bad_time' and
     'accepted'. Text fields take any JSON value, so only a number can damage a complete object.
     """
-    body = F.col("body")
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": _DAMAGE}
-    parsed = messages.withColumn("_trip", F.from_json(body, _CHECKED_MESSAGE, options))
-    trips = parse_timestamp(parsed.select(*messages.columns, "_trip.*"), on_error="null")
-
-    # Nothing can follow an object whose only closing brace comes last, which spares nearly all
-    # messages a second parse.
-    up_to_brace = F.octet_length(F.substring_index(body, "}", 1)) + 1
-    is_plainly_whole = F.isnull(_DAMAGE) & (up_to_brace == F.octet_length(body))
+    trips = parse_timestamp(inspect_messages(messages, TRIP_MESSAGE), on_error="null")
     status = (
-        F.when(body.isNull() | (~is_plainly_whole & ~body.rlike(r"(?U)\S")), "blank")
-        .when(~is_plainly_whole & ~_is_one_object(body), "broken_json")
-        .when(F.isnotnull(_DAMAGE), "unfit_number")
+        F.when(is_blank(F.col("body")), "blank")
+        .when(~F.col("is_object"), "broken_json")
+        .when(F.col("has_unfit_field"), "unfit_number")
         .when(F.isnull("timestamp"), "bad_time")
         .otherwise(ACCEPTED)
     )
-    return trips.withColumn("status", status).drop(_DAMAGE)
+    return trips.withColumn("status", status).drop("is_object", "has_unfit_field")
 
 
 def validate_trips(

@@ -237,7 +237,7 @@ def _contested_rows(classed: DataFrame, percent: int, block_rows: int) -> DataFr
     )
     contested = stored(columns.where("first < last").drop("last"), "columns")
     rows = (
-        cells.join(broadcast_if_small(contested), "shingle")
+        cells.join(contested, "shingle")
         .groupBy("doc_id", "size", "class")
         .agg(F.sort_array(F.collect_set(F.struct("holders", "shingle", "first"))).alias("cells"))
         .where(100 * F.size("cells").cast("long") >= percent * F.col("size"))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillway.plans.workspace import materialize
+from tillway.plans.workspace import materialize, materialize_with
+
+_LINKS_PER_TASK = 250_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,16 +16,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     one's smallest, until only stars are left. Paths shrink by a constant factor per round, the
     number of links never grows, and no step gathers a node's neighbours in one place.
     """
-    links = materialize(links.select("node", "root"))
+    links, [count] = materialize_with(links.select("node", "root"), F.count("*"))
+    # There are usually far fewer links than the session's shuffle width is meant for.
+    tasks = count // _LINKS_PER_TASK + 1
+    links = links.coalesce(tasks)
+    forked = F.col("parent") != F.col("last")
     while True:
-        nearest = materialize(
-            links.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("last"))
-        )
+        ends = F.min("root").alias("parent"), F.max("root").alias("last")
+        nearest = materialize(links.groupBy("node").agg(*ends).coalesce(tasks))
         above = nearest.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        jumps = materialize(nearest.join(above, "parent", "left"))
-        forked = F.col("parent") != F.col("last")
+        jumps, [unsettled] = materialize_with(
+            nearest.join(above, "parent", "left").coalesce(tasks),
+            F.count_if(forked | F.isnotnull("grandparent")),
+        )
         stars = jumps.select("node", F.coalesce("grandparent", "parent").alias("root"))
-        if jumps.where(forked | F.col("grandparent").isNotNull()).isEmpty():
+        if not unsettled:
             return stars
 
         hooks = (
@@ -31,4 +38,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where(F.col("root") != F.col("parent"))
             .select(F.col("root").alias("node"), F.coalesce("grandparent", "parent").alias("root"))
         )
-        links = materialize(stars.unionByName(hooks).distinct())
+        links = materialize(stars.unionByName(hooks).distinct().coalesce(tasks))

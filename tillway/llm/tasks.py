@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
 
@@ -44,6 +46,15 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Give a session that has no limit of its own a small one for its Arrow batches.
+
+    Every task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def annotate(
     docs: DataFrame,
     kernel: Callable[[pa.RecordBatch], Columns],
@@ -55,6 +66,7 @@ def annotate(
 
     The kernel sees only ``inputs``, by default the text. The first input must be binary.
     """
+    _limit_batches(docs.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(records: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -72,6 +84,7 @@ def scan(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows that a kernel makes of each partition's chunks. ``text`` must be binary."""
+    _limit_batches(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

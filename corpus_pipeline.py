@@ -28,7 +28,7 @@ def _given(rows: DataFrame, where: Column) -> DataFrame:
 
 
 def keep_quality_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short (null and empty ones too), repetitive or from a bad host."""
+    """Drop documents that are null, too short, repetitive or from a bad host."""
     judged = judge_documents(measure_documents(_set_aside(docs, "text", "source")))
     return _given(judged, F.col("kept"))
 
@@ -81,7 +81,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, with each result stored as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
     docs = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)

@@ -93,7 +93,8 @@ def without_common_lines(corpus: Corpus, keeper=max, chars: int = 40, least: int
     for doc_id, lines in split.items():
         for line in lines:
             holders[key(line)].add(doc_id)
-    keepers = {k: keeper(ids) for k, ids in holders.items() if len(k) >= chars and len(ids) >= least}
+    common = [k for k, ids in holders.items() if len(k) >= chars and len(ids) >= least]
+    keepers = {k: keeper(holders[k]) for k in common}
     rows = []
     for doc_id, lines in split.items():
         kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]

@@ -62,7 +62,7 @@ def test_runs_and_glued_tokens_merge_in_the_order_of_the_library(codec, library,
     draw = random.Random(0)
     tokens = [token.decode().strip() for token in vocabulary.spellings if token.isascii()]
     texts = ["".join(draw.choices(tokens, k=4)) for _ in range(20_000)]
-    texts += [unit * count for unit in ("a", "-", "=", "0", "ab", "—", "ha") for count in range(140)]
+    texts += [unit * count for unit in (*"a-=0—", "ab", "ha") for count in range(140)]
     assert codec.encode(texts) == [library_ids(library, text) for text in texts]
 
 
@@ -74,7 +74,8 @@ def test_all_scripts_are_split_like_the_library_does(library):
 
 
 def test_a_shared_prefix_is_walked_once(vocabulary):
-    assert build_trie([b"ab", b"abc", b"x"]) == {b"a": {b"b": {b"": b"ab", b"c": b"abc"}}, b"x": b"x"}
+    trie = build_trie([b"ab", b"abc", b"x"])
+    assert trie == {b"a": {b"b": {b"": b"ab", b"c": b"abc"}}, b"x": b"x"}
     codec = TrieCodec(vocabulary)
     codec.encode([""])
     with patch.object(codec, "_extend", wraps=codec._extend) as extend:

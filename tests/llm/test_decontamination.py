@@ -21,7 +21,8 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
     kinds = draw.choice(["ids", "i", "d"])
     for _ in range(edits):
         at, kind = draw.randrange(len(text)), draw.choice(kinds)
-        text = text[:at] + ("" if kind == "d" else draw.choice("xyzé中")) + text[at + (kind != "i") :]
+        new = "" if kind == "d" else draw.choice("xyzé中")
+        text = text[:at] + new + text[at + (kind != "i") :]
     return text
 
 

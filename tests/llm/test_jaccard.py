@@ -29,7 +29,9 @@ def tangled_corpus(seed: int) -> brute_force.Corpus:
     return numbered(texts + [passage(draw, 60) for _ in range(20)], seed)
 
 
-@pytest.mark.parametrize(("width", "percent", "block_rows"), [(5, 75, 512), (5, 75, 8), (2, 40, 16)])
+@pytest.mark.parametrize(
+    ("width", "percent", "block_rows"), [(5, 75, 512), (5, 75, 8), (2, 40, 16)]
+)
 def test_classes_equal_those_of_all_pairs(spark, width, percent, block_rows):
     corpus = tangled_corpus(block_rows)
     found = jaccard_classes(documents(spark, corpus), width, percent, block_rows)
@@ -71,7 +73,8 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
     with recorded(spark) as activity:
         classes = jaccard_classes(documents(spark, corpus), block_rows=32)
         assert_rows(classes.select("component_id").distinct(), [(0,)])
-    assert activity.rows_shuffled < 25 * size
+    # The 38 shingles of a text cross the shuffle twice. Tiling all pairs would add 125 rows a text.
+    assert activity.rows_shuffled < 100 * size
 
 
 def test_sparse_and_dense_columns_add_up_to_the_matrix_product():

@@ -25,7 +25,7 @@ def corpus_with_boilerplate() -> brute_force.Corpus:
     return numbered([*map("\n".join, texts), FOOTER, f" {FOOTER}\n", *ODD_TEXTS * 5])
 
 
-@pytest.mark.parametrize(("keep", "filter_bytes"), [("last", 1 << 20), ("first", 1 << 20), ("last", 3)])
+@pytest.mark.parametrize(("keep", "filter_bytes"), [("last", 4096), ("first", 4096), ("last", 3)])
 def test_removal_equals_plain_counting_whatever_the_filter_size(spark, keep, filter_bytes):
     corpus = corpus_with_boilerplate()
     found = remove_common_lines(documents(spark, corpus), keep=keep, max_filter_bytes=filter_bytes)

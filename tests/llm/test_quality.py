@@ -94,5 +94,6 @@ def test_the_scorer_tells_unseen_prose_from_junk(spark):
 
 
 def test_the_model_does_not_depend_on_partitioning(spark):
-    one, many = (fit_quality_model(documents(spark, mixed_corpus(6), n), max_rows=50) for n in (1, 5))
+    rows = mixed_corpus(6)
+    one, many = (fit_quality_model(documents(spark, rows, n), max_rows=50) for n in (1, 5))
     assert one.weights == pytest.approx(many.weights)

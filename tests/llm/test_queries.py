@@ -51,21 +51,24 @@ def test_every_text_comes_back_from_its_tokens(spark, medium_data):
 
 
 def test_weak_labels_agree_with_the_labels_that_they_never_saw(spark, medium_data):
-    scored, labels = by_id(queries.weak_label_quality(spark, medium_data)), table(medium_data, "labels")
+    scored = by_id(queries.weak_label_quality(spark, medium_data))
+    labels = table(medium_data, "labels")
     assert share([scored[row["doc_id"]].kept for row in labels if row["quality"]]) > 0.97
     assert share([scored[row["doc_id"]].kept for row in labels if not row["quality"]]) < 0.05
 
 
 def test_toxicity_is_right_on_held_out_labels_and_ignores_them(spark, medium_data, tmp_path):
-    scored, labels = by_id(queries.clause_toxicity(spark, medium_data)), table(medium_data, "labels")
+    scored = by_id(queries.clause_toxicity(spark, medium_data))
+    labels = table(medium_data, "labels")
     assert all(row.held_out == (fold(doc_id, 4) == 2) for doc_id, row in scored.items())
     held_out = [row for row in labels if scored[row["doc_id"]].held_out]
     assert share([scored[row["doc_id"]].predicted == row["toxic"] for row in held_out]) > 0.95
 
     for row in held_out:
         row["toxic"] = 1 - row["toxic"]
-    for name, rows in ((LABELS, labels), (DOCUMENTS, table(medium_data, "documents"))):
-        write_rows(tmp_path / f"{name.name}.parquet", name.schema, [[*row.values()] for row in rows])
+    for copy, rows in ((LABELS, labels), (DOCUMENTS, table(medium_data, "documents"))):
+        values = [tuple(row.values()) for row in rows]
+        write_rows(tmp_path / f"{copy.name}.parquet", copy.schema, values)
     assert by_id(queries.clause_toxicity(spark, str(tmp_path))) == scored
 
 

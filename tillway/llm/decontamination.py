@@ -35,7 +35,7 @@ def find_overlaps(
 
     ``matched_chars`` of the item's ``item_chars`` lie in passages that were found, and ``edits``
     is the distance of the closest one. ``benchmark`` has ``item_id`` and ``text``. It is indexed
-    in blocks of about ``block_bytes``, with one scan of the documents for each; no text is shuffled.
+    in blocks of about ``block_bytes``, with one scan of the documents for each.
     """
     overlaps = _overlaps(docs, benchmark, rules, block_bytes)
     return overlaps.select("row.doc_id", *overlaps.columns[1:]).distinct()

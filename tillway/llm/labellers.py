@@ -51,7 +51,8 @@ LABELLERS = (
 def signals(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
     """What the labellers look at. Most are shares of a text's words, and 0 if it has none."""
     words = Words([text.lower() for text in texts])
-    n_words, n_chars = np.maximum(words.counts, 1), np.maximum(count_bytes(texts, WORD_CHAR_BYTES), 1)
+    n_words = np.maximum(words.counts, 1)
+    n_chars = np.maximum(count_bytes(texts, WORD_CHAR_BYTES), 1)
     last_bytes = words.data[words.starts + words.lengths - 1]
     punctuation = string.punctuation.encode()
 

@@ -19,7 +19,7 @@ _BLANKS = [point for point in range(0x3001) if chr(point).isspace() and not 0x1C
 
 
 def split_words(texts: Sequence[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-    """The words of all texts in UTF-8, with a filler word after each text, and the fillers' places."""
+    """All words in UTF-8, with a filler after each text, and the places of those fillers."""
     joined = "\0".join([*texts, ""])
     points = code_points(joined)
     breaks = np.cumsum([len(text) + 1 for text in texts]) - 1
@@ -49,7 +49,8 @@ def _kinds(points: np.ndarray) -> np.ndarray:
     present = np.flatnonzero(table)
     chars = pa.array(map(chr, present), pa.string())
     tests = [np.asarray(test(chars)) for test in (pc.utf8_is_alpha, pc.utf8_is_numeric)]
-    table[present] = np.select([*tests, np.isin(present, _BLANKS)], [_LETTER, _NUMBER, _BLANK], _SIGN)
+    tests.append(np.isin(present, _BLANKS))
+    table[present] = np.select(tests, [_LETTER, _NUMBER, _BLANK], _SIGN)
     return table[points]
 
 

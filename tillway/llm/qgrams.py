@@ -139,7 +139,8 @@ class PassageIndex:
                 continue
 
             postings = ranges(firsts, counts)
-            diagonals = np.repeat(places + self._strip_chars, counts) - self._posted_offset[postings]
+            diagonals = np.repeat(places + self._strip_chars, counts)
+            diagonals -= self._posted_offset[postings]
             keys = self._posted_strip[postings].astype(np.int64) << 32
             bins, hits = tally(keys | diagonals >> self._bin_shift)
             # A band is a bin and the next, so bands overlap by more than the edit budget.

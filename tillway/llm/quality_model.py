@@ -162,8 +162,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 def _features(texts: Sequence[bytes]) -> _Features:
     """Square roots of the shares of each word, each word shape, and repeated and fresh words."""
     words = Words(texts)
-    ends = (_SHAPE_OF_BYTE[words.data[at]] for at in (words.starts, words.starts + words.lengths - 1))
-    shapes = next(ends) << 16 | next(ends) << 8 | np.minimum(words.lengths // 2, 6) + 2
+    first = _SHAPE_OF_BYTE[words.data[words.starts]]
+    last = _SHAPE_OF_BYTE[words.data[words.starts + words.lengths - 1]]
+    shapes = first << 16 | last << 8 | np.minimum(words.lengths // 2, 6) + 2
     hashes = np.concatenate([words.hashes, mix(shapes), mix(words.repeated(3))])
     columns = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
     cells, counts = tally(np.tile(words.owner, 3) << FEATURE_BITS | columns)

@@ -82,7 +82,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 
 def host_of(source: str) -> Column:
-    """The domain of a URL, or a plain source name, in lower case without ``www.``; blank is null."""
+    """A URL's domain or a plain source name, in lower case without ``www.``; null if blank."""
     name = F.trim(F.col(source).cast("string"))
     host = F.lower(F.coalesce(F.try_parse_url(name, F.lit("HOST")), name))
     return F.nullif(F.regexp_replace(host, r"^www\.", ""), F.lit(""))
@@ -110,7 +110,7 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
 def judge_hosts(
     measured: DataFrame, rules: QualityRules = QualityRules(), source: str = "source"
 ) -> DataFrame:
-    """Per host: its documents, the failures of each rule and of any, the shrunk rate, the verdict."""
+    """Per host: its documents, their failures per rule, the shrunk rate and the verdict."""
     failures = rules.failures()
     counts = measured.groupBy(host_of(source).alias("host")).agg(
         F.count("*").alias("documents"),

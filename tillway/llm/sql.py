@@ -1,4 +1,4 @@
-"""What the exact corpus queries return, stated in DuckDB SQL. The tests hold the queries to these."""
+"""What the exact corpus queries return, stated in DuckDB SQL. The tests hold them to these."""
 
 import string
 

@@ -60,7 +60,7 @@ def propose(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     )
     scrambled = F.col("scrambled")
     domain = _scrambled(F.col("domain"), F.col("domain_seed"))
-    email = F.concat(scrambled, F.lit("@"), domain, F.lit("."), F.substring_index(identity, ".", -1))
+    email = F.format_string("%s@%s.%s", scrambled, domain, F.substring_index(identity, ".", -1))
     surrogate = (
         F.when(kind == EMAIL, email)
         .when(kind == IP_ADDRESS, _address(identity, seed, any_width=longer > 0))
@@ -102,7 +102,8 @@ def _address(identity: Column, seed: Column, any_width: bool) -> Column:
     def replace(octet: Column, position: Column) -> Column:
         if any_width:
             return _draw(seed, position, F.lit(256)).cast("string")
-        lowest, choices = (F.element_at(F.lit(v), F.length(octet)) for v in ([1, 10, 100], [9, 90, 155]))
+        lowest = F.element_at(F.lit([1, 10, 100]), F.length(octet))
+        choices = F.element_at(F.lit([9, 90, 155]), F.length(octet))
         return (lowest + _draw(seed, position, choices)).cast("string")
 
     return F.array_join(F.transform(F.split(identity, r"\."), replace), ".")

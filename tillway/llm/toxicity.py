@@ -85,7 +85,7 @@ def fit_toxicity_model(
 
 
 def _suspect_words(examples: DataFrame) -> list[Row]:
-    """The words that mostly ``toxic`` documents hold; ``weight`` is how far above chance that is."""
+    """The words that mostly ``toxic`` documents hold; ``weight`` says how far above chance."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:

@@ -87,7 +87,8 @@ def test_a_file_dated_a_month_back_is_taken_exactly_once_by_every_stream(spark,
         raw = read_raw_landing(spark, folders[0], CATCH_UP)
         validation.validate_trips(raw, sound, refused, progress).awaitTermination()
         kpis = live.KPIS.catch_up(read_landing(spark, folders[0], TRIP_MESSAGE, CATCH_UP), view)
-        return read_trips(spark, folders[1]).count(), read_trips(spark, sound).count(), kpis.first()[0]
+        ingested, validated = (read_trips(spark, lake).count() for lake in (folders[1], sound))
+        return ingested, validated, kpis.first().total_trips
 
     write_lines(tmp_path / "landing/new.json", message(fare=1))
     assert counts() == (1, 1, 1)
@@ -212,12 +213,17 @@ def test_validation_stopped_between_its_two_writes_loses_and_repeats_nothing(spa
 class TestReconciliation:
     RIGHT_FARES = [(1,), (1,), (2,), (4,), (None,)]
 
+    def stream_in(self, spark, folder, name: str, *fares: int) -> None:
+        write_lines(folder / "taken" / name, *(message(fare=fare) for fare in fares))
+        folders = (str(folder / part) for part in ("taken", "lake", "progress"))
+        ingest_trips(spark, *folders, CATCH_UP).awaitTermination()
+
     @pytest.fixture
     def faulty(self, spark, tmp_path) -> tuple[str, str]:
         """A streamed lake with a copy too few, a copy too many, a stray trip and two missing."""
-        write_lines(tmp_path / "taken/1.json", *(message(fare=fare) for fare in (1, 2, 2, 3)))
-        ingest_trips(spark, *(f"{tmp_path}/{n}" for n in ("taken", "lake", "at")), CATCH_UP).awaitTermination()
-        write_lines(tmp_path / "landing/1.json", *(message(fare=fare) for fare in (1, 1, 2, 4)), "{")
+        self.stream_in(spark, tmp_path, "1.json", 1, 2, 2, 3)
+        landed = [message(fare=fare) for fare in (1, 1, 2, 4)]
+        write_lines(tmp_path / "landing/1.json", *landed, "{")
         return f"{tmp_path}/landing", f"{tmp_path}/lake"
 
     def test_it_repairs_the_lake_once_even_after_a_stop(self, spark, faulty, tmp_path):
@@ -233,12 +239,12 @@ class TestReconciliation:
         assert_rows(second, [(TIME.date(), 4, 0, 0, 4, 8), (None, 1, 0, 0, 1, 0)])
         assert set(tmp_path.glob("lake/**/*")) == files
         compact_trips(spark, faulty[1], str(tmp_path))
-        assert_rows(spark.read.parquet(f"{tmp_path}/trips_by_date").select("fare"), self.RIGHT_FARES)
+        compacted = spark.read.parquet(f"{tmp_path}/trips_by_date")
+        assert_rows(compacted.select("fare"), self.RIGHT_FARES)
 
-    def test_an_added_trip_gives_way_when_the_stream_stores_it_after_all(self, spark, faulty, tmp_path):
+    def test_an_added_trip_gives_way_when_the_stream_stores_it(self, spark, faulty, tmp_path):
         reconcile_trips(spark, *faulty)
-        write_lines(tmp_path / "taken/2.json", message(fare=4))
-        ingest_trips(spark, f"{tmp_path}/taken", faulty[1], f"{tmp_path}/at", CATCH_UP).awaitTermination()
+        self.stream_in(spark, tmp_path, "2.json", 4)
 
         dates = reconcile_trips(spark, *faulty)
 

@@ -88,8 +88,9 @@ def test_batches_restarts_and_repeats_give_the_result_of_one_batch(spark, tmp_pa
 
 @pytest.mark.parametrize("name", VIEWS)
 def test_a_view_can_be_read_before_its_first_batch(spark, tmp_path, name):
-    zeros = {"total_transactions": 0.0, "total_revenue": 0.0, "cities_covered": 0.0}
-    tiles = [(True, None, "kpi", *tile, None) for tile in {**zeros, "avg_transaction": None}.items()]
+    zeros = dict.fromkeys(["total_transactions", "total_revenue", "cities_covered"], 0.0)
+    figures = {**zeros, "avg_transaction": None}
+    tiles = [(True, None, "kpi", label, amount, None) for label, amount in figures.items()]
     zero_kpis = {
         "shop-kpis": [(0, 0.0, None, 0)],
         "trip-kpis": [(0, 0, "-", None)],
@@ -156,7 +157,8 @@ def test_a_late_purchase_extends_and_joins_visits(spark, tmp_path):
     apart = [(2, at(0), at(0), 1, 1.0), (2, at(1800.5), at(1800.5), 1, 1.0)]
     site.land([purchase(-1800), purchase(1800), purchase(0, user=2), purchase(1800.5, user=2)])
     assert site.run().count() == 4
-    joined = site.land([purchase(0, price=float("nan"))]).land([purchase(-1000), purchase(3600)]).run()
+    site.land([purchase(0, price=float("nan"))])
+    joined = site.land([purchase(-1000), purchase(3600)]).run()
     assert_rows(joined, [(1, at(-1800), at(3600), 5, 4.0), *apart])
 
 
@@ -166,7 +168,8 @@ def test_a_live_chart_takes_a_city_and_a_span(spark, tmp_path):
     site.land([purchase(20), stray, purchase(0, 5.0, city="B")]).land([purchase(-10)]).run()
     span = tuple(at(seconds).replace(tzinfo=timezone.utc) for seconds in (0, 10))
 
-    of_city, spanned = (site.view.read(spark, str(site.folder), **o) for o in ({"city": "A"}, {"span": span}))
+    of_city = site.view.read(spark, str(site.folder), city="A")
+    spanned = site.view.read(spark, str(site.folder), span=span)
 
     assert_rows(of_city, [(at(-10), 1.0), (at(0), 0.0), (at(10), 0.0), (at(20), 1.0)])
     assert_rows(spanned, [(at(0), 5.0), (at(10), 0.0)])

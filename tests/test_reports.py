@@ -91,7 +91,8 @@ def test_a_file_with_one_damaged_column_is_in_no_panel(spark, tmp_path, damaged)
 def test_a_span_keeps_a_stray_time_from_stretching_the_series(spark, tmp_path):
     times = [datetime(1970, 1, 1), datetime(2024, 1, 1, 0, 1)]
     span = tuple(datetime(2024, 1, 1, 0, minute, tzinfo=timezone.utc) for minute in (0, 1))
-    write_rows(tmp_path / "shop/1.parquet", LAKE_TRANSACTION, [(1, "P", 2.0, "A", t) for t in times])
+    purchases = [(1, "P", 2.0, "A", time) for time in times]
+    write_rows(tmp_path / "shop/1.parquet", LAKE_TRANSACTION, purchases)
     write_rows(tmp_path / "trips/1.parquet", LAKE_TRIP, [("T", "V", "A", 1.0, 2, t) for t in times])
     shop, trips = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("shop", "trips"))
 

@@ -185,7 +185,7 @@ def test_readers_of_a_published_table_get_the_last_complete_version(spark, tmp_p
 
 @pytest.mark.parametrize("time", [None, "timestamp"])
 def test_an_appended_table_stays_in_few_folders_and_can_stop_at_any_batch(spark, tmp_path, time):
-    one = spark.range(1, 2, numPartitions=1).select(F.timestamp_seconds("id").alias("timestamp"), "id")
+    one = spark.range(1, 2, numPartitions=1).withColumn("timestamp", F.timestamp_seconds("id"))
     table = AppendedTable(spark, str(tmp_path), one.schema, adding_up("timestamp"), time)
 
     def total(batches: int) -> int:

@@ -24,7 +24,8 @@ def totals_from_one_scan(
 ) -> tuple[DataFrame, DataFrame]:
     """The same measures by two separate lists of keys. Both results cover the very same rows."""
     by_second = (F.grouping(first[0]) == 1).alias("_by_second")
-    both = materialize(rows.groupingSets([first, second], *first, *second).agg(by_second, *measures))
+    grouped = rows.groupingSets([first, second], *first, *second)
+    both = materialize(grouped.agg(by_second, *measures))
     return (
         both.where(~F.col("_by_second")).drop("_by_second", *second),
         both.where(F.col("_by_second")).drop("_by_second", *first),

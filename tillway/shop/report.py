@@ -14,7 +14,9 @@ from tillway.sources.reports import Panels, deliver
 from tillway.streaming.sinks import CATCH_UP
 
 
-def _panels(all_totals: DataFrame, buckets: DataFrame, city: str | None, span: Span | None) -> Panels:
+def _panels(
+    all_totals: DataFrame, buckets: DataFrame, city: str | None, span: Span | None
+) -> Panels:
     totals = filter_dimension(all_totals, "city", city)
     return {
         "kpis": lambda: metrics.with_labels(metrics.kpis_of_totals(totals)),

@@ -71,7 +71,8 @@ class AppendedTable:
             batches, level = batches // FAN_IN, level + 1
         if batches:
             wanted = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
-            settled = filesystem.matching_paths(self.spark, f"{self.path}/settled/day={wanted}/run=*")
+            pattern = f"{self.path}/settled/day={wanted}/run=*"
+            settled = filesystem.matching_paths(self.spark, pattern)
             folders += [folder for folder in settled if int(folder.rpartition("=")[2]) < batches]
         return self._scan(folders)
 

@@ -40,7 +40,9 @@ def _rank_each_breakdown(amounts: DataFrame) -> DataFrame:
 
 def _bucket_sums(seconds: int, measure: Callable[[], Column]) -> Partials:
     return Partials(
-        lambda trips: per_bucket(trips, seconds, measure()), adding_up("bucket_start"), "bucket_start"
+        lambda trips: per_bucket(trips, seconds, measure()),
+        adding_up("bucket_start"),
+        time="bucket_start",
     )
 
 

@@ -83,4 +83,6 @@ def _repairs(findings: DataFrame, filed: DataFrame) -> DataFrame:
     surplus = broadcast_if_small(findings.where(too_often).select(LAKE_TRIP.names))
     same = same_values("filed", "surplus", LAKE_TRIP.names)
     withdrawn = filed.alias("filed").join(surplus.alias("surplus"), same, "left_semi")
-    return union_all(added.withColumn("copies", F.lit(1)), withdrawn.withColumn("copies", F.lit(-1)))
+    return union_all(
+        added.withColumn("copies", F.lit(1)), withdrawn.withColumn("copies", F.lit(-1))
+    )

@@ -52,8 +52,9 @@ def run_trip_report(
     trips lie, and just those are read in full.
     """
     trips, time = read_trips(spark, lake), F.col("timestamp")
+    clocks = {"hour_of_day": utc_hour(time), "bucket_start": bucket_start(time, MINUTE)}
     totals, minutes = totals_from_one_scan(
-        trips.withColumns({"hour_of_day": utc_hour(time), "bucket_start": bucket_start(time, MINUTE)}),
+        trips.withColumns(clocks),
         ["location", "hour_of_day"],
         ["bucket_start"],
         *metrics.overview_measures(),

@@ -150,7 +150,8 @@ def _members(docs: DataFrame, width: int, percent: int) -> DataFrame:
         sets = _shingle_sets(chunk, width)
         return zip(*((len(s), xxh3_128_digest(s), len(_screened(s, percent))) for s in sets))
 
-    described = annotate(identified_texts(docs), describe, "size long, digest binary, screened long")
+    texts = identified_texts(docs)
+    described = annotate(texts, describe, "size long, digest binary, screened long")
     largest = F.max(F.struct("size", "digest", "screened")).alias("set")
     sets = materialize(described.groupBy("doc_id").agg(largest).select("doc_id", "set.*"))
     copied = (
@@ -198,7 +199,8 @@ def _matrix(docs: DataFrame, members: DataFrame, width: int, percent: int) -> Da
     )
     hopeful = broadcast_if_small(materialize(hopeful.select("doc_id", "checksum")))
 
-    rows = annotate(texts.join(hopeful, "doc_id"), whole_rows, "digest binary, shingles array<long>")
+    chosen = texts.join(hopeful, "doc_id")
+    rows = annotate(chosen, whole_rows, "digest binary, shingles array<long>")
     rows = rows.where(F.xxhash64("digest") == F.col("checksum"))
     size = F.size("shingles").cast("long").alias("size")
     return stored(

@@ -29,8 +29,7 @@ BACK_TO_BACK = Pace(interval="0 seconds")
 
 
 def _writer(stream: DataFrame, checkpoint: str, pace: Pace) -> DataStreamWriter:
-    writer = with_settings(stream, TIME_STATISTICS).writeStream
-    writer = writer.option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     if pace.interval is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=pace.interval)
@@ -40,7 +39,8 @@ def write_stream(
     stream: DataFrame, path: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder, each row exactly once across restarts."""
-    return _writer(stream, checkpoint, pace).start(path, format="parquet", outputMode="append")
+    writer = _writer(with_settings(stream, TIME_STATISTICS), checkpoint, pace)
+    return writer.start(path, format="parquet", outputMode="append")
 
 
 def write_batches(
@@ -56,6 +56,9 @@ def write_batches(
     """
 
     def store_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A batch belongs to the stream's own session, so no other query sees these settings.
+        for name, value in TIME_STATISTICS.items():
+            batch.sparkSession.conf.set(name, value)
         # A stateful stream switches adaptive execution off to keep its state's partitions fixed.
         # The batch is already planned by now, and what ``store`` does with it should adapt.
         with session_setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):

@@ -20,7 +20,6 @@ from tillway.plans.sizing import cluster_width
 
 _BUFFER_ENTRIES = 1 << 19
 _BUCKET_ENTRIES = 1 << 19
-_BUCKETS_PER_TASK = 6
 _ENTRY_BYTES = 24
 
 Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -55,7 +54,7 @@ def find_repeats(
         at_most: A rough upper bound of their total number, which sizes the buckets.
     """
     width = cluster_width(texts.sparkSession)
-    buckets = max(_BUCKETS_PER_TASK * width, at_most // _BUCKET_ENTRIES)
+    buckets = width * (at_most // (width * _BUCKET_ENTRIES) + 1)
     schema = arrow_schema(ddl)
 
     def deal(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -72,7 +71,7 @@ def find_repeats(
 
     # Salts follow the buffers, so a task that is run again must meet its rows in the same order.
     ordered = texts.sortWithinPartitions("doc_id", "text")
-    dealt = scan(ordered, deal, "bucket long, entries binary")
+    dealt = scan(ordered, deal, "bucket int, entries binary").repartitionById(width, "bucket")
     return dealt.groupBy("bucket").applyInArrow(settle, ddl)
 
 
@@ -114,7 +113,7 @@ def _packed(entries: np.ndarray, buckets: int) -> Columns:
     starts, _ = runs(bucket[order])
     # Written byte plane by byte plane, ids and places shrink to little in Spark's compression.
     parts = np.split(entries[order].view(np.uint8), starts[1:])
-    return bucket[order[starts]].astype(np.int64), [part.T.tobytes() for part in parts]
+    return bucket[order[starts]].astype(np.int32), [part.T.tobytes() for part in parts]
 
 
 def _unpacked(parts: list[bytes]) -> np.ndarray:

@@ -56,9 +56,8 @@ def remove_repeated_passages(
     """
     if window < 2 or block_words < 1:
         raise ValueError("a window needs two words, and a block one")
-    texts = identified_texts(docs)
-    wanted = _wanted_blocks(texts, window, block_words)
-    blocks = _cut_blocks(texts, wanted, window, block_words)
+    wanted = _wanted_blocks(docs, window, block_words)
+    blocks = _cut_blocks(docs, wanted, window, block_words)
     references = (
         wanted.join(blocks, ["source_id", "start"])
         .groupBy("doc_id")
@@ -113,6 +112,20 @@ def _parse(doc_id: int, text: bytes, found: list[dict] | None, window: int) -> t
     return len(words), len(words) - len(kept), b" ".join(kept).decode(errors="replace"), factors
 
 
+def _texts_with(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each row's id and text with the ``numbers`` listed for that id; both are empty without any.
+
+    This joins exactly as the final parse does, so that Spark shuffles the texts only once for all.
+    """
+    paired, found = look_up(docs.select("doc_id", "text"), F.col("doc_id"), lists)
+    is_listed = F.col(found).isNotNull()
+    return paired.select(
+        F.when(is_listed, F.col("doc_id")).otherwise(0).cast("long").alias("doc_id"),
+        F.when(is_listed, text_bytes()).otherwise(F.lit(b"")).alias("text"),
+        F.coalesce(F.col(found)["numbers"], F.array()).alias("numbers"),
+    )
+
+
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each half-length run of words, and the smallest of them in each window."""
     halves = words.windows(window // 2)
@@ -125,9 +138,9 @@ def _at(chunk: pa.RecordBatch, words: Words, hashes: np.ndarray, chosen: np.ndar
     return hashes[numbers], chunk.column("doc_id").to_numpy()[owners], numbers - words.first[owners]
 
 
-def _wanted_blocks(texts: DataFrame, window: int, block_words: int) -> DataFrame:
+def _wanted_blocks(docs: DataFrame, window: int, block_words: int) -> DataFrame:
     """Each ``doc_id`` with ``source_id`` and ``start`` of the blocks to factor it against."""
-    choices = window - window // 2 + 1
+    texts, choices = identified_texts(docs), window - window // 2 + 1
 
     def anchors(chunk: pa.RecordBatch) -> Occurrences:
         words = Words(raw_texts(chunk))
@@ -137,7 +150,7 @@ def _wanted_blocks(texts: DataFrame, window: int, block_words: int) -> DataFrame
         return _at(chunk, words, halves, is_anchor)
 
     def anchored_windows(chunk: pa.RecordBatch) -> Occurrences:
-        words, places = Words(raw_texts(chunk)), chunk.column("places")
+        words, places = Words(raw_texts(chunk)), chunk.column("numbers")
         halves, smallest = _anchors(words, window)
         numbers = np.repeat(words.first, pc.list_value_length(places)) + places.flatten().to_numpy()
         # A place may lie past the end if it comes from a longer text under the same id.
@@ -157,9 +170,9 @@ def _wanted_blocks(texts: DataFrame, window: int, block_words: int) -> DataFrame
         lambda found: (found.doc_id, found.place),
         "doc_id long, place long",
     )
-    places = repeated_anchors.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    places = repeated_anchors.groupBy("doc_id").agg(F.collect_set("place").alias("numbers"))
     return find_repeats(
-        texts.join(places, "doc_id"),
+        _texts_with(docs, places),
         anchored_windows,
         total_words,
         earlier_blocks,
@@ -167,7 +180,7 @@ def _wanted_blocks(texts: DataFrame, window: int, block_words: int) -> DataFrame
     ).distinct()
 
 
-def _cut_blocks(texts: DataFrame, wanted: DataFrame, window: int, block_words: int) -> DataFrame:
+def _cut_blocks(docs: DataFrame, wanted: DataFrame, window: int, block_words: int) -> DataFrame:
     """The words of the wanted blocks, each long enough for the last window that starts in it."""
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -175,12 +188,12 @@ def _cut_blocks(texts: DataFrame, wanted: DataFrame, window: int, block_words: i
             blocks = []
             for row in chunk.to_pylist():
                 words = row["text"].split()
-                for start in row["starts"]:
+                for start in row["numbers"]:
                     block = words[start : start + block_words + window - 1]
                     blocks.append((row["doc_id"], start, b" ".join(block)))
             yield zip(*dict.fromkeys(blocks))
 
     starts = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(
-        F.collect_set("start").alias("starts")
+        F.collect_set("start").alias("numbers")
     )
-    return scan(texts.join(starts, "doc_id"), cut, "source_id long, start long, words binary")
+    return scan(_texts_with(docs, starts), cut, "source_id long, start long, words binary")

@@ -11,9 +11,9 @@ _LINKS_PER_TASK = 250_000
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every linked node but the smallest of its component, the root.
 
-    ``links`` has the long columns ``node`` and ``root``, with ``root < node``. Each round hooks
+    ``links`` has the long columns ``node`` and ``root``, with ``root < node``. Each pass hooks
     all of a node's smaller neighbours to the smallest of them and lets the node jump to that
-    one's smallest, until only stars are left. Paths shrink by a constant factor per round, the
+    one's smallest, until only stars are left. Paths shrink by a constant factor per pass, the
     number of links never grows, and no step gathers a node's neighbours in one place.
     """
     links, [count] = materialize_with(links.select("node", "root"), F.count("*"))

@@ -66,7 +66,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Add to each distinct ``kind`` and ``identity`` a ``surrogate`` that is unique in its kind.
 
-    No surrogate is a real identity either. Entities propose in rounds: a free surrogate goes to
+    No surrogate is a real identity either. Every entity proposes one: a free surrogate goes to
     the smallest identity that wants it, and only the losers propose again.
     """
     waiting = real = materialize(entities)

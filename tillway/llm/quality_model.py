@@ -29,7 +29,7 @@ FEATURE_BITS = 14
 
 # Before any data: how often a labeller votes junk, abstains and votes good, on junk and on prose.
 _PRIOR_VOTES = np.array([[2.0, 2.0, 1.0], [0.2, 2.0, 2.8]])
-_EM_ROUNDS = 200
+_EM_STEPS = 200
 _DESCENT_STEPS = 300
 _WEIGHT_DECAY = 1e-4
 # In a word's shape, letters and digits stand for their kind, and other ASCII for itself.
@@ -94,7 +94,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
     """
     cast = np.eye(3)[patterns]
     good = ((patterns == JUNK).sum(axis=1) < 2).astype(np.float64)
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_STEPS):
         documents = counts[:, None] * np.column_stack([1 - good, good])
         seen = np.einsum("pc,plv->lcv", documents, cast) + _PRIOR_VOTES
         share = (documents[:, 1].sum() + 1) / (counts.sum() + 2)

@@ -1,6 +1,7 @@
 """The ready-made corpus queries on the given tables: exact results, and held-out accuracy."""
 
 import re
+from pathlib import Path
 from zlib import crc32
 
 import pytest
@@ -57,12 +58,20 @@ def test_weak_labels_agree_with_the_labels_that_they_never_saw(spark, medium_dat
     assert share([scored[row["doc_id"]].kept for row in labels if not row["quality"]]) < 0.05
 
 
-def test_toxicity_is_right_on_held_out_labels_and_ignores_them(spark, medium_data, tmp_path):
+def test_toxicity_is_right_on_held_out_labels(spark, medium_data):
+    # The smaller folders have as few as two toxic documents of a language to learn from.
+    large_data = str(Path(medium_data).with_name("sf0.1"))
+    scored = by_id(queries.clause_toxicity(spark, large_data))
+    held_out = [row for row in table(large_data, "labels") if scored[row["doc_id"]].held_out]
+    assert share([scored[row["doc_id"]].predicted == row["toxic"] for row in held_out]) > 0.98
+    assert share([scored[row["doc_id"]].predicted for row in held_out if row["toxic"]]) > 0.9
+
+
+def test_held_out_labels_do_not_reach_the_toxicity_model(spark, medium_data, tmp_path):
     scored = by_id(queries.clause_toxicity(spark, medium_data))
     labels = table(medium_data, "labels")
     assert all(row.held_out == (fold(doc_id, 4) == 2) for doc_id, row in scored.items())
     held_out = [row for row in labels if scored[row["doc_id"]].held_out]
-    assert share([scored[row["doc_id"]].predicted == row["toxic"] for row in held_out]) > 0.95
 
     for row in held_out:
         row["toxic"] = 1 - row["toxic"]

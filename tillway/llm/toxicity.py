@@ -25,7 +25,8 @@ MAX_INSULTS = 50_000
 _COMMON_INSULT_WEIGHT = 0.9
 # A word's share of toxic documents is smoothed as if it had been seen in this many more.
 _PRIOR_DOCUMENTS = 1.0
-_MIN_TOXIC_DOCUMENTS = 2
+# Of many rare words, some are in two toxic documents by luck. This log-likelihood ratio is beyond.
+_MIN_SURPRISE = 6.0
 _MIN_INSULT_WEIGHT = 0.5
 # A toxic label is credited to a few words at most, each this strong beside the strongest.
 _WORDS_PER_LABEL, _MIN_RELATIVE_STRENGTH = 4, 0.35
@@ -101,7 +102,9 @@ def _suspect_words(examples: DataFrame) -> list[Row]:
     common = F.col("word").isin(COMMON_INSULTS)
     prior = F.when(common, chance + _COMMON_INSULT_WEIGHT * (1 - chance)).otherwise(chance)
     share = (F.col("toxic") + _PRIOR_DOCUMENTS * prior) / (F.col("holders") + _PRIOR_DOCUMENTS)
-    telling = (F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (F.col("weight") >= _MIN_INSULT_WEIGHT)
+    clean = F.col("holders") - F.col("toxic")
+    surprise = _surprise(F.col("toxic"), chance) + _surprise(clean, 1 - chance)
+    telling = (surprise >= _MIN_SURPRISE) & (F.col("weight") >= _MIN_INSULT_WEIGHT)
     words = (
         scan(examples, count, "word string, holders long, toxic long", _COUNTING_CHUNK_BYTES)
         .groupBy("word")
@@ -114,6 +117,12 @@ def _suspect_words(examples: DataFrame) -> list[Row]:
     return words.collect()
 
 
+def _surprise(count: Column, chance: float) -> Column:
+    """What so many of a word's holders add to the log-likelihood ratio against mere chance."""
+    ratio = F.try_divide(count, chance * F.col("holders"))
+    return F.when(count > 0, count * F.log(ratio)).otherwise(0)
+
+
 def _necessary(examples: DataFrame, suspects: list[Row]) -> dict[str, float]:
     """The weights of the common insults, and of the strongest suspects of each toxic document.
 

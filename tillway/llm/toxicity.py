@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillway.llm.abuse_grammar import COMMON_INSULTS, WORD_CLASSES, AbuseGrammar, tokenize

@@ -5,7 +5,7 @@ the last return the columns that they were given. ``sf_dir`` is the data folder,
 tables ``documents`` and ``benchmark``. An empty table stays empty through all stages.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillway.llm.bpe import Vocabulary, encode_documents
@@ -18,19 +18,20 @@ from tillway.llm.queries import VOCABULARY_FILE, round_trip_digests
 from tillway.llm.schema import BENCHMARK, DOCUMENTS
 
 
-def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator reads, with the whole row as ``given``, out of its reach."""
-    return docs.select(*needed, F.struct("*").alias("given"))
+def _sheltered(docs: DataFrame) -> DataFrame:
+    """The rows with any extra columns renamed, so that no operator's result replaces one."""
+    usual = DOCUMENTS.schema.names
+    return docs.toDF(*(c if c in usual else f"extra_{n}" for n, c in enumerate(docs.columns)))
 
 
-def _given(rows: DataFrame, where: Column) -> DataFrame:
-    return rows.where(where).select("given.*")
+def _like(docs: DataFrame, result: DataFrame) -> DataFrame:
+    return result.select(_sheltered(docs).columns).toDF(*docs.columns)
 
 
 def keep_quality_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, too short, repetitive or from a bad host."""
-    judged = judge_documents(measure_documents(_set_aside(docs, "text", "source")))
-    return _given(judged, F.col("kept"))
+    judged = judge_documents(measure_documents(_sheltered(docs)))
+    return _like(docs, judged.where("kept"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +40,14 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Every row stays. One that loses a line gets a new ``text`` and ``n_chars``; the others,
     among them those with a null text or id, are unchanged.
     """
-    trimmed = remove_common_lines(_set_aside(docs, "doc_id", "text"), keep="last")
-    changed = F.col("given").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", n_chars)
-    row = F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("given"))
-    return trimmed.select(F.inline(F.array(row)))
+    trimmed = remove_common_lines(_sheltered(docs), keep="last")
+    anew = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    updates = {
+        name: F.when(F.col("n_dropped") > 0, value).otherwise(F.col(name))
+        for name, value in anew.items()
+        if name in docs.columns
+    }
+    return _like(docs, trimmed.withColumns(updates))
 
 
 def keep_one_per_duplicate_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,8 @@ def keep_one_per_duplicate_group(spark: SparkSession, docs: DataFrame, sf_dir: s
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage. Null and empty texts stay."""
-    flagged = flag_contaminated(_set_aside(docs, "doc_id", "text"), BENCHMARK.read(spark, sf_dir))
-    return _given(flagged, ~F.col("contaminated"))
+    flagged = flag_contaminated(_sheltered(docs), BENCHMARK.read(spark, sf_dir))
+    return _like(docs, flagged.where("NOT contaminated"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

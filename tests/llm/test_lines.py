@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, passage
-from tillway.llm.lines import FilterShape, remove_common_lines, suspected_repeats
+from tillway.llm.lines import remove_common_lines, suspected_repeats, twice_seen_filter
 
 RESULT = ["doc_id", "n_lines", "n_dropped", "kept_text"]
 FOOTER = "All rights reserved by the made-up publisher of this page."
@@ -33,15 +33,27 @@ def test_removal_equals_plain_counting_whatever_the_filter_size(spark, keep, fil
     assert_rows(found.select(RESULT), expected)
 
 
-def test_nearly_no_unique_line_is_suspected(spark):
+def unique_lines_under_a_footer() -> brute_force.Corpus:
     draw = random.Random(1)
-    corpus = {n: "\n".join([FOOTER, *(passage(draw, 12) for _ in range(20))]) for n in range(500)}
-    assert 500 <= suspected_repeats(documents(spark, corpus)).count() < 500 + 0.03 * 10_000
+    return {n: "\n".join([FOOTER, *(passage(draw, 12) for _ in range(20))]) for n in range(500)}
+
+
+def test_nearly_no_unique_line_is_suspected(spark):
+    docs = documents(spark, unique_lines_under_a_footer())
+    assert 500 <= suspected_repeats(docs).count() < 500 + 0.03 * 10_000
+
+
+def test_unique_lines_take_less_than_a_bit_of_the_broadcast_filter(spark):
+    shards = twice_seen_filter(documents(spark, unique_lines_under_a_footer()))
+    assert 8 * sum(map(len, shards)) < 10_000
 
 
-def test_the_filter_never_outgrows_its_bound():
-    shape = FilterShape.for_lines(10**12, shards=5000, max_bytes=1 << 26)
-    assert shape.shards * shape.shard_bits <= 8 << 26 and shape.probes == 1
+@pytest.mark.parametrize("max_bytes", [1, 1000, 1 << 20])
+def test_the_filter_never_outgrows_its_bound_or_loses_a_repeat(spark, max_bytes):
+    docs = documents(spark, unique_lines_under_a_footer())
+    doubled = docs.union(docs)
+    assert sum(map(len, twice_seen_filter(doubled, max_bytes=max_bytes))) <= max_bytes
+    assert suspected_repeats(doubled, max_filter_bytes=max_bytes).count() == 2 * 10_500
 
 
 def test_rows_that_share_an_id_count_once_and_those_without_one_not_at_all(spark):

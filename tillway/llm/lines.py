@@ -1,14 +1,15 @@
 """Removing lines that many documents share, with Bloom filters in front of the shuffle.
 
-A first scan builds two filters over the hashes of lines: bits seen once, and bits seen twice. A
-line that two documents hold has all its bits in the second filter, and few other lines do. Only
-these suspects are shuffled, under the SHA-256 of their key, to count their documents exactly and
-choose the one that keeps them.
+A first scan passes the 64-bit hashes of lines through two filters: a hash that the once-seen filter
+already holds enters the twice-seen one. Only the lines which that filter suspects are shuffled,
+under the SHA-256 of their key, to count their documents exactly and choose the one that keeps them.
+
+Both filters are split into shards of a bounded size. The once-seen shards grow in number with the
+corpus and never leave their tasks. The twice-seen ones are folded to fit the lines that do repeat
+before they are broadcast, so unique lines take next to no room there.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from hashlib import sha256
 from typing import Literal
 
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillway.llm.arrays import mix, runs, tally
+from tillway.llm import bloom
+from tillway.llm.arrays import runs, tally
 from tillway.llm.frames import identified_texts, look_up, text_bytes
 from tillway.llm.tasks import Columns, annotate, arrow_schema, raw_texts, record_batch, scan
 from tillway.plans.sizing import MAX_BROADCAST_BYTES, cluster_width
@@ -27,34 +29,10 @@ from tillway.plans.workspace import materialize
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 
-_BITS_PER_LINE = 12
-_MAX_PROBES = 3
+_SHARD_LINES = 1 << 23
 _FILTER_CHUNK_BYTES = 16 << 20
 
 
-@dataclass(frozen=True)
-class FilterShape:
-    """The size of the filters, cut into shards that are merged apart, and the bits per line."""
-
-    shards: int
-    shard_bits: int
-    probes: int
-
-    @classmethod
-    def for_lines(cls, lines: int, shards: int, max_bytes: int) -> "FilterShape":
-        """A shape for so many lines that takes at most ``max_bytes``."""
-        size = max(min(lines * _BITS_PER_LINE // 8, max_bytes), 1)
-        shards = min(shards, size)
-        best_probes = round(math.log(2) * 8 * size / max(lines, 1))
-        return cls(shards, size // shards * 8, min(max(best_probes, 1), _MAX_PROBES))
-
-    def bits(self, keys: list[bytes]) -> np.ndarray:
-        """The numbers of each key's bits, one row per key."""
-        hashes = np.fromiter(map(xxh3_64_intdigest, keys), np.uint64, len(keys))
-        probes = mix(hashes[:, None] + np.arange(self.probes, dtype=np.uint64))
-        return (probes % np.uint64(self.shards * self.shard_bits)).astype(np.int64)
-
-
 def remove_common_lines(
     docs: DataFrame,
     min_chars: int = MIN_CHARS,
@@ -70,8 +48,8 @@ def remove_common_lines(
     ``n_lines`` (before), ``n_dropped`` and ``kept_text``.
 
     A null or empty text is one empty line. Rows that share an id are one document, and a row
-    without an id is neither counted nor changed. A corpus that outgrows ``max_filter_bytes``
-    shuffles more suspects and gets the same result.
+    without an id is neither counted nor changed. If the repeated lines outgrow
+    ``max_filter_bytes``, more suspects are shuffled and the result is the same.
     """
     if min_documents < 2:
         raise ValueError("a line is common only if at least two documents hold it")
@@ -103,21 +81,61 @@ def suspected_repeats(
     docs: DataFrame, min_chars: int = MIN_CHARS, max_filter_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """``doc_id`` and key ``digest`` of every line that two rows hold, and of a few others."""
-    texts, spark = identified_texts(docs), docs.sparkSession
-    size = F.length("text")
-    breaks = size - F.octet_length(F.replace(F.col("text").cast("string"), F.lit("\n")))
-    lines = texts.agg(F.sum(F.least(breaks + 1, F.ceil(size / max(min_chars, 1))))).first()[0]
-    shape = FilterShape.for_lines(lines or 0, cluster_width(spark), max_filter_bytes)
-    seen_twice = spark.sparkContext.broadcast(_seen_twice(texts, shape, min_chars))
+    shards = twice_seen_filter(docs, min_chars, max_filter_bytes)
+    laid_out = np.frombuffer(b"".join(shards), np.uint8), np.array([len(s) for s in shards])
+    seen_twice = docs.sparkSession.sparkContext.broadcast(laid_out)
 
     def probe(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
             keys, doc_ids = _keys(chunk, min_chars)
-            bits = shape.bits(keys)
-            hits = np.flatnonzero((seen_twice.value[bits >> 3] >> (bits & 7) & 1).all(axis=1))
+            hits = np.flatnonzero(bloom.shards_hold(*seen_twice.value, _hashes(keys)))
             yield doc_ids[hits], [sha256(keys[hit]).digest() for hit in hits]
 
-    return scan(texts, probe, "doc_id long, digest binary")
+    return scan(identified_texts(docs), probe, "doc_id long, digest binary")
+
+
+def twice_seen_filter(
+    docs: DataFrame, min_chars: int = MIN_CHARS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> list[bytes]:
+    """The shards of a filter of all keys that two rows hold, in at most ``max_bytes`` together."""
+    if max_bytes < 1:
+        raise ValueError("a filter needs at least one byte")
+    texts = identified_texts(docs)
+    lines = _most_keys(texts, min_chars)
+    shards = min(max(cluster_width(docs.sparkSession), lines // _SHARD_LINES + 1), max_bytes)
+    shard_ddl = "shard long, twice binary"
+    shard_schema = arrow_schema(shard_ddl)
+
+    def deal(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks:
+            hashes, holders = tally(_hashes(_keys(chunk, min_chars)[0]))
+            # However often a chunk holds a line, twice says it all.
+            hashes = np.repeat(hashes, np.minimum(holders, 2))
+            owners = bloom.shard_of(hashes, shards)
+            starts, counts = runs(owners)
+            yield owners[starts], [hashes[at : at + n].tobytes() for at, n in zip(starts, counts)]
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once = bloom.empty(lines // shards + 1)
+        twice = once.copy()
+        for batch in batches:
+            packed = b"".join(batch.column("hashes").to_pylist())
+            hashes, holders = tally(np.frombuffer(packed, np.uint64))
+            bloom.add(twice, hashes[(holders > 1) | bloom.holds(once, hashes)])
+            bloom.add(once, hashes)
+        fitted = bloom.folded(twice, max_bytes // shards).tobytes()
+        yield record_batch([batch.column("shard")[:1], [fitted]], shard_schema)
+
+    dealt = scan(texts, deal, "shard long, hashes binary", _FILTER_CHUNK_BYTES)
+    filled = dict(dealt.groupBy("shard").applyInArrow(fill, shard_ddl).collect())
+    return [filled.get(shard, bytes(1)) for shard in range(shards)]
+
+
+def _most_keys(texts: DataFrame, min_chars: int) -> int:
+    """An upper bound on the number of long lines."""
+    size = F.length("text")
+    breaks = size - F.octet_length(F.replace(F.col("text").cast("string"), F.lit("\n")))
+    return texts.agg(F.sum(F.least(breaks + 1, F.ceil(size / max(min_chars, 1))))).first()[0] or 0
 
 
 def _keys(chunk: pa.RecordBatch, min_chars: int) -> tuple[list[bytes], np.ndarray]:
@@ -134,38 +152,8 @@ def _keys(chunk: pa.RecordBatch, min_chars: int) -> tuple[list[bytes], np.ndarra
     return keys, np.repeat(chunk.column("doc_id").to_numpy(), counts)
 
 
-def _seen_twice(texts: DataFrame, shape: FilterShape, min_chars: int) -> np.ndarray:
-    """The twice-seen filter of the whole corpus. Tasks send only the bits that they set."""
-    merged_ddl = "shard long, twice binary"
-    merged_schema = arrow_schema(merged_ddl)
-
-    def build(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in chunks:
-            bits, hits = tally(shape.bits(_keys(chunk, min_chars)[0]).ravel())
-            shards, offsets = bits // shape.shard_bits, (bits % shape.shard_bits).astype(np.uint32)
-            parts = [slice(start, start + count) for start, count in zip(*runs(shards))]
-            yield (
-                [shards[part.start] for part in parts],
-                [offsets[part].tobytes() for part in parts],
-                [offsets[part][hits[part] > 1].tobytes() for part in parts],
-            )
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros((2, shape.shard_bits), dtype=bool)
-        for batch in batches:
-            for part in batch.to_pylist():
-                seen = np.frombuffer(part["once"], np.uint32)
-                twice[seen] |= once[seen]
-                twice[np.frombuffer(part["twice"], np.uint32)] = True
-                once[seen] = True
-        packed = np.packbits(twice, bitorder="little").tobytes()
-        yield record_batch([[part["shard"]], [packed]], merged_schema)
-
-    parts = scan(texts, build, "shard long, once binary, twice binary", _FILTER_CHUNK_BYTES)
-    whole = np.zeros((shape.shards, shape.shard_bits // 8), dtype=np.uint8)
-    for shard, twice in parts.groupBy("shard").applyInArrow(merge, merged_ddl).collect():
-        whole[shard] = np.frombuffer(twice, np.uint8)
-    return whole.ravel()
+def _hashes(keys: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
 def _without(text: bytes, lost: set[bytes]) -> tuple[int, int, str]:

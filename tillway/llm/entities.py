@@ -16,11 +16,13 @@ from tillway.llm.names import GIVEN_NAMES, SURNAME_ENDINGS, TITLES
 
 EMAIL, SECRET, IP_ADDRESS, CARD = "email", "secret", "ip_address", "card"
 PHONE, NATIONAL_ID, ACCOUNT = "phone", "national_id", "account"
-GIVEN_NAME, SURNAME = "given_name", "surname"
+GIVEN_NAME, SURNAME, IPV6_ADDRESS = "given_name", "surname", "ipv6_address"
 NUMBER_KINDS = (CARD, PHONE, NATIONAL_ID, ACCOUNT)
+CASELESS_KINDS = (EMAIL, IPV6_ADDRESS)
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"(?::\p{XDigit}{1,4})"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]{0,40}(?:-\p{Lu}\p{Ll}{1,40})?"
 
 
@@ -43,6 +45,11 @@ _FORMATS = (
     _Format(SECRET, "gh[pousr]_|sk_live_|xox[abp]-", "[A-Za-z0-9][A-Za-z0-9-]{19,}+"),
     _Format(ACCOUNT, r"[A-Z]{2}", r"\d{2}(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     _Format(IP_ADDRESS, "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    _Format(
+        IPV6_ADDRESS,
+        "[23]",
+        rf"\p{{XDigit}}{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{1,5}}:{_HEXTET}{{1,5}})",
+    ),
     _Format(CARD, "", r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"),
     _Format(NATIONAL_ID, "", r"\d{3}-\d{2}-\d{4}"),
     _Format(PHONE, r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
@@ -57,8 +64,8 @@ def _either(patterns: Iterable[str]) -> str:
 _FORMATTED = _either(f"(?:{each.lead}){each.body}" for each in _FORMATS)
 _GIVEN = _either(GIVEN_NAMES)
 _PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?:{_either(TITLES)}\.? (?:{_GIVEN} ){{0,3}}|(?:{_GIVEN} ){{1,3}})"
-    rf"(?:\p{{Lu}}\. )?{_CAPITALISED}{_END}"
+    rf"(?=\p{{Lu}}){_START}(?:(?:{_either(TITLES)}\.? ){{1,3}}|{_GIVEN} )(?:{_GIVEN} ){{0,3}}"
+    rf"(?:{_CAPITALISED} )?(?:\p{{Lu}}\. ){{0,2}}{_CAPITALISED}{_END}"
 )
 _ENDING = rf"(?<=..){_either(form for pair in SURNAME_ENDINGS for form in pair)}\z"
 
@@ -66,8 +73,9 @@ _ENDING = rf"(?<=..){_either(form for pair in SURNAME_ENDINGS for form in pair)}
 def mention_pattern(text: Column) -> Column:
     """The expression that matches every mention in a text.
 
-    A person is a title or known given name followed by a capitalised word. The parts of such
-    names are mentions wherever that text has them, also on their own.
+    A person is titles or known given names followed by one or two capitalised words, so an
+    unknown first or middle name does not shield the surname. The parts of such names are mentions
+    wherever that text has them, also on their own.
     """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
     parts = F.array_except(F.regexp_extract_all(people, F.lit(_CAPITALISED), 0), F.lit(TITLES))
@@ -93,7 +101,7 @@ def describe_mentions(mentions: DataFrame) -> DataFrame:
     body_length = F.length(mention) - F.length(lead) - F.length(tail)
     identity = (
         F.when(kind.isin(*NUMBER_KINDS), F.regexp_replace(body, r"\D", ""))
-        .when(kind == EMAIL, F.lower(body))
+        .when(kind.isin(*CASELESS_KINDS), F.lower(body))
         .otherwise(body)
     )
     return (

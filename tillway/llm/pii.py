@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillway.llm.entities import (
-    EMAIL,
+    CASELESS_KINDS,
     GIVEN_NAME,
     NUMBER_KINDS,
     describe_mentions,
@@ -31,7 +31,7 @@ MAX_ATTEMPTS = 40
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``text``, and add ``n_replaced``, the number of mentions.
 
-    It covers names, e-mail and IPv4 addresses, phone, card, account and social security numbers,
+    It covers names, e-mail and IP addresses, phone, card, account and social security numbers,
     and credentials. A text without any, also a null or empty one, stays as it is. Each row is
     rewritten by its own text, so ids may be null or repeated.
 
@@ -96,6 +96,6 @@ def _laid_out(surrogate: Column) -> Column:
     spaced = _interleaved(F.split(body, r"\d"), F.split(surrogate, ""))
     return (
         F.when(kind.isin(*NUMBER_KINDS), spaced)
-        .when((kind == EMAIL) & (body == F.upper(body)), F.upper(surrogate))
+        .when(kind.isin(*CASELESS_KINDS) & (body == F.upper(body)), F.upper(surrogate))
         .otherwise(surrogate)
     )

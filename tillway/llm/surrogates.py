@@ -7,7 +7,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillway.llm.entities import CARD, EMAIL, IP_ADDRESS
+from tillway.llm.entities import CARD, EMAIL, IP_ADDRESS, IPV6_ADDRESS
 from tillway.llm.names import NAME_GROUPS, SCRIPTS
 
 # After this many collisions a format is taken to be full, and each try is a character longer.
@@ -54,7 +54,7 @@ def propose(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     )
     seeded = seeded.withColumns(
         {
-            "scrambled": _scrambled(F.col("template"), seed),
+            "scrambled": _scrambled(F.col("template"), seed, kind == IPV6_ADDRESS),
             "domain_seed": keyed_hash(key, F.concat(F.lit("domain:"), "domain")),
         }
     )
@@ -78,15 +78,15 @@ def _alphabet_of(char: Column, hexadecimal: Column) -> Column:
     """The lower-case characters that may stand in for one; null for punctuation."""
     lower = F.lower(char)
     alphabet = F.when(char.rlike(r"\p{N}"), string.digits)
-    alphabet = alphabet.when(hexadecimal, "abcdef")
+    alphabet = alphabet.when(hexadecimal & (char != ":"), "abcdef")
     for script in SCRIPTS:
         alphabet = alphabet.when(F.contains(F.lit(script.vowels), lower), script.vowels)
         alphabet = alphabet.when(char.rlike(rf"\p{{Is{script.name}}}"), script.consonants)
     return alphabet.when(char.rlike(r"\p{L}"), SCRIPTS[0].consonants)
 
 
-def _scrambled(template: Column, seed: Column) -> Column:
-    hexadecimal = F.substring(template, 1, 256).rlike(r"\A(?=.*\d)\p{XDigit}{8,}\z")
+def _scrambled(template: Column, seed: Column, known_hex: Column | bool = False) -> Column:
+    hexadecimal = F.substring(template, 1, 256).rlike(r"\A(?=.*\d)\p{XDigit}{8,}\z") | known_hex
 
     def replace(char: Column, position: Column) -> Column:
         def pick(alphabet: Column) -> Column:

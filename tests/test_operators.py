@@ -44,6 +44,11 @@ class TestCleaning:
         with pytest.raises(ValueError, match="on_error"):
             cleaning.parse_timestamp(times, on_error="skip")
 
+    def test_a_date_pattern_takes_only_real_dates_written_exactly_so(self, spark):
+        texts = ["29/02/2024", "29/02/2025", "1/2/2024", " 01/02/2024", "2024-02-01", "", None]
+        days = frame(spark, [(text,) for text in texts], "day string")
+        assert_rows(cleaning.parse_date(days, "day", "dd/MM/yyyy"), [(date(2024, 2, 29),)])
+
     def test_nan_is_neither_a_value_nor_positive(self, spark):
         prices = frame(spark, [(1.0,), (0.0,), (NAN,), (None,)], "price double")
         assert_rows(cleaning.require_columns(prices, ["price"]), [(1.0,), (0.0,)])

@@ -9,6 +9,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+ISO_DATE = "yyyy-MM-dd"
+
 # ISO 8601 date or date-time. The groups are the date, the clock and the zone.
 _ISO_TIME = (
     r"\A\s*(?!0000)(\d{4}-\d\d-\d\d)"
@@ -29,9 +31,12 @@ def _has_layout(text: Column, length: int, separators: Mapping[int, bytes]) -> C
     return fits & raw.substr(length, 1).between(b"0", b"9")
 
 
-def strict_date(text: Column) -> Column:
-    """The date of text written exactly ``yyyy-MM-dd``; null for anything else."""
-    return F.when(_has_layout(text, 10, {5: b"-", 8: b"-"}), text.try_cast("date"))
+def strict_date(text: Column, fmt: str = ISO_DATE) -> Column:
+    """The date of text written exactly as a Spark date pattern writes it; null for all else."""
+    if fmt == ISO_DATE:
+        return F.when(_has_layout(text, 10, {5: b"-", 8: b"-"}), text.try_cast("date"))
+    date = F.try_to_date(text, fmt)
+    return F.when(F.date_format(date, fmt) == text, date)
 
 
 def iso_timestamp(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, TimestampType
 
 from tillway.functions.keys import all_of
-from tillway.functions.times import iso_timestamp, strict_date
+from tillway.functions.times import ISO_DATE, iso_timestamp, strict_date
 
 OnError = Literal["fail", "null", "drop"]
 
@@ -61,10 +61,10 @@ def compute_once(rows: DataFrame, column: str, value: Column) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(value)))
 
 
-def parse_date(rows: DataFrame, column: str) -> DataFrame:
-    """Turn ``yyyy-MM-dd`` text into dates, dropping rows that hold anything else."""
+def parse_date(rows: DataFrame, column: str, fmt: str = ISO_DATE) -> DataFrame:
+    """Turn text written exactly as ``fmt`` into dates, dropping rows that hold anything else."""
     if not isinstance(rows.schema[column].dataType, DateType):
-        rows = compute_once(rows, column, strict_date(F.col(column)))
+        rows = compute_once(rows, column, strict_date(F.col(column), fmt))
     return rows.where(F.isnotnull(column))
 
 

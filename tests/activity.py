@@ -29,6 +29,10 @@ class Activity:
     def rows_shuffled(self) -> int:
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self.tasks)
 
+    @property
+    def bytes_shuffled(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in self.tasks)
+
     @property
     def rows_written(self) -> int:
         return sum(task["Output Metrics"]["Records Written"] for task in self.tasks)

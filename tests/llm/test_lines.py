@@ -4,11 +4,14 @@ import random
 
 import pytest
 
+from tests.activity import recorded
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, passage
 from tillway.llm.lines import remove_common_lines, suspected_repeats, twice_seen_filter
+from tillway.plans.execution import session_setting
 
+AUTO_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 RESULT = ["doc_id", "n_lines", "n_dropped", "kept_text"]
 FOOTER = "All rights reserved by the made-up publisher of this page."
 
@@ -61,3 +64,54 @@ def test_rows_that_share_an_id_count_once_and_those_without_one_not_at_all(spark
     five = [(doc_id, FOOTER * 2) for doc_id in (1, 1, 2, 3, 4, 5, 5, None)]
     losers = remove_common_lines(documents(spark, four + five), keep="last").where("n_dropped > 0")
     assert_rows(losers.select("doc_id", "text"), five[:5])
+
+
+def test_few_common_lines_are_removed_without_shuffling_the_texts(spark, tmp_path):
+    draw = random.Random(2)
+    corpus = numbered([f"{passage(draw, 2000)}\n{FOOTER}" for _ in range(200)])
+    path = str(tmp_path / "documents")
+    documents(spark, corpus).write.parquet(path)
+    with session_setting(spark, AUTO_BROADCAST, "-1"), recorded(spark) as activity:
+        found = remove_common_lines(spark.read.parquet(path), keep="last")
+        assert_rows(found.select(RESULT), brute_force.without_common_lines(corpus))
+    assert activity.bytes_shuffled < 0.05 * sum(map(len, corpus.values()))
+
+
+def test_the_texts_are_read_once_to_size_and_fill_the_filter(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, unique_lines_under_a_footer())
+    twice_seen_filter(docs.mapInArrow(counted, docs.schema))
+    assert reads.value == 500
+
+
+@pytest.mark.parametrize("keep", ["first", "last"])
+def test_common_lines_beyond_the_broadcast_bound_are_joined_to_the_same_result(spark, keep):
+    corpus = corpus_with_boilerplate()
+    found = remove_common_lines(documents(spark, corpus), keep=keep, max_common_bytes=100)
+    expected = brute_force.without_common_lines(corpus, {"first": min, "last": max}[keep])
+    with recorded(spark) as activity:
+        assert_rows(found.select(RESULT), expected)
+    assert activity.used("Join")
+
+
+@pytest.mark.parametrize("common_bytes", [0, 4096])
+def test_missing_shared_and_extreme_ids_fare_alike_in_broadcast_and_join(spark, common_bytes):
+    losers, others = [-(2**63), 0, 1, 1, 2**63 - 2], [2**63 - 1, 2**63 - 1, None]
+    text = f"{FOOTER}\nend"
+    docs = documents(spark, [(doc_id, text) for doc_id in losers + others]).coalesce(1)
+    found = remove_common_lines(docs, keep="last", max_common_bytes=common_bytes)
+    expected = [(n, 2, 1, "end") for n in losers] + [(n, 2, 0, text) for n in others]
+    assert_rows(found.select(RESULT), expected)
+
+
+def test_texts_and_shards_may_arrive_in_many_batches(spark):
+    corpus = corpus_with_boilerplate()
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        found = remove_common_lines(documents(spark, corpus), keep="last")
+        assert_rows(found.select(RESULT), brute_force.without_common_lines(corpus))

@@ -7,10 +7,14 @@ under the SHA-256 of their key, to count their documents exactly and choose the
 Both filters are split into shards of a bounded size. The once-seen shards grow in number with the
 corpus and never leave their tasks. The twice-seen ones are folded to fit the lines that do repeat
 before they are broadcast, so unique lines take next to no room there.
+
+The common lines are usually few. Their digests are then broadcast too, and each text is trimmed
+where it is read. Only if they outgrow their bound are the texts shuffled, to meet what they lose.
 """
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain, compress, islice
 from typing import Literal
 
 import numpy as np
@@ -19,18 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tillway.functions.measures import sum_or_zero
 from tillway.llm import bloom
 from tillway.llm.arrays import runs, tally
 from tillway.llm.frames import identified_texts, look_up, text_bytes
 from tillway.llm.tasks import Columns, annotate, arrow_schema, raw_texts, record_batch, scan
 from tillway.plans.sizing import MAX_BROADCAST_BYTES, cluster_width
-from tillway.plans.workspace import materialize
+from tillway.plans.workspace import materialize, materialize_with
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 
 _SHARD_LINES = 1 << 23
 _FILTER_CHUNK_BYTES = 16 << 20
+_HASH_BYTES = _ID_BYTES = 8
+_DIGEST = np.dtype("S32")
+_ADDED = "n_lines long, n_dropped long, kept_text string"
 
 
 def remove_common_lines(
@@ -39,6 +47,7 @@ def remove_common_lines(
     min_documents: int = MIN_DOCUMENTS,
     keep: Literal["first", "last"] = "first",
     max_filter_bytes: int = MAX_BROADCAST_BYTES,
+    max_common_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Drop the lines that ``min_documents`` documents share from all of them but one.
 
@@ -49,32 +58,22 @@ def remove_common_lines(
 
     A null or empty text is one empty line. Rows that share an id are one document, and a row
     without an id is neither counted nor changed. If the repeated lines outgrow
-    ``max_filter_bytes``, more suspects are shuffled and the result is the same.
+    ``max_filter_bytes``, more suspects are shuffled. If the common ones, at 40 bytes each, outgrow
+    ``max_common_bytes``, the texts are shuffled once. The result is the same either way.
     """
     if min_documents < 2:
         raise ValueError("a line is common only if at least two documents hold it")
     choose = {"first": F.min, "last": F.max}[keep]
     suspects = materialize(suspected_repeats(docs, min_chars, max_filter_bytes).distinct())
-    common = (
-        suspects.groupBy("digest")
-        .agg(F.count("*").alias("holders"), choose("doc_id").alias("keeper"))
-        .where(F.col("holders") >= min_documents)
+    counted = suspects.groupBy("digest").agg(
+        F.count("*").alias("holders"), choose("doc_id").alias("keeper")
     )
-    losses = (
-        suspects.join(materialize(common), "digest")
-        .where(F.col("doc_id") != F.col("keeper"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("digest").alias("lost"))
+    common, [n_common] = materialize_with(
+        counted.where(F.col("holders") >= min_documents).drop("holders"), F.count("*")
     )
-
-    def rewrite(chunk: pa.RecordBatch) -> Columns:
-        pairs = zip(raw_texts(chunk), chunk.column("lost").to_pylist())
-        return zip(*(_without(text, set(lost or ())) for text, lost in pairs))
-
-    paired, found = look_up(docs, F.col("doc_id"), losses)
-    inputs = [text_bytes(), F.col(found)["lost"].alias("lost")]
-    added = "n_lines long, n_dropped long, kept_text string"
-    return annotate(paired, rewrite, added, inputs).drop(found)
+    if n_common * (_DIGEST.itemsize + _ID_BYTES) <= max_common_bytes:
+        return _trim_by_broadcast(docs, common, min_chars)
+    return _trim_by_join(docs, common, suspects)
 
 
 def suspected_repeats(
@@ -100,17 +99,23 @@ def twice_seen_filter(
     """The shards of a filter of all keys that two rows hold, in at most ``max_bytes`` together."""
     if max_bytes < 1:
         raise ValueError("a filter needs at least one byte")
-    texts = identified_texts(docs)
-    lines = _most_keys(texts, min_chars)
-    shards = min(max(cluster_width(docs.sparkSession), lines // _SHARD_LINES + 1), max_bytes)
+
+    def hash_keys(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks:
+            yield [[_at_most_twice(_hashes(_keys(chunk, min_chars)[0])).tobytes()]]
+
+    # From here on, a chunk's packed hashes stand in for its texts.
+    hashed, [size] = materialize_with(
+        scan(identified_texts(docs), hash_keys, "text binary"), sum_or_zero(F.length("text"))
+    )
+    spark, lines = docs.sparkSession, size // _HASH_BYTES
+    shards = min(max(cluster_width(spark), lines // _SHARD_LINES + 1), max_bytes)
     shard_ddl = "shard long, twice binary"
     shard_schema = arrow_schema(shard_ddl)
 
     def deal(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
-            hashes, holders = tally(_hashes(_keys(chunk, min_chars)[0]))
-            # However often a chunk holds a line, twice says it all.
-            hashes = np.repeat(hashes, np.minimum(holders, 2))
+            hashes = _at_most_twice(np.frombuffer(b"".join(raw_texts(chunk)), np.uint64))
             owners = bloom.shard_of(hashes, shards)
             starts, counts = runs(owners)
             yield owners[starts], [hashes[at : at + n].tobytes() for at, n in zip(starts, counts)]
@@ -126,16 +131,47 @@ def twice_seen_filter(
         fitted = bloom.folded(twice, max_bytes // shards).tobytes()
         yield record_batch([batch.column("shard")[:1], [fitted]], shard_schema)
 
-    dealt = scan(texts, deal, "shard long, hashes binary", _FILTER_CHUNK_BYTES)
+    # Every chunk sends a row to every shard, so the chunks should be few and full.
+    tasks = max(spark.sparkContext.defaultParallelism, size // _FILTER_CHUNK_BYTES + 1)
+    dealt = scan(hashed.coalesce(tasks), deal, "shard long, hashes binary", _FILTER_CHUNK_BYTES)
     filled = dict(dealt.groupBy("shard").applyInArrow(fill, shard_ddl).collect())
     return [filled.get(shard, bytes(1)) for shard in range(shards)]
 
 
-def _most_keys(texts: DataFrame, min_chars: int) -> int:
-    """An upper bound on the number of long lines."""
-    size = F.length("text")
-    breaks = size - F.octet_length(F.replace(F.col("text").cast("string"), F.lit("\n")))
-    return texts.agg(F.sum(F.least(breaks + 1, F.ceil(size / max(min_chars, 1))))).first()[0] or 0
+def _trim_by_broadcast(docs: DataFrame, common: DataFrame, min_chars: int) -> DataFrame:
+    """Look each long line up among the sorted digests of all common ones."""
+    table = common.toArrow().sort_by("digest")
+    laid_out = table["digest"].to_numpy().astype(_DIGEST), table["keeper"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(laid_out)
+
+    def rewrite(chunk: pa.RecordBatch) -> Columns:
+        split = [text.split(b"\n") for text in raw_texts(chunk)]
+        rows = np.repeat(np.arange(len(split)), [len(lines) for lines in split])
+        all_lines, doc_ids = list(chain.from_iterable(split)), chunk.column("doc_id").take(rows)
+        stays = iter(_stays(all_lines, doc_ids, *shared.value, min_chars).tolist())
+        kept = (list(compress(lines, islice(stays, len(lines)))) for lines in split)
+        return zip(*map(_trimmed, split, kept))
+
+    inputs = [text_bytes(), F.col("doc_id").cast("long").alias("doc_id")]
+    return annotate(docs, rewrite, _ADDED, inputs)
+
+
+def _trim_by_join(docs: DataFrame, common: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Join each text to the digests of the lines that it loses."""
+    losses = (
+        suspects.join(common, "digest")
+        .where(F.col("doc_id") != F.col("keeper"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("digest").alias("lost"))
+    )
+
+    def rewrite(chunk: pa.RecordBatch) -> Columns:
+        pairs = zip(raw_texts(chunk), chunk.column("lost").to_pylist())
+        return zip(*(_without(text, set(lost or ())) for text, lost in pairs))
+
+    paired, found = look_up(docs, F.col("doc_id"), losses)
+    inputs = [text_bytes(), F.col(found)["lost"].alias("lost")]
+    return annotate(paired, rewrite, _ADDED, inputs).drop(found)
 
 
 def _keys(chunk: pa.RecordBatch, min_chars: int) -> tuple[list[bytes], np.ndarray]:
@@ -156,8 +192,34 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
+def _at_most_twice(hashes: np.ndarray) -> np.ndarray:
+    """The hashes in order. However often one occurs, twice says it all."""
+    distinct, holders = tally(hashes)
+    return np.repeat(distinct, np.minimum(holders, 2))
+
+
+def _digest(line: bytes) -> bytes:
+    return sha256(line.strip().lower()).digest()
+
+
+def _stays(
+    lines: list[bytes], doc_ids: pa.Array, digests: np.ndarray, keepers: np.ndarray, min_chars: int
+) -> np.ndarray:
+    """Which lines are not common, lie in the document that keeps them, or have no id."""
+    stays = np.ones(len(lines), dtype=bool)
+    if len(digests):
+        is_long = np.fromiter(map(len, lines), np.int64, len(lines)) >= min_chars
+        asked = is_long & doc_ids.is_valid().to_numpy(zero_copy_only=False)
+        own = np.frombuffer(b"".join(map(_digest, compress(lines, asked.tolist()))), _DIGEST)
+        at = np.minimum(np.searchsorted(digests, own), len(digests) - 1)
+        stays[asked] = (digests[at] != own) | (keepers[at] == doc_ids.filter(asked).to_numpy())
+    return stays
+
+
 def _without(text: bytes, lost: set[bytes]) -> tuple[int, int, str]:
-    lines = kept = text.split(b"\n")
-    if lost:
-        kept = [line for line in lines if sha256(line.strip().lower()).digest() not in lost]
+    lines = text.split(b"\n")
+    return _trimmed(lines, [line for line in lines if _digest(line) not in lost] if lost else lines)
+
+
+def _trimmed(lines: list[bytes], kept: list[bytes]) -> tuple[int, int, str]:
     return len(lines), len(lines) - len(kept), b"\n".join(kept).decode(errors="replace")

@@ -1,6 +1,8 @@
 """Line removal against plain counting, and what its Bloom filters spare the shuffle."""
 
 import random
+from hashlib import sha256
+from itertools import count
 
 import pytest
 
@@ -115,3 +117,39 @@ def test_texts_and_shards_may_arrive_in_many_batches(spark):
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
         found = remove_common_lines(documents(spark, corpus), keep="last")
         assert_rows(found.select(RESULT), brute_force.without_common_lines(corpus))
+
+
+@pytest.mark.parametrize("common_bytes", [0, 4096])
+def test_the_texts_are_read_once_to_find_common_lines_and_once_to_trim(spark, common_bytes):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    corpus = unique_lines_under_a_footer()
+    docs = documents(spark, corpus)
+    watched = docs.mapInArrow(counted, docs.schema)
+    found = remove_common_lines(watched, keep="last", max_common_bytes=common_bytes)
+    assert_rows(found.select(RESULT), brute_force.without_common_lines(corpus))
+    assert reads.value == 2 * 500
+
+
+def test_a_line_that_one_row_repeats_is_suspected_once(spark):
+    docs = documents(spark, {doc_id: "\n".join([FOOTER, FOOTER * 2] * 3) for doc_id in (1, 2)})
+    digests = [sha256(line.lower().encode()).digest() for line in (FOOTER, FOOTER * 2)]
+    expected = [(doc_id, digest) for doc_id in (1, 2) for digest in digests]
+    assert sorted(suspected_repeats(docs).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("common_bytes", [0, 4096])
+def test_digests_that_end_in_zero_and_invalid_bytes_survive_packing(spark, common_bytes):
+    candidates = (f"{FOOTER} {n}".lower().encode() for n in count())
+    line = next(line for line in candidates if sha256(line).digest().endswith(b"\0"))
+    # The corrupted last line is made up for the test.
+    rows = [(doc_id, line + b"\nbroken \xff") for doc_id in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary")
+    found = remove_common_lines(docs, keep="last", max_common_bytes=common_bytes)
+    losers = [(doc_id, 2, 1, "broken \ufffd") for doc_id in range(4)]
+    assert_rows(found.select(RESULT), [*losers, (4, 2, 0, f"{line.decode()}\nbroken \ufffd")])

@@ -1,8 +1,9 @@
 """Removing lines that many documents share, with Bloom filters in front of the shuffle.
 
-A first scan passes the 64-bit hashes of lines through two filters: a hash that the once-seen filter
-already holds enters the twice-seen one. Only the lines which that filter suspects are shuffled,
-under the SHA-256 of their key, to count their documents exactly and choose the one that keeps them.
+A first scan stores the SHA-256 of each long line's key with its document's id, and the texts are
+not read again until they are trimmed. The first 64 bits of each digest pass through two filters: a
+hash that the once-seen filter already holds enters the twice-seen one. Only the digests which that
+filter suspects are shuffled, to count their documents exactly and choose the one that keeps them.
 
 Both filters are split into shards of a bounded size. The once-seen shards grow in number with the
 corpus and never leave their tasks. The twice-seen ones are folded to fit the lines that do repeat
@@ -14,8 +15,8 @@ where it is read. Only if they outgrow their bound are the texts shuffled, to me
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain, compress, islice
-from typing import Literal
+from itertools import chain, compress
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from tillway.llm.arrays import runs, tally
 from tillway.llm.frames import identified_texts, look_up, text_bytes
 from tillway.llm.tasks import Columns, annotate, arrow_schema, raw_texts, record_batch, scan
 from tillway.plans.sizing import MAX_BROADCAST_BYTES, cluster_width
-from tillway.plans.workspace import materialize, materialize_with
+from tillway.plans.workspace import materialize_with
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -38,9 +39,23 @@ _SHARD_LINES = 1 << 23
 _FILTER_CHUNK_BYTES = 16 << 20
 _HASH_BYTES = _ID_BYTES = 8
 _DIGEST = np.dtype("S32")
+_SPLIT_DIGEST = np.dtype([("hash", np.uint64), ("rest", "V24")])
 _ADDED = "n_lines long, n_dropped long, kept_text string"
 
 
+class LineDigests(NamedTuple):
+    """The distinct long keys of each row of a corpus, stored in 40 bytes each.
+
+    Attributes:
+        packed: A row per chunk of texts. ``hashes`` and ``rests`` hold the two parts of its
+            digests end to end, and ``doc_ids`` the id that each belongs to.
+        lines: The number of digests.
+    """
+
+    packed: DataFrame
+    lines: int
+
+
 def remove_common_lines(
     docs: DataFrame,
     min_chars: int = MIN_CHARS,
@@ -64,9 +79,9 @@ def remove_common_lines(
     if min_documents < 2:
         raise ValueError("a line is common only if at least two documents hold it")
     choose = {"first": F.min, "last": F.max}[keep]
-    suspects = materialize(suspected_repeats(docs, min_chars, max_filter_bytes).distinct())
+    suspects = suspected_repeats(docs, min_chars, max_filter_bytes)
     counted = suspects.groupBy("digest").agg(
-        F.count("*").alias("holders"), choose("doc_id").alias("keeper")
+        F.count_distinct("doc_id").alias("holders"), choose("doc_id").alias("keeper")
     )
     common, [n_common] = materialize_with(
         counted.where(F.col("holders") >= min_documents).drop("holders"), F.count("*")
@@ -76,46 +91,66 @@ def remove_common_lines(
     return _trim_by_join(docs, common, suspects)
 
 
+def digest_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> LineDigests:
+    """Read the texts once, and store the digests of their long keys in the shared folder."""
+
+    def pack(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks:
+            rows, is_long, digests = _keys(raw_texts(chunk), min_chars)
+            rows, digests = _once_per_row(rows[is_long], digests)
+            parts, doc_ids = digests.view(_SPLIT_DIGEST), chunk.column("doc_id").to_numpy()[rows]
+            yield [[column.tobytes()] for column in (parts["hash"], parts["rest"], doc_ids)]
+
+    packed, [size] = materialize_with(
+        scan(identified_texts(docs), pack, "hashes binary, rests binary, doc_ids binary"),
+        sum_or_zero(F.length("hashes")),
+    )
+    # Every chunk of hashes sends a row to every shard, so the chunks should be few and full.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // _FILTER_CHUNK_BYTES + 1)
+    return LineDigests(packed.coalesce(tasks), size // _HASH_BYTES)
+
+
 def suspected_repeats(
     docs: DataFrame, min_chars: int = MIN_CHARS, max_filter_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """``doc_id`` and key ``digest`` of every line that two rows hold, and of a few others."""
-    shards = twice_seen_filter(docs, min_chars, max_filter_bytes)
+    digested = digest_lines(docs, min_chars)
+    shards = twice_seen_filter(digested, min_chars, max_filter_bytes)
     laid_out = np.frombuffer(b"".join(shards), np.uint8), np.array([len(s) for s in shards])
     seen_twice = docs.sparkSession.sparkContext.broadcast(laid_out)
 
     def probe(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
-            keys, doc_ids = _keys(chunk, min_chars)
-            hits = np.flatnonzero(bloom.shards_hold(*seen_twice.value, _hashes(keys)))
-            yield doc_ids[hits], [sha256(keys[hit]).digest() for hit in hits]
+            hashes = _unpacked(chunk, "text", np.uint64)
+            hits = np.flatnonzero(bloom.shards_hold(*seen_twice.value, hashes))
+            digests = np.empty(len(hits), _SPLIT_DIGEST)
+            digests["hash"] = hashes[hits]
+            digests["rest"] = _unpacked(chunk, "rests", _SPLIT_DIGEST["rest"])[hits]
+            # Unlike a NumPy string, a void keeps the zero bytes at its end.
+            yield _unpacked(chunk, "doc_ids", np.int64)[hits], digests.view("V32").tolist()
 
-    return scan(identified_texts(docs), probe, "doc_id long, digest binary")
+    packed = digested.packed.withColumnRenamed("hashes", "text")
+    return scan(packed, probe, "doc_id long, digest binary")
 
 
 def twice_seen_filter(
-    docs: DataFrame, min_chars: int = MIN_CHARS, max_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame | LineDigests, min_chars: int = MIN_CHARS, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> list[bytes]:
-    """The shards of a filter of all keys that two rows hold, in at most ``max_bytes`` together."""
+    """The shards of a filter of all keys that two rows hold, in at most ``max_bytes`` together.
+
+    Takes documents, or what ``digest_lines`` has made of them.
+    """
     if max_bytes < 1:
         raise ValueError("a filter needs at least one byte")
-
-    def hash_keys(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in chunks:
-            yield [[_at_most_twice(_hashes(_keys(chunk, min_chars)[0])).tobytes()]]
-
-    # From here on, a chunk's packed hashes stand in for its texts.
-    hashed, [size] = materialize_with(
-        scan(identified_texts(docs), hash_keys, "text binary"), sum_or_zero(F.length("text"))
-    )
-    spark, lines = docs.sparkSession, size // _HASH_BYTES
+    digested, lines = docs if isinstance(docs, LineDigests) else digest_lines(docs, min_chars)
+    spark = digested.sparkSession
     shards = min(max(cluster_width(spark), lines // _SHARD_LINES + 1), max_bytes)
     shard_ddl = "shard long, twice binary"
     shard_schema = arrow_schema(shard_ddl)
 
     def deal(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
-            hashes = _at_most_twice(np.frombuffer(b"".join(raw_texts(chunk)), np.uint64))
+            hashes = _at_most_twice(_unpacked(chunk, "text", np.uint64))
             owners = bloom.shard_of(hashes, shards)
             starts, counts = runs(owners)
             yield owners[starts], [hashes[at : at + n].tobytes() for at, n in zip(starts, counts)]
@@ -124,16 +159,14 @@ def twice_seen_filter(
         once = bloom.empty(lines // shards + 1)
         twice = once.copy()
         for batch in batches:
-            packed = b"".join(batch.column("hashes").to_pylist())
-            hashes, holders = tally(np.frombuffer(packed, np.uint64))
+            hashes, holders = tally(_unpacked(batch, "hashes", np.uint64))
             bloom.add(twice, hashes[(holders > 1) | bloom.holds(once, hashes)])
             bloom.add(once, hashes)
         fitted = bloom.folded(twice, max_bytes // shards).tobytes()
         yield record_batch([batch.column("shard")[:1], [fitted]], shard_schema)
 
-    # Every chunk sends a row to every shard, so the chunks should be few and full.
-    tasks = max(spark.sparkContext.defaultParallelism, size // _FILTER_CHUNK_BYTES + 1)
-    dealt = scan(hashed.coalesce(tasks), deal, "shard long, hashes binary", _FILTER_CHUNK_BYTES)
+    hashed = digested.select(F.col("hashes").alias("text"))
+    dealt = scan(hashed, deal, "shard long, hashes binary", _FILTER_CHUNK_BYTES)
     filled = dict(dealt.groupBy("shard").applyInArrow(fill, shard_ddl).collect())
     return [filled.get(shard, bytes(1)) for shard in range(shards)]
 
@@ -145,12 +178,16 @@ def _trim_by_broadcast(docs: DataFrame, common: DataFrame, min_chars: int) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(laid_out)
 
     def rewrite(chunk: pa.RecordBatch) -> Columns:
-        split = [text.split(b"\n") for text in raw_texts(chunk)]
-        rows = np.repeat(np.arange(len(split)), [len(lines) for lines in split])
-        all_lines, doc_ids = list(chain.from_iterable(split)), chunk.column("doc_id").take(rows)
-        stays = iter(_stays(all_lines, doc_ids, *shared.value, min_chars).tolist())
-        kept = (list(compress(lines, islice(stays, len(lines)))) for lines in split)
-        return zip(*map(_trimmed, split, kept))
+        texts = raw_texts(chunk)
+        rows, is_long, digests = _keys(texts, min_chars)
+        stays = np.ones(len(rows), dtype=bool)
+        stays[is_long] = _stays(digests, chunk.column("doc_id").take(rows[is_long]), *shared.value)
+        firsts, n_lines = runs(rows)
+        n_dropped = np.bincount(rows[~stays], minlength=len(texts))
+        for row in np.flatnonzero(n_dropped).tolist():
+            own = stays[firsts[row] : firsts[row] + n_lines[row]].tolist()
+            texts[row] = b"\n".join(compress(texts[row].split(b"\n"), own))
+        return n_lines, n_dropped, _strings(texts)
 
     inputs = [text_bytes(), F.col("doc_id").cast("long").alias("doc_id")]
     return annotate(docs, rewrite, _ADDED, inputs)
@@ -162,7 +199,7 @@ def _trim_by_join(docs: DataFrame, common: DataFrame, suspects: DataFrame) -> Da
         suspects.join(common, "digest")
         .where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id")
-        .agg(F.collect_list("digest").alias("lost"))
+        .agg(F.collect_set("digest").alias("lost"))
     )
 
     def rewrite(chunk: pa.RecordBatch) -> Columns:
@@ -174,22 +211,31 @@ def _trim_by_join(docs: DataFrame, common: DataFrame, suspects: DataFrame) -> Da
     return annotate(paired, rewrite, _ADDED, inputs).drop(found)
 
 
-def _keys(chunk: pa.RecordBatch, min_chars: int) -> tuple[list[bytes], np.ndarray]:
-    """The distinct long keys of each text, and the id that each belongs to."""
-    keys, counts = [], []
-    for text in raw_texts(chunk):
-        own = [
-            key
-            for key in dict.fromkeys(map(bytes.strip, text.lower().split(b"\n")))
-            if len(key) >= 4 * min_chars or len(key.decode(errors="replace")) >= min_chars
-        ]
-        keys += own
-        counts.append(len(own))
-    return keys, np.repeat(chunk.column("doc_id").to_numpy(), counts)
+def _keys(texts: list[bytes], min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all lines in order: the text of each, whether its key is long, and those keys' digests."""
+    split = [text.lower().split(b"\n") for text in texts]
+    rows = np.repeat(np.arange(len(split)), [len(lines) for lines in split])
+    keys = list(map(bytes.strip, chain.from_iterable(split)))
+    chars = np.fromiter(map(len, keys), np.int64, len(keys))
+    # A code point takes one to four bytes, so the size of most keys says enough.
+    unsure = (chars >= min_chars) & (chars < 4 * min_chars)
+    chars[unsure] = [len(key.decode(errors="replace")) for key in compress(keys, unsure.tolist())]
+    is_long = chars >= min_chars
+    digests = b"".join([sha256(key).digest() for key in compress(keys, is_long.tolist())])
+    return rows, is_long, np.frombuffer(digests, _DIGEST)
+
 
+def _once_per_row(rows: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending rows and their digests, without the digests that a row repeats."""
+    order = np.argsort(digests.view(_SPLIT_DIGEST)["hash"], kind="stable")
+    rows, digests = rows[order], digests[order]
+    is_new = np.ones(len(rows), dtype=bool)
+    is_new[1:] = (rows[1:] != rows[:-1]) | (digests[1:] != digests[:-1])
+    return rows[is_new], digests[is_new]
 
-def _hashes(keys: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, keys), np.uint64, len(keys))
+
+def _unpacked(batch: pa.RecordBatch, name: str, kind: type | np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column(name).to_pylist()), kind)
 
 
 def _at_most_twice(hashes: np.ndarray) -> np.ndarray:
@@ -203,23 +249,25 @@ def _digest(line: bytes) -> bytes:
 
 
 def _stays(
-    lines: list[bytes], doc_ids: pa.Array, digests: np.ndarray, keepers: np.ndarray, min_chars: int
+    own: np.ndarray, doc_ids: pa.Array, digests: np.ndarray, keepers: np.ndarray
 ) -> np.ndarray:
-    """Which lines are not common, lie in the document that keeps them, or have no id."""
-    stays = np.ones(len(lines), dtype=bool)
-    if len(digests):
-        is_long = np.fromiter(map(len, lines), np.int64, len(lines)) >= min_chars
-        asked = is_long & doc_ids.is_valid().to_numpy(zero_copy_only=False)
-        own = np.frombuffer(b"".join(map(_digest, compress(lines, asked.tolist()))), _DIGEST)
-        at = np.minimum(np.searchsorted(digests, own), len(digests) - 1)
-        stays[asked] = (digests[at] != own) | (keepers[at] == doc_ids.filter(asked).to_numpy())
-    return stays
+    """Which keys are not common, lie in the document that keeps them, or have no id."""
+    if not len(digests):
+        return np.ones(len(own), dtype=bool)
+    at = np.minimum(np.searchsorted(digests, own), len(digests) - 1)
+    is_keeper = keepers[at] == doc_ids.fill_null(0).to_numpy()
+    return (digests[at] != own) | is_keeper | doc_ids.is_null().to_numpy(zero_copy_only=False)
 
 
-def _without(text: bytes, lost: set[bytes]) -> tuple[int, int, str]:
-    lines = text.split(b"\n")
-    return _trimmed(lines, [line for line in lines if _digest(line) not in lost] if lost else lines)
+def _strings(texts: list[bytes]) -> pa.Array:
+    """UTF-8 texts as Arrow strings. They are decoded only if invalid bytes must be replaced."""
+    try:
+        return pa.array(texts, pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def _trimmed(lines: list[bytes], kept: list[bytes]) -> tuple[int, int, str]:
+def _without(text: bytes, lost: set[bytes]) -> tuple[int, int, str]:
+    lines = text.split(b"\n")
+    kept = [line for line in lines if _digest(line) not in lost] if lost else lines
     return len(lines), len(lines) - len(kept), b"\n".join(kept).decode(errors="replace")
